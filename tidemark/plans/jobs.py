@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SETTINGS
-from tidemark.operators import capacity, clusters, forecasting, ingest, pools, topology, workload
+from tidemark.operators import capacity, clusters, dashboard, forecasting, ingest, pools, quality, topology, workload
 from tidemark.plans.capacity_plan import CapacityPlan
-from tidemark.sources.tables import read_capacity_history, read_samples, read_table, use_utc
+from tidemark.sources import sinks
+from tidemark.sources.tables import read_capacity_history, read_samples, read_table, scratch_dir, use_utc
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,3 +292,212 @@ def threshold_crossing_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capacity_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return capacity_plan(spark, base_dir).risk
+
+
+# --- gates --------------------------------------------------------------------------------
+
+
+def gate_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    lines, files = _lines(spark, base_dir), _files(spark, base_dir)
+    return quality.gate_ingest(ingest.ingest_trace_lines(lines), ingest.ingest_audit(lines, files))
+
+
+def gate_feature_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan = capacity_plan(spark, base_dir)
+    return quality.gate_features(plan.features, plan.vm_daily)
+
+
+def gate_mapping_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.gate_mapping(read_table(spark, base_dir, "vm_clusters"), read_table(spark, base_dir, "vm_samples"))
+
+
+def gate_cluster_metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan = capacity_plan(spark, base_dir)
+    unmapped = topology.unmapped_vm_days(plan.vm_daily, plan.vm_clusters)
+    return quality.gate_cluster_metrics(plan.vm_clusters, unmapped, plan.cluster_daily, plan.cluster_monthly)
+
+
+def gate_inventory_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.gate_inventory(read_table(spark, base_dir, "cluster_inventory"))
+
+
+def gate_capacity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan = capacity_plan(spark, base_dir)
+    return quality.gate_capacity(plan.ledger_daily, plan.ledger_monthly)
+
+
+def gate_forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan = capacity_plan(spark, base_dir)
+    return quality.gate_forecast(plan.ledger_daily, plan.backtest, plan.forecast)
+
+
+def gate_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan = capacity_plan(spark, base_dir)
+    return quality.gate_risk(plan.risk, plan.ledger_daily)
+
+
+def key_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.key_coverage(
+        read_table(spark, base_dir, "vm_samples"),
+        read_table(spark, base_dir, "vm_clusters"),
+        read_table(spark, base_dir, "cluster_inventory"),
+    )
+
+
+def table_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published cluster months against their rebuild from the cluster days."""
+    plan = capacity_plan(spark, base_dir)
+    return quality.monthly_mismatches(plan.cluster_monthly, clusters.cluster_monthly_metrics(plan.cluster_daily))
+
+
+# --- dashboard ------------------------------------------------------------------------------
+
+
+def cluster_scoped_risk(
+    spark: SparkSession,
+    base_dir: str,
+    datacenter: str | None = None,
+    business_unit: str | None = None,
+    storage_platform: str | None = None,
+    risk_level: str | None = None,
+) -> DataFrame:
+    risk = capacity_plan(spark, base_dir).risk
+    scoped = dashboard.filter_risk(risk, datacenter, business_unit, storage_platform, risk_level)
+    return scoped.select(
+        "cluster_name", "datacenter", "business_unit", "storage_platform", "current_utilization_pct", "monthly_growth_tb", "risk_level"
+    )
+
+
+def portfolio_kpis(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    return dashboard.portfolio_kpis(dashboard.filter_risk(capacity_plan(spark, base_dir).risk, **filters))
+
+
+def risk_distribution(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    return dashboard.risk_distribution(dashboard.filter_risk(capacity_plan(spark, base_dir).risk, **filters))
+
+
+def risk_ranking(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    return dashboard.risk_ranking(dashboard.filter_risk(capacity_plan(spark, base_dir).risk, **filters))
+
+
+def actual_vs_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan = capacity_plan(spark, base_dir)
+    return dashboard.actual_vs_forecast(plan.ledger_daily, plan.forecast)
+
+
+def forecast_free_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.forecast_free_by_month(capacity_plan(spark, base_dir).forecast)
+
+
+def workload_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.workload_drivers(capacity_plan(spark, base_dir).cluster_daily)
+
+
+def write_vs_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan = capacity_plan(spark, base_dir)
+    return dashboard.write_vs_utilization(plan.cluster_daily, plan.ledger_daily, plan.risk)
+
+
+def inventory_overview(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    plan = capacity_plan(spark, base_dir)
+    return dashboard.inventory_overview(plan.inventory, dashboard.filter_risk(plan.risk, **filters))
+
+
+def model_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.model_performance(capacity_plan(spark, base_dir).backtest)
+
+
+# --- sinks and round trips ------------------------------------------------------------------
+
+
+def dashboard_tables(plan: CapacityPlan) -> dict[str, DataFrame]:
+    """The eight published dashboard tables under their export names."""
+    return {
+        "cluster_daily_metrics": plan.cluster_daily,
+        "cluster_monthly_metrics": plan.cluster_monthly,
+        "capacity_inventory": plan.inventory,
+        "cluster_capacity_daily": plan.ledger_daily,
+        "cluster_capacity_monthly": capacity_ledger_monthly_table(plan),
+        "model_backtest_results": plan.backtest,
+        "forecast_results": plan.forecast,
+        "capacity_risk_summary": plan.risk,
+    }
+
+
+def capacity_ledger_monthly_table(plan: CapacityPlan) -> DataFrame:
+    return plan.ledger_monthly.select(
+        "month",
+        "cluster_name",
+        "usable_capacity_tb",
+        "raw_capacity_tb",
+        "monthly_write_tb_estimate",
+        "monthly_net_new_storage_tb",
+        "starting_used_tb",
+        "starting_utilization_tier",
+        "used_capacity_tb",
+        "free_capacity_tb",
+        "capacity_utilization_pct",
+    )
+
+
+def bi_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or scratch_dir(spark)
+    return sinks.export_tables(dashboard_tables(capacity_plan(spark, base_dir)), out)
+
+
+def gate_export_readback(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or scratch_dir(spark)
+    written = sinks.export_tables(dashboard_tables(capacity_plan(spark, base_dir)), out)
+    return sinks.read_back_exports(spark, out, written)
+
+
+def stage_table_csv_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    daily = capacity_plan(spark, base_dir).cluster_daily
+    path = f"{(out_dir or scratch_dir(spark)).rstrip('/')}/cluster_daily_metrics"
+    sinks.write_csv(daily, path)
+    back = sinks.read_csv(spark, path, daily.schema)
+    return back.select("date", "cluster_name", "vm_count", "avg_disk_write_kbps", "high_disk_spike_count")
+
+
+def samples_by_month_partition(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    use_utc(spark)
+    samples = read_table(spark, base_dir, "vm_samples")
+    path = f"{(out_dir or scratch_dir(spark)).rstrip('/')}/vm_samples_by_month"
+    sinks.write_by_month(samples, path)
+    schema = samples.schema.add("month", "date")
+    back = sinks.read_by_month(spark, path, schema)
+    return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("vm_id").alias("vms"))
+
+
+def publish_ingest(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, stop_part_way: bool = False) -> str:
+    """Ingest trace lines and publish samples (by month) and the audit as one version.
+
+    With ``stop_part_way`` the sample write fails once part of its tasks
+    have written, which is how a stopped run is exercised; such a run never
+    becomes visible.
+    """
+    use_utc(spark)
+    samples = ingest.ingest_trace_lines(lines)
+    if stop_part_way:
+        samples = samples.withColumn(
+            "month",
+            F.when(F.spark_partition_id() > 0, F.raise_error(F.lit("ingest stopped part way"))).otherwise(F.col("month")),
+        )
+    audit = ingest.ingest_audit(lines, files)
+    return sinks.publish_run(spark, root, {"vm_samples": (samples, ["month"]), "ingest_audit": (audit, [])})
+
+
+def ingest_rerun_after_stop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run an ingest that stops part way, run it again, and read the published samples back."""
+    root = f"{(out_dir or scratch_dir(spark)).rstrip('/')}/ingest"
+    lines = _lines(spark, base_dir).repartition(4)
+    files = _files(spark, base_dir)
+    try:
+        publish_ingest(spark, lines, files, root, stop_part_way=True)
+    except Exception as stopped:  # the simulated stop surfaces as a failed Spark job
+        if "ingest stopped part way" not in str(stopped):
+            raise
+    publish_ingest(spark, lines, files, root)
+    back = sinks.read_published(spark, root, "vm_samples")
+    return back.select("line_id", "vm_id", "datetime", "month", "disk_write_kbps")

@@ -1,0 +1,130 @@
+"""Structured Streaming versions of the incremental capacity jobs.
+
+* trace ingest: stateless, the same parse and classification as the batch
+  ingest, appended to a Parquet sink (exactly once through the checkpoint);
+* ingest audit: per-file counts kept in the state store, republished per
+  micro-batch;
+* VM daily means: sums and counts per (vm_id, day) in the state store, so a
+  sample arriving days late updates the day it belongs to;
+* pool readings: the latest recorded reading per (pool, day), so late
+  corrections replace earlier readings;
+* capacity refresh: each micro-batch appends samples and recomputes the
+  whole-history plan (p95s, ledger, forecasts, risk) with batch code.
+
+Keyed results are kept current with an upsert into a versioned table: each
+micro-batch writes the previous version less the updated keys plus the
+updated rows, and publishes it with a commit marker.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tidemark.operators import ingest, workload
+from tidemark.sources import sinks
+
+
+def ingest_stream(lines: DataFrame) -> DataFrame:
+    """Streaming trace ingest: header detection needs only line_no, so it is stateless."""
+    return ingest.ingest_trace_lines(lines)
+
+
+def audit_stream(lines: DataFrame) -> DataFrame:
+    """Running per-file audit counts of streamed lines (files with lines only)."""
+    return ingest.audit_counts(ingest.classify_lines(lines)).withColumnRenamed("file_path", "source_file")
+
+
+def vm_daily_stream(samples: DataFrame) -> DataFrame:
+    """Running sums and counts per (vm_id, date) from which the daily means follow."""
+    f = workload.workload_features(workload.sample_day(samples))
+    sums = []
+    for c in ("memory_utilization_pct", "disk_write_kbps", "disk_total_kbps", "network_total_kbps"):
+        sums += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
+    return f.groupBy("vm_id", "date").agg(F.count(F.lit(1)).alias("sample_rows"), *sums)
+
+
+def vm_daily_means(state: DataFrame) -> DataFrame:
+    cols = {}
+    for out, c in (
+        ("avg_memory_utilization_pct", "memory_utilization_pct"),
+        ("avg_disk_write_kbps", "disk_write_kbps"),
+        ("avg_disk_total_kbps", "disk_total_kbps"),
+        ("avg_network_total_kbps", "network_total_kbps"),
+    ):
+        cols[out] = F.when(F.col(f"_n_{c}") > 0, F.col(f"_s_{c}") / F.col(f"_n_{c}"))
+    return state.select("vm_id", "date", "sample_rows", *[v.alias(k) for k, v in cols.items()])
+
+
+def pool_reading_stream(history: DataFrame) -> DataFrame:
+    """Latest recorded reading per (pool_id, reading_date), null usage ignored."""
+    r = history.where(F.col("used_tb").isNotNull() & ~F.isnan("used_tb"))
+    latest = r.groupBy("pool_id", "reading_date").agg(
+        F.max(F.struct("recorded_at", "reading_id", "used_tb", "usable_tb")).alias("_r")
+    )
+    return latest.select("pool_id", "reading_date", F.col("_r.used_tb").alias("used_tb"), F.col("_r.usable_tb").alias("usable_tb"))
+
+
+def upsert_sink(root: str, keys: list[str]):
+    """foreachBatch body keeping one current row per key under ``root``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            current = sinks.read_published(spark, root, "current")
+            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        except FileNotFoundError:
+            merged = batch
+        sinks.publish_run(spark, root, {"current": (merged, [])})
+
+    return apply
+
+
+def start_append(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    return (
+        stream.writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .start()
+    )
+
+
+def start_upsert(stream: DataFrame, root: str, keys: list[str], checkpoint: str) -> StreamingQuery:
+    return (
+        stream.writeStream.foreachBatch(upsert_sink(root, keys))
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .start()
+    )
+
+
+def drain(query: StreamingQuery) -> None:
+    """Process everything available, then stop (used by bounded runs and tests)."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def refresh_batch(plan_builder, samples_root: str):
+    """foreachBatch body: append the batch's samples, then rebuild the plan on all of them.
+
+    Whole-history quantities (spike p95s, growth quantile, model fits)
+    cannot be updated incrementally, so each micro-batch recomputes them
+    from the accumulated samples with the batch plan.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("append").parquet(f"{samples_root}/samples")
+        samples = spark.read.parquet(f"{samples_root}/samples")
+        plan = plan_builder(samples)
+        sinks.publish_run(spark, f"{samples_root}/risk", {"current": (plan.risk, [])})
+
+    return apply
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.read_published(spark, root, "current")
