@@ -40,14 +40,19 @@ def grouped_stats(
     aggs: Sequence[Column],
     percentiles: dict[str, tuple[str, float]],
     buffer_limit: int | None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Group by ``keys`` with plain aggregates plus exact percentiles.
 
     ``percentiles`` maps an output name to (input column, probability).
     Nulls are skipped; a group without values gets a null percentile.
+    ``largest`` is a known upper bound on group size (for example the size
+    of a coarser grouping), which saves the sizing job.
     """
     keys = list(keys)
-    if buffer_limit is None or largest_group(df, keys) <= buffer_limit:
+    if largest is None and buffer_limit is not None:
+        largest = largest_group(df, keys)
+    if buffer_limit is None or largest <= buffer_limit:
         exprs = list(aggs) + [F.percentile(F.col(c), p).alias(name) for name, (c, p) in percentiles.items()]
         return df.groupBy(*keys).agg(*exprs)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SETTINGS, PlanSettings
-from tidemark.operators.grouping import grouped_stats
+from tidemark.operators.grouping import grouped_stats, largest_group
 
 FEATURE_COLUMNS = (
     "memory_utilization_pct",
@@ -55,7 +55,12 @@ def workload_features(samples: DataFrame) -> DataFrame:
     )
 
 
-def vm_disk_p95(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+def largest_vm(features: DataFrame) -> int:
+    """Samples of the busiest VM: bounds every per-VM and per-VM-day group."""
+    return largest_group(features, ["vm_id"])
+
+
+def vm_disk_p95(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS, largest: int | None = None) -> DataFrame:
     """Exact whole-history p95 of disk throughput per VM."""
     return grouped_stats(
         features.select("vm_id", "disk_total_kbps"),
@@ -63,12 +68,13 @@ def vm_disk_p95(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS)
         [],
         {"vm_p95": ("disk_total_kbps", settings.spike_quantile)},
         settings.percentile_buffer_limit,
+        largest,
     )
 
 
-def flag_disk_spikes(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+def flag_disk_spikes(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS, largest: int | None = None) -> DataFrame:
     """Add vm_p95 and is_high_disk_spike (strictly above the VM's p95; null is false)."""
-    p95 = vm_disk_p95(features, settings)
+    p95 = vm_disk_p95(features, settings, largest)
     flagged = features.join(p95, "vm_id", "left")
     return flagged.withColumn(
         "is_high_disk_spike", F.coalesce(F.col("disk_total_kbps") > F.col("vm_p95"), F.lit(False))
@@ -80,7 +86,7 @@ def sample_day(samples: DataFrame, time_col: str = "sample_time") -> DataFrame:
     return samples.withColumn("date", F.to_date(F.col(time_col)))
 
 
-def vm_daily_metrics(flagged: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+def vm_daily_metrics(flagged: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS, largest: int | None = None) -> DataFrame:
     """One row per (vm_id, trace_type, date): means, exact daily p95s and spike counts."""
     keys = ["vm_id", "trace_type", "date"]
     aggs = [
@@ -109,13 +115,16 @@ def vm_daily_metrics(flagged: DataFrame, settings: PlanSettings = DEFAULT_SETTIN
             "p95_disk_total_kbps": ("disk_total_kbps", q),
         },
         settings.percentile_buffer_limit,
+        largest,
     )
     return daily.select(*keys, *DAILY_METRICS, F.col("high_disk_spike_count").cast("bigint"))
 
 
 def vm_daily_from_samples(samples: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Samples with sample_time to the VM daily table: features, spikes, rollup."""
-    return vm_daily_metrics(flag_disk_spikes(workload_features(sample_day(samples)), settings), settings)
+    features = workload_features(sample_day(samples))
+    largest = largest_vm(features) if settings.percentile_buffer_limit is not None else None
+    return vm_daily_metrics(flag_disk_spikes(features, settings, largest), settings, largest)
 
 
 def approx_vm_daily_p95(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:

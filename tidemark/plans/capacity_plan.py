@@ -96,13 +96,19 @@ class CapacityPlan:
     def features(self) -> DataFrame:
         return workload.workload_features(workload.sample_day(self.samples))
 
+    @cached_property
+    def largest_vm(self) -> int | None:
+        if self.settings.percentile_buffer_limit is None:
+            return None
+        return workload.largest_vm(self.features)
+
     @cached_property
     def flagged(self) -> DataFrame:
-        return workload.flag_disk_spikes(self.features, self.settings)
+        return workload.flag_disk_spikes(self.features, self.settings, self.largest_vm)
 
     @cached_property
     def vm_daily(self) -> DataFrame:
-        return self._k(workload.vm_daily_metrics(self.flagged, self.settings))
+        return self._k(workload.vm_daily_metrics(self.flagged, self.settings, self.largest_vm))
 
     # --- topology -------------------------------------------------------
     @cached_property

@@ -16,7 +16,7 @@ from tidemark.config import DEFAULT_SETTINGS
 from tidemark.operators import capacity, clusters, dashboard, forecasting, ingest, pools, quality, topology, workload
 from tidemark.plans.capacity_plan import CapacityPlan
 from tidemark.sources import sinks
-from tidemark.sources.tables import read_capacity_history, read_samples, read_table, scratch_dir, use_utc
+from tidemark.sources.tables import cut_lineage, read_capacity_history, read_samples, read_table, scratch_dir, use_utc
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -256,8 +256,8 @@ def pool_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pool_outlook(spark: SparkSession, base_dir: str):
-    daily = _pool_daily(spark, base_dir).persist()
-    bt = pools.pool_backtest(daily)
+    daily = cut_lineage(_pool_daily(spark, base_dir))
+    bt = cut_lineage(pools.pool_backtest(daily))
     return daily, pools.pool_outlook(daily, bt)
 
 

@@ -83,9 +83,13 @@ def scratch_dir(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a stage table reliably and start later plans from it.
 
-    ``checkpoint`` writes to the shared checkpoint folder, so the data
-    survives the loss of any executor, and later stages plan against a
-    plain scan instead of re-analysing the whole upstream lineage.
+    The table is written once as Parquet to a new folder under the shared
+    checkpoint directory and read back, so it survives the loss of any
+    executor, later stages plan against a plain scan (with exact sizes for
+    adaptive join planning) instead of re-analysing the upstream lineage,
+    and the upstream plan runs exactly once.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{scratch_dir(spark)}/stage"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
