@@ -76,7 +76,9 @@ def fitted_levels(rows: DataFrame, requests: DataFrame, settings: PlanSettings =
     smooth = smoothing_fits(rows, requests).select(
         "key", "model_name", F.col("final_level").alias("level"), F.col("final_trend").alias("trend")
     ).join(last, "key")
-    return flat.unionByName(smooth)
+    # The fit table is small; an explicit exchange keeps the joins that read
+    # it from relying on the union inheriting its inputs' partitioning.
+    return flat.unionByName(smooth).repartition("key")
 
 
 def error_metrics(scored: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def refit_selected(series: DataFrame, selected: DataFrame, settings: PlanSetting
     naive = naive_fit(series)
     got = fits.join(selected.select("key"), "key", "left_semi")
     missing = selected.select("key").join(got.select("key"), "key", "left_anti")
-    return got.unionByName(naive.join(missing, "key", "left_semi"))
+    return got.unionByName(naive.join(missing, "key", "left_semi")).repartition("key")
 
 
 def breach_columns(used: str, usable: str, settings: PlanSettings = DEFAULT_SETTINGS) -> dict:

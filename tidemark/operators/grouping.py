@@ -64,7 +64,7 @@ def grouped_stats(
     for name, (c, p) in percentiles.items():
         cool = cool_rows.groupBy(*keys).agg(F.percentile(F.col(c), p).alias(name))
         warm = bracketed_percentile(hot_rows, keys, c, p, name)
-        out = out.join(cool.unionByName(warm), keys, "left")
+        out = out.join(cool.unionByName(warm).repartition(*keys), keys, "left")
     return out
 
 

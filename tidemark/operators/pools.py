@@ -73,6 +73,7 @@ def flat_model_errors(daily: DataFrame, settings: PlanSettings = DEFAULT_SETTING
     train = s.where(F.col("position") <= F.col("n_train"))
     test = s.where(F.col("position") > F.col("n_train"))
     fits = forecasting.naive_fit(train).unionByName(forecasting.moving_average_fit(train, settings.average_window))
+    fits = fits.repartition("key")
     scored = test.select("key", "y", "position", "n_train").join(fits.drop("last_t"), "key")
     scored = scored.withColumn("forecast", F.col("level"))
     return forecasting.error_metrics(scored)
