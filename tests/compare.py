@@ -65,7 +65,7 @@ def diff(spark_pdf: pd.DataFrame, other_pdf: pd.DataFrame, rel=1e-9) -> list[str
     cols = list(spark_pdf.columns)
     missing = [c for c in cols if c not in other_pdf.columns]
     if missing:
-        return [f"columns missing from reference: {missing}"]
+        return [f"columns missing from the other frame: {missing}"]
     a, b = rows_of(spark_pdf, cols), rows_of(other_pdf, cols)
     if len(a) != len(b):
         return [f"row counts differ: {len(a)} vs {len(b)}"]

@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with it, on the sf0.01 tables and on the odd tables."""
+"""Every job with an equivalent SQL statement agrees with it, on the sf0.01 tables and on the odd tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tidemark.plans import jobs
-from tidemark.plans.reference_sql import reference_queries
+from tidemark.plans.equivalent_sql import sql_queries
 from tests.compare import diff
 
 TABLES = ("trace_lines", "trace_files", "vm_samples", "vm_clusters", "cluster_inventory", "opening_usage", "capacity_history")
@@ -22,11 +22,11 @@ def _duck(base):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(reference_queries()))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+@pytest.mark.parametrize("name", sorted(sql_queries()))
+def test_job_matches_equivalent_sql(spark, data_dir, folder, name):
     base = os.path.join(data_dir, folder)
     got = getattr(jobs, name)(spark, base).toPandas()
-    want = _duck(base).sql(reference_queries()[name]).df()
+    want = _duck(base).sql(sql_queries()[name]).df()
     assert list(got.columns) == list(want.columns)
     problems = diff(got, want)
     assert not problems, "\n".join(problems)

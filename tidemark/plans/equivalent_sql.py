@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose results are fully determined by their inputs.
+"""Plain SQL statements of the jobs whose results are fully determined by their inputs.
 
 Each constant is a standalone query over the input tables, registered as
 views under their own names, written for DuckDB. The test suite runs these
@@ -473,8 +473,8 @@ UNION ALL SELECT 'label_not_allowed', label_not_allowed::BIGINT, label_not_allow
 """
 
 
-def reference_queries() -> dict[str, str]:
-    """Reference SQL by job name."""
+def sql_queries() -> dict[str, str]:
+    """Equivalent SQL by job name."""
     return {
         "trace_file_census": TRACE_FILE_CENSUS,
         "trace_file_identity": TRACE_FILE_IDENTITY,
