@@ -11,13 +11,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.config import DEFAULT_SETTINGS
 from tidemark.operators import ingest, quality, topology
 from tidemark.plans import jobs
 from tidemark.sources import sinks
-from tidemark.sources.tables import read_table, scratch_dir, use_utc
+from tidemark.sources.tables import cut_lineage, read_table, scratch_dir, use_utc
 
 LOG_SCHEMA = "step string, check string, violations bigint, passed boolean, status string"
 
+# Published tables are sorted on these keys at the sink.
+SORT_KEYS = {
+    "raw_data_profile": ["file_path"],
+    "ingest_audit": ["source_file"],
+    "vm_daily_metrics": ["vm_id", "date"],
+    "vm_cluster_mapping": ["cluster_name", "vm_id"],
+    "cluster_daily_metrics": ["date", "cluster_name"],
+    "cluster_monthly_metrics": ["month", "cluster_name"],
+    "capacity_inventory": ["cluster_name"],
+    "cluster_capacity_daily": ["cluster_name", "date"],
+    "cluster_capacity_monthly": ["month", "cluster_name"],
+    "model_backtest_results": ["cluster_name", "model_name"],
+    "forecast_results": ["cluster_name", "forecast_date"],
+    "capacity_risk_summary": ["cluster_name"],
+}
+
+
+def publish(df: DataFrame, path: str, name: str) -> None:
+    """Write a stage table, sorted on its keys (a range-partitioned sort at the sink only)."""
+    keys = SORT_KEYS.get(name)
+    (df.orderBy(*keys) if keys else df).write.mode("errorifexists").parquet(path)
+
 
 def capacity_plan_full_run(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, stop_on_failure: bool = True
@@ -31,8 +54,15 @@ def capacity_plan_full_run(
 
     def ingest_step():
         samples = ingest.ingest_trace_lines(lines)
-        audit = ingest.ingest_audit(lines, files)
-        return quality.gate_ingest(samples, audit), {"trace_samples": samples, "ingest_audit": audit}
+        audit = cut_lineage(ingest.ingest_audit(lines, files))
+        # The audit is published whether or not the gate passes.
+        publish(audit, f"{out}/ingest_audit", "ingest_audit")
+        rep = quality.gate_ingest(samples, audit)
+        if all(r["passed"] for r in rep.collect()):
+            sinks.publish_run(spark, f"{out}/trace_samples", {"vm_samples": (samples, ["month"])})
+            head = ingest.sample_head(lines, DEFAULT_SETTINGS.sample_head_rows)
+            sinks.write_csv(head, f"{out}/ingest_sample_head", single_file=True)
+        return rep, {}
 
     def profile_step():
         prof = ingest.profile_files(lines, files)
@@ -95,7 +125,7 @@ def capacity_plan_full_run(
             log.append((name, r["check"], r["violations"], r["passed"], "passed" if ok else "failed"))
         if ok:
             for tname, df in tables.items():
-                df.write.mode("errorifexists").parquet(f"{out}/{tname}")
+                publish(df, f"{out}/{tname}", tname)
         elif stop_on_failure:
             stopped = True
     return spark.createDataFrame(log, LOG_SCHEMA)
