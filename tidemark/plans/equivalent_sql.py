@@ -8,6 +8,8 @@ independently of the DataFrame code.
 
 from __future__ import annotations
 
+from tidemark.config import INVENTORY_RANGES, OPENING_TIERS
+
 # Parsed and classified trace lines of '.csv' files.
 PARSED_TRACE_LINES = r"""
 WITH stripped AS (
@@ -473,6 +475,147 @@ UNION ALL SELECT 'label_not_allowed', label_not_allowed::BIGINT, label_not_allow
 """
 
 
+def _keyed(purpose: str, key: str = "cluster_name") -> str:
+    """The keyed fraction in [0, 1) of (seed 42, purpose, key)."""
+    return f"(CAST(('0x' || substr(md5('42|{purpose}|' || {key}), 1, 13)) AS BIGINT)::DOUBLE / 4503599627370496.0::DOUBLE)"
+
+
+def _uniform(purpose: str, lo: float, hi: float) -> str:
+    return f"({lo!r}::DOUBLE + {_keyed(purpose)} * {hi - lo!r}::DOUBLE)"
+
+
+def _ranged(field: str) -> str:
+    fs_lo, fs_hi = INVENTORY_RANGES["fastStorage"][field]
+    rn_lo, rn_hi = INVENTORY_RANGES["Rnd"][field]
+    return (
+        f"CASE WHEN starts_with(cluster_name, 'RND-') THEN {_uniform(field, rn_lo, rn_hi)} "
+        f"ELSE {_uniform(field, fs_lo, fs_hi)} END"
+    )
+
+
+_INV_COLS = (
+    "cluster_name, datacenter, business_unit, storage_platform, raw_capacity_tb, usable_capacity_tb, "
+    "protection_overhead_pct, metadata_overhead_pct, reserved_capacity_pct, inventory_type"
+)
+
+_TIER_CASE = "CASE " + " ".join(
+    f"WHEN slot BETWEEN {first} AND {last} THEN '{name}'" for name, first, last, _, _ in OPENING_TIERS
+) + " END"
+_TIER_LO = "CASE " + " ".join(f"WHEN slot BETWEEN {f} AND {l} THEN {lo!r}::DOUBLE" for _, f, l, lo, _ in OPENING_TIERS) + " END"
+_TIER_HI = "CASE " + " ".join(f"WHEN slot BETWEEN {f} AND {l} THEN {hi!r}::DOUBLE" for _, f, l, _, hi in OPENING_TIERS) + " END"
+
+_CAPACITY = _CLUSTER_DAILY.rstrip() + f""",
+active AS (
+    SELECT cluster_name, min(datacenter) AS datacenter, min(business_unit) AS business_unit,
+        min(storage_platform) AS storage_platform
+    FROM cluster_daily GROUP BY cluster_name
+), supplied AS (
+    SELECT * FROM (SELECT DISTINCT {_INV_COLS} FROM cluster_inventory)
+    WHERE raw_capacity_tb IS NOT NULL AND usable_capacity_tb IS NOT NULL
+), supplied_one AS (
+    SELECT {_INV_COLS} FROM (
+        SELECT *, row_number() OVER (PARTITION BY cluster_name ORDER BY datacenter DESC NULLS LAST,
+            business_unit DESC NULLS LAST, storage_platform DESC NULLS LAST, raw_capacity_tb DESC NULLS LAST,
+            usable_capacity_tb DESC NULLS LAST, protection_overhead_pct DESC NULLS LAST,
+            metadata_overhead_pct DESC NULLS LAST, reserved_capacity_pct DESC NULLS LAST,
+            inventory_type DESC NULLS LAST) AS rn
+        FROM supplied) WHERE rn = 1
+), inventory AS (
+    SELECT {_INV_COLS} FROM supplied_one WHERE cluster_name IN (SELECT cluster_name FROM active)
+    UNION ALL
+    SELECT cluster_name, datacenter, business_unit, storage_platform,
+        {_ranged("raw_capacity_tb")} AS raw_capacity_tb,
+        ({_ranged("raw_capacity_tb")}) * ({_ranged("usable_ratio")}) AS usable_capacity_tb,
+        {_ranged("protection_overhead_pct")} AS protection_overhead_pct,
+        {_ranged("metadata_overhead_pct")} AS metadata_overhead_pct,
+        {_ranged("reserved_capacity_pct")} AS reserved_capacity_pct,
+        'Simulated' AS inventory_type
+    FROM active WHERE cluster_name NOT IN (SELECT cluster_name FROM supplied_one)
+), slotted AS (
+    SELECT cluster_name, usable_capacity_tb,
+        ((row_number() OVER (ORDER BY cluster_name) - 1) * 20) // count(*) OVER () AS slot
+    FROM inventory
+), given AS (
+    SELECT cluster_name, arg_max(used_tb, as_of) AS supplied_used
+    FROM opening_usage WHERE used_tb IS NOT NULL GROUP BY cluster_name
+), openings AS (
+    SELECT r.cluster_name, r.usable_capacity_tb, {_TIER_CASE} AS starting_utilization_tier,
+        CASE WHEN g.supplied_used IS NOT NULL THEN 'Supplied' ELSE 'Simulated' END AS opening_source,
+        coalesce(g.supplied_used, r.usable_capacity_tb * ({_TIER_LO} + (0.0::DOUBLE + {_keyed("opening", "r.cluster_name")} * 1.0::DOUBLE) * ({_TIER_HI} - {_TIER_LO}))) AS starting_used_tb
+    FROM slotted r LEFT JOIN given g ON r.cluster_name = g.cluster_name
+), base AS (
+    SELECT d.date, d.cluster_name, d.vm_count, d.avg_disk_write_kbps * 86400.0::DOUBLE / 1073741824.0::DOUBLE AS daily_write_tb_estimate
+    FROM cluster_daily d
+), ledger AS (
+    SELECT b.date, b.cluster_name, i.usable_capacity_tb, i.raw_capacity_tb, b.daily_write_tb_estimate,
+        b.daily_write_tb_estimate * 0.08::DOUBLE AS net_new_storage_tb, o.starting_used_tb, o.starting_utilization_tier,
+        o.starting_used_tb + coalesce(sum(b.daily_write_tb_estimate * 0.08::DOUBLE) OVER (PARTITION BY b.cluster_name ORDER BY b.date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS used_capacity_tb
+    FROM base b LEFT JOIN inventory i ON b.cluster_name = i.cluster_name LEFT JOIN openings o ON b.cluster_name = o.cluster_name
+), ledger_daily AS (
+    SELECT *, usable_capacity_tb - used_capacity_tb AS free_capacity_tb,
+        CASE WHEN usable_capacity_tb <> 0 THEN used_capacity_tb / usable_capacity_tb * 100.0 END AS capacity_utilization_pct
+    FROM ledger
+), growth AS (
+    SELECT cluster_name, count(*)::INTEGER AS growth_rows, coalesce(sum(net_new_storage_tb), 0.0) AS monthly_growth_tb
+    FROM (SELECT *, row_number() OVER (PARTITION BY cluster_name ORDER BY date DESC) AS rn FROM ledger_daily)
+    WHERE rn <= 30 GROUP BY cluster_name
+)
+"""
+
+CAPACITY_INVENTORY_FILL = _CAPACITY + "SELECT * FROM inventory"
+
+OPENING_BALANCE_TIERS = _CAPACITY + """
+SELECT cluster_name, starting_utilization_tier, opening_source, starting_used_tb,
+    CASE WHEN usable_capacity_tb <> 0 THEN starting_used_tb / usable_capacity_tb * 100.0 END AS starting_utilization_pct
+FROM openings
+"""
+
+CAPACITY_LEDGER_DAILY = _CAPACITY + """
+SELECT date, cluster_name, usable_capacity_tb, raw_capacity_tb, daily_write_tb_estimate, net_new_storage_tb,
+    starting_used_tb, starting_utilization_tier, used_capacity_tb, free_capacity_tb, capacity_utilization_pct
+FROM ledger_daily
+"""
+
+CAPACITY_LEDGER_MONTHLY = _CAPACITY + """
+SELECT month, cluster_name, usable_capacity_tb, raw_capacity_tb, monthly_write_tb_estimate, monthly_net_new_storage_tb,
+    starting_used_tb, starting_utilization_tier, used_capacity_tb, usable_capacity_tb - used_capacity_tb AS free_capacity_tb,
+    CASE WHEN usable_capacity_tb <> 0 THEN used_capacity_tb / usable_capacity_tb * 100.0 END AS capacity_utilization_pct
+FROM (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, cluster_name, max(usable_capacity_tb) AS usable_capacity_tb,
+        max(raw_capacity_tb) AS raw_capacity_tb, coalesce(sum(daily_write_tb_estimate), 0.0) AS monthly_write_tb_estimate,
+        coalesce(sum(net_new_storage_tb), 0.0) AS monthly_net_new_storage_tb, max(starting_used_tb) AS starting_used_tb,
+        max(starting_utilization_tier) AS starting_utilization_tier,
+        arg_max(used_capacity_tb, date) FILTER (WHERE used_capacity_tb IS NOT NULL) AS used_capacity_tb
+    FROM ledger_daily GROUP BY 1, 2
+)
+"""
+
+CAPACITY_LEDGER_SCALED_BY_VMS = _CAPACITY + """
+SELECT date, cluster_name, vm_count, w AS daily_write_tb_estimate, w * 0.08::DOUBLE AS net_new_storage_tb, used_capacity_tb,
+    CASE WHEN usable_capacity_tb <> 0 THEN used_capacity_tb / usable_capacity_tb * 100.0 END AS capacity_utilization_pct
+FROM (
+    SELECT d.date, d.cluster_name, d.vm_count, i.usable_capacity_tb,
+        d.avg_disk_write_kbps * d.vm_count * 86400.0::DOUBLE / 1073741824.0::DOUBLE AS w,
+        o.starting_used_tb + coalesce(sum(d.avg_disk_write_kbps * d.vm_count * 86400.0::DOUBLE / 1073741824.0::DOUBLE * 0.08::DOUBLE)
+            OVER (PARTITION BY d.cluster_name ORDER BY d.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS used_capacity_tb
+    FROM cluster_daily d LEFT JOIN inventory i ON d.cluster_name = i.cluster_name LEFT JOIN openings o ON d.cluster_name = o.cluster_name
+)
+"""
+
+LATEST_CLUSTER_STATE = _CAPACITY + """
+SELECT cluster_name, date AS last_date, used_capacity_tb AS current_used_tb, usable_capacity_tb,
+    capacity_utilization_pct AS current_utilization_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY cluster_name ORDER BY date DESC) AS rn FROM ledger_daily) WHERE rn = 1
+"""
+
+TRAILING_MONTHLY_GROWTH = _CAPACITY + "SELECT cluster_name, growth_rows, monthly_growth_tb FROM growth"
+
+FLEET_GROWTH_P75 = _CAPACITY + """
+SELECT count(*)::BIGINT AS cluster_count, quantile_cont(monthly_growth_tb, 0.75)::DOUBLE AS growth_p75 FROM growth
+"""
+
+
 def sql_queries() -> dict[str, str]:
     """Equivalent SQL by job name."""
     return {
@@ -502,4 +645,12 @@ def sql_queries() -> dict[str, str]:
         "forecast_moving_average": FORECAST_MOVING_AVERAGE,
         "forecast_error_metrics": FORECAST_ERROR_METRICS,
         "best_model_selection": BEST_MODEL_SELECTION,
+        "capacity_inventory_fill": CAPACITY_INVENTORY_FILL,
+        "opening_balance_tiers": OPENING_BALANCE_TIERS,
+        "capacity_ledger_daily": CAPACITY_LEDGER_DAILY,
+        "capacity_ledger_monthly": CAPACITY_LEDGER_MONTHLY,
+        "capacity_ledger_scaled_by_vms": CAPACITY_LEDGER_SCALED_BY_VMS,
+        "latest_cluster_state": LATEST_CLUSTER_STATE,
+        "trailing_monthly_growth": TRAILING_MONTHLY_GROWTH,
+        "fleet_growth_p75": FLEET_GROWTH_P75,
     }
