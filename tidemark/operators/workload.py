@@ -55,8 +55,16 @@ def workload_features(samples: DataFrame) -> DataFrame:
     )
 
 
-def largest_vm(features: DataFrame) -> int:
-    """Samples of the busiest VM: bounds every per-VM and per-VM-day group."""
+def largest_vm(features: DataFrame, limit: int | None = None) -> int:
+    """Samples of the busiest VM: bounds every per-VM and per-VM-day group.
+
+    When the whole table is within ``limit`` (a count that reads no column
+    data), no group can exceed it and the grouped sizing job is skipped.
+    """
+    if limit is not None:
+        total = features.count()
+        if total <= limit:
+            return total
     return largest_group(features, ["vm_id"])
 
 
@@ -123,7 +131,8 @@ def vm_daily_metrics(flagged: DataFrame, settings: PlanSettings = DEFAULT_SETTIN
 def vm_daily_from_samples(samples: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Samples with sample_time to the VM daily table: features, spikes, rollup."""
     features = workload_features(sample_day(samples))
-    largest = largest_vm(features) if settings.percentile_buffer_limit is not None else None
+    limit = settings.percentile_buffer_limit
+    largest = largest_vm(features, limit) if limit is not None else None
     return vm_daily_metrics(flag_disk_spikes(features, settings, largest), settings, largest)
 
 

@@ -100,7 +100,7 @@ class CapacityPlan:
     def largest_vm(self) -> int | None:
         if self.settings.percentile_buffer_limit is None:
             return None
-        return workload.largest_vm(self.features)
+        return workload.largest_vm(self.samples, self.settings.percentile_buffer_limit)
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -115,7 +115,7 @@ class CapacityPlan:
     def mapping(self) -> DataFrame:
         if self.vm_clusters is None:
             return self._k(topology.assign_clusters(self.samples, self.settings))
-        return self._k(topology.current_mapping(self.vm_clusters))
+        return topology.current_mapping(self.vm_clusters)
 
     @cached_property
     def joined(self) -> DataFrame:
