@@ -103,3 +103,36 @@ def test_table_reconcile_finds_altered_rows(plan):
     altered = monthly.join(one.select("month", "cluster_name"), ["month", "cluster_name"], "left_anti")
     sides = {r["side"] for r in quality.monthly_mismatches(altered, rebuilt).collect()}
     assert sides == {"rebuilt_only"}
+
+
+def test_headroom_rollup_sums_risk_rows(plan):
+    from tidemark.operators import dashboard
+
+    out = dashboard.headroom_rollup(plan.risk, plan.forecast).collect()
+    risk = plan.risk.collect()
+    total = [r for r in out if r["level"] == "total"][0]
+    assert total["clusters"] == len(risk)
+    assert total["usable_tb"] == pytest.approx(sum(r["usable_capacity_tb"] or 0 for r in risk))
+    assert total["clusters_at_risk"] == sum(r["risk_level"] in ("Critical", "High") for r in risk)
+    for dc in {r["datacenter"] for r in risk}:
+        sub = [r for r in out if r["level"] == "datacenter" and r["datacenter"] == dc][0]
+        assert sub["used_tb"] == pytest.approx(sum(r["current_used_tb"] or 0 for r in risk if r["datacenter"] == dc))
+
+
+def test_top_writers_match_brute_force(plan):
+    from tidemark.operators import dashboard
+
+    rows = [r for r in plan.joined.collect() if r["cluster_name"] is not None]
+    last = {}
+    for r in rows:
+        last[r["cluster_name"]] = max(last.get(r["cluster_name"], r["date"]), r["date"])
+    per = {}
+    for r in rows:
+        if r["date"] > last[r["cluster_name"]] - dt.timedelta(days=30) and r["avg_disk_write_kbps"] is not None:
+            per.setdefault(r["cluster_name"], {}).setdefault(r["vm_id"], []).append(r["avg_disk_write_kbps"])
+    got = {(r["cluster_name"], r["rank"]): r for r in dashboard.top_writers(plan.joined).collect()}
+    for cluster, vms in per.items():
+        means = sorted(((-sum(v) / len(v), vm) for vm, v in vms.items()))
+        for rank, (neg, vm) in enumerate(means[:5], start=1):
+            assert got[(cluster, rank)]["vm_id"] == vm
+            assert got[(cluster, rank)]["mean_write_kbps"] == pytest.approx(-neg)

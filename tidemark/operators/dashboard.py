@@ -162,3 +162,73 @@ def model_performance(backtest: DataFrame) -> DataFrame:
         F.avg("rmse").alias("mean_rmse"),
         F.avg("mape").alias("mean_mape"),
     )
+
+
+def headroom_rollup(risk: DataFrame, forecast: DataFrame, horizon: int = 180) -> DataFrame:
+    """Capacity headroom rolled up by datacenter and business unit, with subtotals.
+
+    Used, usable and free terabytes today and at the end of the forecast
+    horizon, utilization as a ratio of sums, and the number of clusters at
+    Critical or High risk. Level names: 'business_unit', 'datacenter', 'total'.
+    """
+    w = Window.partitionBy("cluster_name").orderBy("forecast_date")
+    end = (
+        forecast.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == horizon)
+        .select("cluster_name", F.col("forecast_used_tb").alias("_end_used"))
+    )
+    j = risk.join(end, "cluster_name", "left")
+    r = j.rollup("datacenter", "business_unit").agg(
+        F.count_distinct("cluster_name").alias("clusters"),
+        F.count_distinct(F.when(F.col("risk_level").isin("Critical", "High"), F.col("cluster_name"))).alias(
+            "clusters_at_risk"
+        ),
+        F.sum("usable_capacity_tb").alias("usable_tb"),
+        F.sum("current_used_tb").alias("used_tb"),
+        F.sum(F.when(F.col("usable_capacity_tb").isNotNull(), F.col("_end_used"))).alias("forecast_used_tb"),
+        F.sum(F.when(F.col("_end_used").isNotNull(), F.col("usable_capacity_tb"))).alias("_usable_with_forecast"),
+        F.grouping_id().alias("_g"),
+    )
+    level = F.when(F.col("_g") == 0, "business_unit").when(F.col("_g") == 1, "datacenter").otherwise("total")
+    return r.select(
+        level.alias("level"),
+        "datacenter",
+        "business_unit",
+        "clusters",
+        "clusters_at_risk",
+        "usable_tb",
+        "used_tb",
+        (F.col("usable_tb") - F.col("used_tb")).alias("free_tb"),
+        F.when(F.col("usable_tb") != 0, F.col("used_tb") / F.col("usable_tb") * 100.0).alias("utilization_pct"),
+        "forecast_used_tb",
+        F.when(
+            F.col("_usable_with_forecast") != 0, F.col("forecast_used_tb") / F.col("_usable_with_forecast") * 100.0
+        ).alias("forecast_utilization_pct"),
+    )
+
+
+def top_writers(joined_vm_days: DataFrame, days: int = 30, top: int = 5) -> DataFrame:
+    """The VMs with the highest mean write rate over each cluster's newest ``days`` days.
+
+    A top-k report: ``top`` rows per cluster, ranked by mean write rate,
+    with each VM's share of the cluster's summed mean write rate. The window
+    is per cluster and the row limit lets Spark keep only the leading rows
+    of each cluster before the shuffle.
+    """
+    mapped = joined_vm_days.where(F.col("cluster_name").isNotNull())
+    last = mapped.groupBy("cluster_name").agg(F.max("date").alias("_last"))
+    recent = mapped.join(last, "cluster_name").where(F.col("date") > F.date_sub(F.col("_last"), days))
+    per_vm = recent.groupBy("cluster_name", "vm_id").agg(
+        F.avg("avg_disk_write_kbps").alias("mean_write_kbps"), F.count(F.lit(1)).alias("days_seen")
+    )
+    total = per_vm.groupBy("cluster_name").agg(F.sum("mean_write_kbps").alias("_total"))
+    w = Window.partitionBy("cluster_name").orderBy(F.col("mean_write_kbps").desc_nulls_last(), F.col("vm_id"))
+    ranked = per_vm.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return ranked.join(total, "cluster_name").select(
+        "cluster_name",
+        "rank",
+        "vm_id",
+        "mean_write_kbps",
+        "days_seen",
+        F.when(F.col("_total") > 0, F.col("mean_write_kbps") / F.col("_total")).alias("write_share"),
+    )

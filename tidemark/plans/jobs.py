@@ -501,3 +501,14 @@ def ingest_rerun_after_stop(spark: SparkSession, base_dir: str, out_dir: str | N
     publish_ingest(spark, lines, files, root)
     back = sinks.read_published(spark, root, "vm_samples")
     return back.select("line_id", "vm_id", "datetime", "month", "disk_write_kbps")
+
+
+def capacity_headroom_by_datacenter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Today's and the horizon's headroom by datacenter and business unit, with subtotals."""
+    plan = capacity_plan(spark, base_dir)
+    return dashboard.headroom_rollup(plan.risk, plan.forecast, plan.settings.horizon)
+
+
+def vm_top_writers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five VMs writing most in each cluster over its newest 30 days."""
+    return dashboard.top_writers(capacity_plan(spark, base_dir).joined)
