@@ -100,3 +100,23 @@ def test_growth_quantile_interpolates(spark):
     g = spark.createDataFrame([(str(i), float(i)) for i in range(1, 21)], "cluster_name string, monthly_growth_tb double")
     row = capacity.fleet_growth_quantile(g).first()
     assert row["cluster_count"] == 20 and row["growth_p75"] == pytest.approx(15.25)
+
+
+def test_pool_cluster_reconcile(spark):
+    from tidemark.operators import pools
+
+    d1, d2 = dt.date(2023, 4, 1), dt.date(2023, 4, 2)
+    daily = spark.createDataFrame(
+        [(1, d1, "A", 10.0, 20.0, 2), (2, d1, "A", 5.0, 10.0, 2), (1, d2, "A", 12.0, 20.0, 2), (3, d1, "B", 0.0, 5.0, 1)],
+        "pool_id long, reading_date date, cluster_name string, used_tb double, usable_tb double, series_rows int",
+    )
+    ledger = spark.createDataFrame(
+        [(d1, "A", 16.0, 40.0), (d2, "A", 11.0, 40.0), (d1, "B", 1.0, 5.0), (d1, "C", 1.0, 5.0)],
+        "date date, cluster_name string, used_capacity_tb double, usable_capacity_tb double",
+    )
+    out = {(r["cluster_name"], r["date"]): r for r in pools.pool_cluster_reconcile(daily, ledger).collect()}
+    assert set(out) == {("A", d1), ("A", d2), ("B", d1)}
+    a1 = out[("A", d1)]
+    assert (a1["pools_reporting"], a1["measured_used_tb"], a1["used_gap_tb"]) == (2, 15.0, 1.0)
+    assert a1["used_gap_share"] == pytest.approx(1 / 15)
+    assert out[("B", d1)]["used_gap_share"] is None

@@ -120,3 +120,35 @@ def pool_crossings(daily: DataFrame, outlook: DataFrame, settings: PlanSettings
     cols += [f"days_until_{t}_pct" for t in settings.thresholds]
     cols += [f"months_until_{t}_pct" for t in settings.thresholds]
     return out.select(*cols)
+
+
+def pool_cluster_reconcile(daily: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Measured pool usage summed per cluster and day against the estimated ledger.
+
+    One row per (cluster_name, date) present in both: the number of pools
+    reporting that day, their summed used and usable terabytes, the ledger's
+    used and usable terabytes, and the gap (ledger minus measured) in TB and
+    as a share of measured usage. Days a cluster's pools did not report are
+    left out rather than filled.
+    """
+    measured = daily.groupBy("cluster_name", F.col("reading_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("pools_reporting"),
+        F.sum("used_tb").alias("measured_used_tb"),
+        F.sum("usable_tb").alias("measured_usable_tb"),
+    )
+    led = ledger.select(
+        "cluster_name", "date", F.col("used_capacity_tb").alias("ledger_used_tb"), F.col("usable_capacity_tb").alias("ledger_usable_tb")
+    )
+    j = measured.join(led, ["cluster_name", "date"])
+    gap = F.col("ledger_used_tb") - F.col("measured_used_tb")
+    return j.select(
+        "cluster_name",
+        "date",
+        "pools_reporting",
+        "measured_used_tb",
+        "measured_usable_tb",
+        "ledger_used_tb",
+        "ledger_usable_tb",
+        gap.alias("used_gap_tb"),
+        F.when(F.col("measured_used_tb") != 0, gap / F.col("measured_used_tb")).alias("used_gap_share"),
+    )

@@ -512,3 +512,9 @@ def capacity_headroom_by_datacenter(spark: SparkSession, base_dir: str) -> DataF
 def vm_top_writers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five VMs writing most in each cluster over its newest 30 days."""
     return dashboard.top_writers(capacity_plan(spark, base_dir).joined)
+
+
+def pool_cluster_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measured pool usage per cluster and day against the write-rate ledger."""
+    plan = capacity_plan(spark, base_dir)
+    return pools.pool_cluster_reconcile(_pool_daily(spark, base_dir), plan.ledger_daily)
