@@ -18,9 +18,13 @@ from tidemark.sources.tables import SAMPLE_METRICS, null_nan, read_table, use_ut
 from tidemark.streaming import pipelines
 
 
-def _stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream the Parquet files of ``source``; ``files_per_batch`` None takes all that have landed."""
     schema = spark.read.parquet(source).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def trace_ingest_job(spark: SparkSession, source: str, out_root: str) -> tuple[DataFrame, DataFrame]:
@@ -40,14 +44,18 @@ def trace_ingest_job(spark: SparkSession, source: str, out_root: str) -> tuple[D
     return spark.read.parquet(f"{root}/samples"), pipelines.read_current(spark, f"{root}/audit")
 
 
-def vm_daily_job(spark: SparkSession, source: str, out_root: str) -> DataFrame:
-    """Stream samples (late ones included) into current VM daily means and counts."""
+def vm_daily_job(spark: SparkSession, source: str, out_root: str, lateness: str | None = "30 days") -> DataFrame:
+    """Stream samples (late ones included) into current VM daily means and counts.
+
+    ``lateness`` bounds how late a sample may arrive and still count; it also
+    bounds the state kept for past days.
+    """
     use_utc(spark)
     root = out_root.rstrip("/")
     samples = _stream(spark, source)
     samples = samples.withColumns({m: null_nan(F.col(m)) for m in SAMPLE_METRICS})
     q = pipelines.start_upsert(
-        pipelines.vm_daily_stream(samples), f"{root}/vm_daily", ["vm_id", "date"], f"{root}/_checkpoints/vm_daily"
+        pipelines.vm_daily_stream(samples, lateness), f"{root}/vm_daily", ["vm_id", "date"], f"{root}/_checkpoints/vm_daily"
     )
     pipelines.drain(q)
     return pipelines.vm_daily_means(pipelines.read_current(spark, f"{root}/vm_daily"))
@@ -83,8 +91,9 @@ def capacity_refresh_job(spark: SparkSession, source: str, out_root: str, base_d
         samples = samples.withColumns({m: null_nan(F.col(m)) for m in SAMPLE_METRICS})
         return CapacityPlan(samples, vm_clusters, inventory, opening)
 
+    # Every micro-batch recomputes whole history, so it takes all landed files.
     q = (
-        _stream(spark, source)
+        _stream(spark, source, files_per_batch=None)
         .writeStream.foreachBatch(pipelines.refresh_batch(build, root))
         .option("checkpointLocation", f"{root}/_checkpoints/refresh")
         .start()

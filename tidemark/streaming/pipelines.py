@@ -36,13 +36,24 @@ def audit_stream(lines: DataFrame) -> DataFrame:
     return ingest.audit_counts(ingest.classify_lines(lines)).withColumnRenamed("file_path", "source_file")
 
 
-def vm_daily_stream(samples: DataFrame) -> DataFrame:
-    """Running sums and counts per (vm_id, date) from which the daily means follow."""
-    f = workload.workload_features(workload.sample_day(samples))
+def vm_daily_stream(samples: DataFrame, lateness: str | None = "30 days") -> DataFrame:
+    """Running sums and counts per (vm_id, UTC day) from which the daily means follow.
+
+    Days are one-day event-time windows (aligned to UTC midnight). With a
+    watermark of ``lateness`` on ``sample_time``, a day's state is dropped
+    once no sample of it can still arrive, which keeps the state store
+    bounded on an endless stream; samples later than that are not counted.
+    """
+    f = workload.workload_features(samples)
+    if lateness is not None:
+        f = f.withWatermark("sample_time", lateness)
     sums = []
     for c in ("memory_utilization_pct", "disk_write_kbps", "disk_total_kbps", "network_total_kbps"):
         sums += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
-    return f.groupBy("vm_id", "date").agg(F.count(F.lit(1)).alias("sample_rows"), *sums)
+    out = f.groupBy("vm_id", F.window("sample_time", "1 day").alias("_day")).agg(
+        F.count(F.lit(1)).alias("sample_rows"), *sums
+    )
+    return out.withColumn("date", F.to_date(F.col("_day.start"))).drop("_day")
 
 
 def vm_daily_means(state: DataFrame) -> DataFrame:
@@ -118,8 +129,10 @@ def refresh_batch(plan_builder, samples_root: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("append").parquet(f"{samples_root}/samples")
-        samples = spark.read.parquet(f"{samples_root}/samples")
+        # A replayed micro-batch publishes a newer version of its own folder,
+        # so its samples are counted once.
+        sinks.publish_run(spark, f"{samples_root}/samples/{batch_id:012d}", {"samples": (batch, [])})
+        samples = sinks.read_published_batches(spark, f"{samples_root}/samples", "samples")
         plan = plan_builder(samples)
         sinks.publish_run(spark, f"{samples_root}/risk", {"current": (plan.risk, [])})
 
