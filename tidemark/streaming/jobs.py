@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.capacity_plan import CapacityPlan
 from tidemark.sources.tables import SAMPLE_METRICS, null_nan, read_table, use_utc
-from tidemark.streaming import pipelines
+from tidemark.streaming import flows
 
 
 def _stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -35,13 +35,13 @@ def trace_ingest_job(spark: SparkSession, source: str, out_root: str) -> tuple[D
     use_utc(spark)
     root = out_root.rstrip("/")
     lines = _stream(spark, source)
-    samples_q = pipelines.start_append(pipelines.ingest_stream(lines), f"{root}/samples", f"{root}/_checkpoints/samples")
-    audit_q = pipelines.start_upsert(
-        pipelines.audit_stream(lines), f"{root}/audit", ["source_file"], f"{root}/_checkpoints/audit"
+    samples_q = flows.start_append(flows.ingest_stream(lines), f"{root}/samples", f"{root}/_checkpoints/samples")
+    audit_q = flows.start_upsert(
+        flows.audit_stream(lines), f"{root}/audit", ["source_file"], f"{root}/_checkpoints/audit"
     )
-    pipelines.drain(samples_q)
-    pipelines.drain(audit_q)
-    return spark.read.parquet(f"{root}/samples"), pipelines.read_current(spark, f"{root}/audit")
+    flows.drain(samples_q)
+    flows.drain(audit_q)
+    return spark.read.parquet(f"{root}/samples"), flows.read_current(spark, f"{root}/audit")
 
 
 def vm_daily_job(spark: SparkSession, source: str, out_root: str, lateness: str | None = "30 days") -> DataFrame:
@@ -54,25 +54,25 @@ def vm_daily_job(spark: SparkSession, source: str, out_root: str, lateness: str
     root = out_root.rstrip("/")
     samples = _stream(spark, source)
     samples = samples.withColumns({m: null_nan(F.col(m)) for m in SAMPLE_METRICS})
-    q = pipelines.start_upsert(
-        pipelines.vm_daily_stream(samples, lateness), f"{root}/vm_daily", ["vm_id", "date"], f"{root}/_checkpoints/vm_daily"
+    q = flows.start_upsert(
+        flows.vm_daily_stream(samples, lateness), f"{root}/vm_daily", ["vm_id", "date"], f"{root}/_checkpoints/vm_daily"
     )
-    pipelines.drain(q)
-    return pipelines.vm_daily_means(pipelines.read_current(spark, f"{root}/vm_daily"))
+    flows.drain(q)
+    return flows.vm_daily_means(flows.read_current(spark, f"{root}/vm_daily"))
 
 
 def pool_readings_job(spark: SparkSession, source: str, out_root: str) -> DataFrame:
     """Stream pool readings into the current reading per pool and day."""
     root = out_root.rstrip("/")
     history = _stream(spark, source)
-    q = pipelines.start_upsert(
-        pipelines.pool_reading_stream(history),
+    q = flows.start_upsert(
+        flows.pool_reading_stream(history),
         f"{root}/pool_readings",
         ["pool_id", "reading_date"],
         f"{root}/_checkpoints/pool_readings",
     )
-    pipelines.drain(q)
-    return pipelines.read_current(spark, f"{root}/pool_readings")
+    flows.drain(q)
+    return flows.read_current(spark, f"{root}/pool_readings")
 
 
 def capacity_refresh_job(spark: SparkSession, source: str, out_root: str, base_dir: str) -> DataFrame:
@@ -94,9 +94,9 @@ def capacity_refresh_job(spark: SparkSession, source: str, out_root: str, base_d
     # Every micro-batch recomputes whole history, so it takes all landed files.
     q = (
         _stream(spark, source, files_per_batch=None)
-        .writeStream.foreachBatch(pipelines.refresh_batch(build, root))
+        .writeStream.foreachBatch(flows.refresh_batch(build, root))
         .option("checkpointLocation", f"{root}/_checkpoints/refresh")
         .start()
     )
-    pipelines.drain(q)
-    return pipelines.read_current(spark, f"{root}/risk")
+    flows.drain(q)
+    return flows.read_current(spark, f"{root}/risk")
