@@ -11,9 +11,11 @@
 * capacity refresh: each micro-batch appends samples and recomputes the
   whole-history plan (p95s, ledger, forecasts, risk) with batch code.
 
-Keyed results are kept current with an upsert into a versioned table: each
-micro-batch writes the previous version less the updated keys plus the
-updated rows, and publishes it with a commit marker.
+Keyed results are kept as a changelog: each micro-batch publishes only the
+rows it updated, under its own batch id (a replayed batch commits a newer
+version of the same batch, so nothing counts twice), and readers take the
+newest change of every key. Writes grow with the changes, not with the
+table; reads are one grouped aggregation.
 """
 
 from __future__ import annotations
@@ -78,16 +80,11 @@ def pool_reading_stream(history: DataFrame) -> DataFrame:
 
 
 def upsert_sink(root: str, keys: list[str]):
-    """foreachBatch body keeping one current row per key under ``root``."""
+    """foreachBatch body: publish the batch's updated rows as changes of batch ``batch_id``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            current = sinks.read_published(spark, root, "current")
-            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        except FileNotFoundError:
-            merged = batch
-        sinks.publish_run(spark, root, {"current": (merged, [])})
+        changes = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        sinks.publish_run(batch.sparkSession, f"{root}/{batch_id:012d}", {"changes": (changes, [])})
 
     return apply
 
@@ -120,7 +117,7 @@ def drain(query: StreamingQuery) -> None:
 
 
 def refresh_batch(plan_builder, samples_root: str):
-    """foreachBatch body: append the batch's samples, then rebuild the plan on all of them.
+    """foreachBatch body: add the batch's samples, then rebuild the plan on all of them.
 
     Whole-history quantities (spike p95s, growth quantile, model fits)
     cannot be updated incrementally, so each micro-batch recomputes them
@@ -139,5 +136,16 @@ def refresh_batch(plan_builder, samples_root: str):
     return apply
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read_published(spark, root, "current")
+def read_refreshed_risk(spark: SparkSession, samples_root: str) -> DataFrame:
+    """The risk table published by the newest refresh."""
+    return sinks.read_published(spark, f"{samples_root}/risk", "current")
+
+
+def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The newest change of every key under ``root``."""
+    changes = sinks.read_published_batches(spark, root, "changes")
+    if changes is None:
+        raise FileNotFoundError(f"no changes under {root}")
+    values = [c for c in changes.columns if c not in keys and c != "_batch"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -41,7 +41,7 @@ def trace_ingest_job(spark: SparkSession, source: str, out_root: str) -> tuple[D
     )
     flows.drain(samples_q)
     flows.drain(audit_q)
-    return spark.read.parquet(f"{root}/samples"), flows.read_current(spark, f"{root}/audit")
+    return spark.read.parquet(f"{root}/samples"), flows.read_current(spark, f"{root}/audit", ["source_file"])
 
 
 def vm_daily_job(spark: SparkSession, source: str, out_root: str, lateness: str | None = "30 days") -> DataFrame:
@@ -58,7 +58,7 @@ def vm_daily_job(spark: SparkSession, source: str, out_root: str, lateness: str
         flows.vm_daily_stream(samples, lateness), f"{root}/vm_daily", ["vm_id", "date"], f"{root}/_checkpoints/vm_daily"
     )
     flows.drain(q)
-    return flows.vm_daily_means(flows.read_current(spark, f"{root}/vm_daily"))
+    return flows.vm_daily_means(flows.read_current(spark, f"{root}/vm_daily", ["vm_id", "date"]))
 
 
 def pool_readings_job(spark: SparkSession, source: str, out_root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def pool_readings_job(spark: SparkSession, source: str, out_root: str) -> DataFr
         f"{root}/_checkpoints/pool_readings",
     )
     flows.drain(q)
-    return flows.read_current(spark, f"{root}/pool_readings")
+    return flows.read_current(spark, f"{root}/pool_readings", ["pool_id", "reading_date"])
 
 
 def capacity_refresh_job(spark: SparkSession, source: str, out_root: str, base_dir: str) -> DataFrame:
@@ -99,4 +99,4 @@ def capacity_refresh_job(spark: SparkSession, source: str, out_root: str, base_d
         .start()
     )
     flows.drain(q)
-    return flows.read_current(spark, f"{root}/risk")
+    return flows.read_refreshed_risk(spark, root)
