@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SETTINGS, PlanSettings
-from tidemark.operators.grouping import grouped_stats, largest_group
+from tidemark.operators.grouping import grouped_stats
 
 FEATURE_COLUMNS = (
     "memory_utilization_pct",
@@ -55,17 +55,19 @@ def workload_features(samples: DataFrame) -> DataFrame:
     )
 
 
-def largest_vm(features: DataFrame, limit: int | None = None) -> int:
-    """Samples of the busiest VM: bounds every per-VM and per-VM-day group.
+# The per-VM p95 table (one short row per VM) is broadcast up to this many VMs.
+BROADCAST_MAX_VMS = 1_000_000
 
-    When the whole table is within ``limit`` (a count that reads no column
-    data), no group can exceed it and the grouped sizing job is skipped.
+
+def vm_sizes(samples: DataFrame) -> tuple[int, int]:
+    """(samples of the busiest VM, number of VMs), from one narrow aggregation.
+
+    The first bounds every per-VM and per-VM-day group, which picks the
+    exact percentile path; the second bounds the per-VM p95 table, which
+    decides whether it may be broadcast.
     """
-    if limit is not None:
-        total = features.count()
-        if total <= limit:
-            return total
-    return largest_group(features, ["vm_id"])
+    row = samples.groupBy("vm_id").count().agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("k")).first()
+    return int(row["m"] or 0), int(row["k"] or 0)
 
 
 def vm_disk_p95(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS, largest: int | None = None) -> DataFrame:
@@ -80,9 +82,21 @@ def vm_disk_p95(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS,
     )
 
 
-def flag_disk_spikes(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS, largest: int | None = None) -> DataFrame:
-    """Add vm_p95 and is_high_disk_spike (strictly above the VM's p95; null is false)."""
+def flag_disk_spikes(
+    features: DataFrame,
+    settings: PlanSettings = DEFAULT_SETTINGS,
+    largest: int | None = None,
+    vm_count: int | None = None,
+) -> DataFrame:
+    """Add vm_p95 and is_high_disk_spike (strictly above the VM's p95; null is false).
+
+    With a known VM count within ``BROADCAST_MAX_VMS`` the p95 table is
+    broadcast, so the samples are never shuffled for the join; otherwise
+    adaptive execution chooses, with skew-join splitting for hot VMs.
+    """
     p95 = vm_disk_p95(features, settings, largest)
+    if vm_count is not None and vm_count <= BROADCAST_MAX_VMS:
+        p95 = F.broadcast(p95)
     flagged = features.join(p95, "vm_id", "left")
     return flagged.withColumn(
         "is_high_disk_spike", F.coalesce(F.col("disk_total_kbps") > F.col("vm_p95"), F.lit(False))
@@ -131,9 +145,8 @@ def vm_daily_metrics(flagged: DataFrame, settings: PlanSettings = DEFAULT_SETTIN
 def vm_daily_from_samples(samples: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Samples with sample_time to the VM daily table: features, spikes, rollup."""
     features = workload_features(sample_day(samples))
-    limit = settings.percentile_buffer_limit
-    largest = largest_vm(features, limit) if limit is not None else None
-    return vm_daily_metrics(flag_disk_spikes(features, settings, largest), settings, largest)
+    largest, vms = vm_sizes(samples)
+    return vm_daily_metrics(flag_disk_spikes(features, settings, largest, vms), settings, largest)
 
 
 def approx_vm_daily_p95(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -97,18 +97,18 @@ class CapacityPlan:
         return workload.workload_features(workload.sample_day(self.samples))
 
     @cached_property
-    def largest_vm(self) -> int | None:
-        if self.settings.percentile_buffer_limit is None:
-            return None
-        return workload.largest_vm(self.samples, self.settings.percentile_buffer_limit)
+    def vm_sizes(self) -> tuple[int, int]:
+        """(busiest VM's samples, number of VMs)."""
+        return workload.vm_sizes(self.samples)
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return workload.flag_disk_spikes(self.features, self.settings, self.largest_vm)
+        largest, vms = self.vm_sizes
+        return workload.flag_disk_spikes(self.features, self.settings, largest, vms)
 
     @cached_property
     def vm_daily(self) -> DataFrame:
-        return self._k(workload.vm_daily_metrics(self.flagged, self.settings, self.largest_vm))
+        return self._k(workload.vm_daily_metrics(self.flagged, self.settings, self.vm_sizes[0]))
 
     # --- topology -------------------------------------------------------
     @cached_property

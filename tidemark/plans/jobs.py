@@ -89,7 +89,9 @@ def sample_workload_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def disk_spike_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = workload.flag_disk_spikes(workload.workload_features(read_samples(spark, base_dir)))
+    samples = read_samples(spark, base_dir)
+    largest, vms = workload.vm_sizes(samples)
+    f = workload.flag_disk_spikes(workload.workload_features(samples), DEFAULT_SETTINGS, largest, vms)
     return f.select("sample_id", "vm_id", "disk_total_kbps", "vm_p95", "is_high_disk_spike")
 
 
