@@ -244,4 +244,4 @@ class CapacityPlan:
             F.col("_p75"),
         )
         j = j.withColumn("risk_level", level).withColumn("recommended_action", action_for(F.col("risk_level")))
-        return self._k(j.select(*RISK_COLUMNS))
+        return j.select(*RISK_COLUMNS)
