@@ -616,6 +616,43 @@ SELECT count(*)::BIGINT AS cluster_count, quantile_cont(monthly_growth_tb, 0.75)
 """
 
 
+WORKLOAD_DRIVERS = _CLUSTER_DAILY + """
+SELECT CASE grouping(datacenter, business_unit, cluster_name) WHEN 0 THEN 'cluster' WHEN 1 THEN 'business_unit'
+            WHEN 3 THEN 'datacenter' ELSE 'total' END AS level,
+    datacenter, business_unit, cluster_name,
+    avg(avg_disk_write_kbps) AS avg_disk_write_kbps,
+    avg(p95_disk_total_kbps) AS p95_disk_total_kbps,
+    sum(high_disk_spike_count)::BIGINT AS high_disk_spike_count
+FROM cluster_daily
+GROUP BY ROLLUP (datacenter, business_unit, cluster_name)
+"""
+
+_FEATURES_OF = """
+f AS (
+    SELECT *,
+        CASE WHEN cap > 0 THEN mem / cap * 100.0 END AS memory_utilization_pct,
+        rd + wr AS disk_total_kbps,
+        rx + tx AS network_total_kbps
+    FROM s
+), flagged AS (
+    SELECT *, quantile_cont(disk_total_kbps, 0.95) OVER (PARTITION BY vm_id)::DOUBLE AS vm_p95
+    FROM f
+), spikes AS (
+    SELECT *, coalesce(disk_total_kbps > vm_p95, false) AS is_high_disk_spike FROM flagged
+)
+"""
+
+TRACE_TO_VM_DAILY = PARSED_TRACE_LINES + f""",
+ingested AS (
+    SELECT * FROM (SELECT *, {PATH_IDENTITY}, {_METRIC_CELLS} FROM timed) WHERE kind IN ('seconds', 'milliseconds')
+), s AS (
+    SELECT vm_id, trace_type, CAST(event_ts AS DATE) AS date, memory_capacity_kb AS cap, memory_usage_kb AS mem,
+        disk_read_kbps AS rd, disk_write_kbps AS wr, network_rx_kbps AS rx, network_tx_kbps AS tx
+    FROM ingested
+), {_FEATURES_OF}
+""" + VM_DAILY
+
+
 def sql_queries() -> dict[str, str]:
     """Equivalent SQL by job name."""
     return {
@@ -653,4 +690,6 @@ def sql_queries() -> dict[str, str]:
         "latest_cluster_state": LATEST_CLUSTER_STATE,
         "trailing_monthly_growth": TRAILING_MONTHLY_GROWTH,
         "fleet_growth_p75": FLEET_GROWTH_P75,
+        "workload_drivers": WORKLOAD_DRIVERS,
+        "trace_to_vm_daily": TRACE_TO_VM_DAILY,
     }
