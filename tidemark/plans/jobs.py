@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SETTINGS
-from tidemark.operators import capacity, clusters, dashboard, forecasting, ingest, pools, quality, topology, workload
+from tidemark.operators import clusters, dashboard, forecasting, ingest, pools, quality, topology, workload
 from tidemark.plans.capacity_plan import CapacityPlan
 from tidemark.sources import sinks
 from tidemark.sources.tables import cut_lineage, read_capacity_history, read_samples, read_table, scratch_dir, use_utc
