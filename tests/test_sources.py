@@ -85,3 +85,13 @@ def test_stopped_publish_stays_invisible(spark):
     assert sinks.read_published(spark, root, "x").count() == 100
     sinks.publish_run(spark, root, {"x": (df.where("id < 10"), ["part"])})
     assert sinks.read_published(spark, root, "x").count() == 10
+
+
+def test_rerun_after_stop_equals_one_clean_ingest(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    from tidemark.plans import jobs
+
+    cols = ["line_id", "vm_id", "datetime", "month", "disk_write_kbps"]
+    got = sorted(tuple(r) for r in jobs.ingest_rerun_after_stop(spark, base).select(*cols).collect())
+    want = sorted(tuple(r) for r in jobs.trace_ingest(spark, base).select(*cols).collect())
+    assert got == want
