@@ -136,3 +136,27 @@ def test_top_writers_match_brute_force(plan):
         for rank, (neg, vm) in enumerate(means[:5], start=1):
             assert got[(cluster, rank)]["vm_id"] == vm
             assert got[(cluster, rank)]["mean_write_kbps"] == pytest.approx(-neg)
+
+
+def test_timeline_and_monthly_free_capacity(plan):
+    from tidemark.operators import dashboard
+
+    ledger = plan.ledger_daily.collect()
+    forecast = plan.forecast.collect()
+    timeline = dashboard.actual_vs_forecast(plan.ledger_daily, plan.forecast).collect()
+    assert len(timeline) == len(ledger) + len(forecast)
+    keys = {(r["cluster_name"], r["day"]) for r in timeline}
+    assert len(keys) == len(timeline)
+    last_actual = {}
+    for r in timeline:
+        if r["kind"] == "actual":
+            assert r["selected_model"] is None and r["breach_80_flag"] is None
+            last_actual[r["cluster_name"]] = max(last_actual.get(r["cluster_name"], r["day"]), r["day"])
+    assert all(r["day"] > last_actual[r["cluster_name"]] for r in timeline if r["kind"] == "forecast")
+    expected = {}
+    for r in forecast:
+        k = (r["cluster_name"], r["forecast_date"].replace(day=1))
+        if k not in expected or r["forecast_date"] > expected[k][0]:
+            expected[k] = (r["forecast_date"], r["forecast_free_capacity_tb"])
+    got = {(r["cluster_name"], r["month"]): (r["last_forecast_date"], r["free_capacity_tb"]) for r in dashboard.forecast_free_by_month(plan.forecast).collect()}
+    assert got == expected
