@@ -160,3 +160,26 @@ def test_timeline_and_monthly_free_capacity(plan):
             expected[k] = (r["forecast_date"], r["forecast_free_capacity_tb"])
     got = {(r["cluster_name"], r["month"]): (r["last_forecast_date"], r["free_capacity_tb"]) for r in dashboard.forecast_free_by_month(plan.forecast).collect()}
     assert got == expected
+
+
+def test_dashboard_queries_on_the_plan(plan):
+    from tidemark.operators import dashboard
+
+    backtest = plan.backtest.collect()
+    perf = {r["model_name"]: r for r in dashboard.model_performance(plan.backtest).collect()}
+    assert sum(r["wins"] for r in perf.values()) == len({b["cluster_name"] for b in backtest})
+    for name, r in perf.items():
+        rows = [b for b in backtest if b["model_name"] == name]
+        assert r["clusters_scored"] == len(rows)
+        assert r["mean_mae"] == pytest.approx(sum(b["mae"] for b in rows) / len(rows))
+    points = dashboard.write_vs_utilization(plan.cluster_daily, plan.ledger_daily, plan.risk)
+    assert points.count() == plan.cluster_daily.count()
+    risk = plan.risk.collect()
+    dc = risk[0]["datacenter"]
+    scoped = dashboard.filter_risk(plan.risk, datacenter=dc)
+    names = {r["cluster_name"] for r in risk if r["datacenter"] == dc}
+    assert {r["cluster_name"] for r in dashboard.inventory_overview(plan.inventory, scoped).collect()} == names
+    k = dashboard.portfolio_kpis(scoped).first()
+    assert k["total_clusters"] == len(names)
+    used = sum(r["current_used_tb"] or 0 for r in risk if r["datacenter"] == dc)
+    assert k["total_used_tb"] == pytest.approx(used)
