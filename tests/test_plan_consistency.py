@@ -183,3 +183,30 @@ def test_dashboard_queries_on_the_plan(plan):
     assert k["total_clusters"] == len(names)
     used = sum(r["current_used_tb"] or 0 for r in risk if r["datacenter"] == dc)
     assert k["total_used_tb"] == pytest.approx(used)
+
+
+def test_pool_outlook_and_crossings(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    daily = {}
+    for r in jobs.pool_daily_series(spark, base).collect():
+        daily.setdefault(r["pool_id"], []).append(r)
+    outlook = {}
+    for r in jobs.pool_capacity_outlook(spark, base).collect():
+        outlook.setdefault(r["pool_id"], []).append(r)
+    crossings = {r["pool_id"]: r for r in jobs.pool_threshold_crossing(spark, base).collect()}
+    assert outlook.keys() == daily.keys() == crossings.keys()
+    for pool, rows in outlook.items():
+        rows.sort(key=lambda r: r["forecast_date"])
+        last = max(daily[pool], key=lambda r: r["reading_date"])
+        assert len(rows) == 180 and rows[0]["forecast_date"] == last["reading_date"] + dt.timedelta(days=1)
+        assert all(r["forecast_used_tb"] is None or r["forecast_used_tb"] >= 0 for r in rows)
+        assert all(r["breach_80_flag"] or not r["breach_85_flag"] for r in rows)
+        cur = last["used_tb"] / last["usable_tb"] * 100 if last["usable_tb"] else None
+        c = crossings[pool]
+        for t in (80, 85, 90):
+            if cur is not None and cur >= t:
+                want = 0
+            else:
+                hit = [r["forecast_date"] for r in rows if r["forecast_utilization_pct"] is not None and r["forecast_utilization_pct"] >= t]
+                want = (hit[0] - last["reading_date"]).days if hit else None
+            assert c[f"days_until_{t}_pct"] == want
