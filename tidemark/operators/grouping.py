@@ -90,9 +90,11 @@ def bracketed_percentile(df: DataFrame, keys: Sequence[str], value: str, p: floa
     bounds = bounds.withColumns(
         {"_r1": F.floor(pos).cast("long") + 1, "_r2": F.ceil(pos).cast("long") + 1, "_frac": pos - F.floor(pos)}
     )
-    tagged = vals.join(bounds, keys)
+    # One row per oversized group (at most rows / buffer limit of them): the
+    # bounds are broadcast so the group's rows are never shuffled by key.
+    tagged = vals.join(F.broadcast(bounds), keys)
     below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    cand = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).join(below, keys)
+    cand = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).join(F.broadcast(below), keys)
     w = Window.partitionBy(*keys).orderBy("_v")
     ranked = cand.withColumn("_rank", F.row_number().over(w) + F.col("_below"))
     picked = ranked.where(F.col("_rank").isin(F.col("_r1"), F.col("_r2"))).groupBy(*keys).agg(
