@@ -61,18 +61,18 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for intermediate data.
 
-    It is read from the session (``spark.checkpoint.dir``). Only when the
-    session has none, as in a local test, is a folder created and registered.
+    It is read from the session (``spark.checkpoint.dir``). A session in local
+    mode that has none gets a temporary folder, as all its tasks share one
+    disk. On a cluster the setting is required: executors cannot see each
+    other's local files.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
+    if not sc.getCheckpointDir():
         conf = spark.conf.get("spark.checkpoint.dir", None)
-        if not conf:
-            conf = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-        sc.setCheckpointDir(conf)
-        base = sc.getCheckpointDir()
-    return base
+        if not conf and not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(conf or tempfile.mkdtemp(prefix="tidemark-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession) -> str:
