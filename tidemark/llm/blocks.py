@@ -13,9 +13,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.text import row_chunks
+
 BLOCK_BYTES = 16 << 20
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -34,10 +36,14 @@ def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> i
     return max(1, min(spread, total >> 18), -(-total // block_bytes))
 
 
+def block_of(doc_id: str, n: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(n)).cast("int")
+
+
 def in_blocks(docs: DataFrame, doc_id: str, text: str, n: int, *more: str) -> DataFrame:
     """(block, id, text, more columns) with a block number from 0 to n-1 for each document."""
     return docs.select(
-        F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(n)).cast("int").alias("block"),
+        block_of(doc_id, n).alias("block"),
         F.col(doc_id).cast("long").alias("id"),
         F.col(text).cast("string").alias("text"),
         *more,
@@ -145,18 +151,12 @@ def corpus_totals(
     return sent.groupBy("bucket").applyInArrow(add_up, ANSWERED)
 
 
-def with_totals(
-    blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Call finish(documents of a block, answers for it) for every block that has documents."""
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
-
-
-def batched(work: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A mapInArrow function that applies work to each batch."""
+def batched(work: Callable[[pa.Table], pa.Table], text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A mapInArrow function that applies work to runs of rows with a few MB of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from work(pa.Table.from_batches([batch])).to_batches()
+            for rows in row_chunks(pa.Table.from_batches([batch]), text):
+                yield from work(rows).to_batches()
 
     return run

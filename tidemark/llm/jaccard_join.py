@@ -64,57 +64,53 @@ def set_prints(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _describe(table: pa.Table) -> pa.Table:
-    parts = []
-    for rows in row_chunks(table, "text"):
-        grams, bounds = shingle_sets(rows["text"])
-        one, two = set_prints(grams, bounds)
-        parts.append(
-            pa.table({"id": rows["id"], "n_shingles": np.diff(bounds).astype(np.int64), "print1": one, "print2": two})
-        )
-    return pa.concat_tables(parts) if parts else pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("print1", pa.int64()), ("print2", pa.int64())]).empty_table()
+    """Size and fingerprints of each document's set."""
+    grams, bounds = shingle_sets(table["text"])
+    one, two = set_prints(grams, bounds)
+    return pa.table({"id": table["id"], "n_shingles": np.diff(bounds), "print1": one, "print2": two})
 
 
-def _distinct_sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(ids, tokens, bounds) of a block's different sets, each under its smallest id."""
-    table = table.filter(pc.is_valid(table["id"])).sort_by("id")
-    seen: set[tuple[int, int]] = set()
-    ids, tokens, sizes = [], [], []
+def _distinct_sets(table: pa.Table, copies: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, tokens, bounds) of a block's sets, without the ids in copies and empty sets."""
+    copied = pc.is_in(table["id"], value_set=copies.combine_chunks())
+    table = table.filter(pc.and_(pc.is_valid(table["id"]), pc.invert(copied)))
+    ids, tokens, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for rows in row_chunks(table, "text"):
         grams, bounds = shingle_sets(rows["text"])
-        one, two = set_prints(grams, bounds)
-        named = rows["id"].to_numpy()
-        for i, key in enumerate(zip(one.tolist(), two.tolist(), strict=True)):
-            a, b = bounds[i], bounds[i + 1]
-            if b > a and key not in seen:
-                seen.add(key)
-                ids.append(named[i])
-                tokens.append(grams[a:b])
-                sizes.append(b - a)
-    return (
-        np.array(ids, np.int64),
-        np.concatenate(tokens) if tokens else np.zeros(0, np.uint64),
-        np.concatenate(([0], np.cumsum(sizes))).astype(np.int64),
-    )
+        ids.append(rows["id"].to_numpy())
+        tokens.append(grams)
+        sizes.append(np.diff(bounds))
+    return np.concatenate(ids), np.concatenate(tokens), np.cumsum(np.concatenate(sizes))
 
 
-def _block_tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_distinct_sets(table)[1], return_counts=True)
+def _send_tokens(n: int):
+    def run(docs: pa.Table, copies: pa.Table) -> pa.Table:
+        keys, counts = np.unique(_distinct_sets(docs, copies["copy"])[1], return_counts=True)
+        return B.send_keys(docs["block"][0].as_py(), keys, counts, n)
+
+    return run
 
 
 def _prefixes(n: int, percent: int):
-    """A function giving the live tokens and prefixes of a block's sets."""
+    """A function giving the shared tokens and the prefixes of a block's sets.
 
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, tokens, bounds = _distinct_sets(docs) if docs.num_rows else (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(1, np.int64))
+    Tokens of one set alone come first in both orders, and no pair can share
+    them. The rest of the prefix is taken by frequency in the first order, and by
+    magnitude of the frequency and another hash in the second.
+    """
+
+    def run(docs: pa.Table, reply: pa.Table) -> pa.Table:
+        copy = pc.is_valid(reply["copy"])
+        ids, tokens, bounds = _distinct_sets(docs, reply.filter(copy)["copy"])
         keys, back = np.unique(tokens, return_inverse=True)
-        total = B.totals_of(keys, answers, n)[back] if len(keys) else np.zeros(0, np.int64)
+        total = B.totals_of(keys, reply.filter(pc.invert(copy)), n)[back]
         out = {c: [] for c in ("id", "n", "shared", "first", "second", "own")}
         for i, name in enumerate(ids):
             a, b = bounds[i], bounds[i + 1]
             live = total[a:b] > 1
             size, own = int(b - a), int(b - a - live.sum())
             prefix = size - -(-percent * size // 100) + 1 - own
-            if prefix <= 0:
+            if prefix <= 0 or own == size:
                 continue
             mine, often = tokens[a:b][live], total[a:b][live]
             other = mix64(mine + np.uint64(11))
@@ -142,19 +138,18 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     )
 
 
-def _may_reach(percent: int) -> Column:
-    """Whether the tokens that two sets share with any other set could be enough."""
-    most = F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
-    return (100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))
+def _may_reach(percent: int, x: Column, y: Column) -> Column:
+    """Whether two sets can still be alike when at most x and y tokens of them are in common."""
+    return (100 + percent) * F.least(x, y) >= percent * (F.col("x.n") + F.col("y.n"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) among candidate pairs: both orders' filters, then the exact similarity."""
-    own = sets.select("id", "n", "own", "second", "shared")
+    each = F.struct("n", "second", "shared")
     both = (
-        pairs.join(own.select(F.col("id").alias("a"), F.struct("n", "own", "second", "shared").alias("x")), "a")
-        .join(own.select(F.col("id").alias("b"), F.struct("n", "own", "second", "shared").alias("y")), "b")
-        .where(_may_reach(percent) & F.arrays_overlap("x.second", "y.second"))
+        pairs.join(sets.select(F.col("id").alias("a"), each.alias("x")), "a")
+        .join(sets.select(F.col("id").alias("b"), each.alias("y")), "b")
+        .where(F.arrays_overlap("x.second", "y.second"))
         .withColumn("common", _overlap("x.shared", "y.shared"))
     )
     return both.where(
@@ -168,37 +163,37 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     First each token's most central holder is compared with all others; that
     joins large groups of near copies with one comparison a member. What is
     left in one component needs no further comparison; every other pair that
-    shares prefix tokens is compared in the second step.
+    shares prefix tokens is compared in the second step. There, a pair's first
+    common token in the order bounds what can follow it, so the pair is kept
+    only where enough tokens follow in both.
     """
-    holders = cut_lineage(sets.select(F.explode("first").alias("token"), "id", "n", "own"))
-    centre = holders.groupBy("token").agg(
-        F.min(F.struct("own", "id")).alias("centre"), F.count("*").alias("holders")
-    ).where("holders > 1")
-    stars = (
-        holders.join(centre, "token")
-        .select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
-        .where("a <> b")
-        .distinct()
+    holders = cut_lineage(
+        sets.select("id", "n", "own", F.posexplode("first").alias("at", "token")).select(
+            "token", "id", "n", (F.col("n") - F.col("own") - F.col("at")).alias("rest")
+        )
+    )
+    centre = (
+        holders.groupBy("token")
+        .agg(F.max(F.struct("rest", -F.col("id"))).alias("centre"), F.count("*").alias("holders"))
+        .where("holders > 1")
+        .select("token", (-F.col("centre.col2")).alias("centre"))
     )
-    links = cut_lineage(_verified(stars, sets, percent))
+    stars = holders.join(centre, "token").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+    links = cut_lineage(_verified(stars.distinct(), sets, percent))
     joined = cut_lineage(connected_components(links))
-    placed = (
-        holders.join(joined, F.col("id") == F.col("node"), "left")
-        .select("token", "id", "n", "own", F.coalesce("component", "id").alias("component"))
+    placed = holders.join(joined, F.col("id") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "id")
     )
-    open_tokens = placed.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").select("token")
-    rest = cut_lineage(placed.join(open_tokens, "token"))
-    left, right = rest.alias("x"), rest.alias("y")
+    divided = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = cut_lineage(placed.join(divided.where("low < high"), "token"))
     pairs = (
-        left.join(right, F.col("x.token") == F.col("y.token"))
-        .where((F.col("x.component") < F.col("y.component")) & _may_reach(percent))
+        rest.alias("x")
+        .join(rest.alias("y"), "token")
+        .where(F.col("x.component") < F.col("y.component"))
+        .where(_may_reach(percent, F.col("x.rest"), F.col("y.rest")))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
     )
-    more = _verified(pairs, sets, percent)
-    return connected_components(links.unionByName(more))
+    return connected_components(links.unionByName(_verified(cut_lineage(pairs.distinct()), sets, percent)))
 
 
 def jaccard_components(
@@ -214,19 +209,20 @@ def jaccard_components(
     empty table gives an empty result. Other columns are ignored.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    sets = cut_lineage(plain.mapInArrow(B.batched(_describe), _SET))
-    n = B.block_count(plain, "text")
-    parts = B.in_blocks(plain, "id", "text", n)
-    answers = B.corpus_totals(parts, n, _block_tokens)
-    found = B.with_totals(parts, answers, _prefixes(n, percent), _LIVE)
+    sets = cut_lineage(plain.mapInArrow(B.batched(_describe, "text"), _SET))
     full = sets.where("id is not null and n_shingles > 0")
-    classes = cut_lineage(full.groupBy("print1", "print2").agg(F.min("id").alias("class"), F.count("*").alias("copies")))
-    live = cut_lineage(found.join(classes.select(F.col("class").alias("id")), "id", "left_semi"))
+    classes = full.groupBy("print1", "print2").agg(F.min("id").alias("class"), F.count("*").alias("copies"))
+    placed = cut_lineage(sets.join(classes.where("copies > 1"), ["print1", "print2"], "left"))
+
+    n = B.block_count(plain, "text")
+    parts = B.in_blocks(plain, "id", "text", n).groupBy("block")
+    copies = placed.where("class < id").select(B.block_of("id", n).alias("block"), F.col("id").alias("copy"))
+    sent = parts.cogroup(copies.groupBy("block")).applyInArrow(_send_tokens(n), B.SENT)
+    reply = sent.groupBy("bucket").applyInArrow(B.add_up, B.ANSWERED).unionByName(copies, allowMissingColumns=True)
+    live = cut_lineage(parts.cogroup(reply.groupBy("block")).applyInArrow(_prefixes(n, percent), _LIVE))
     joined = similar_sets(live, percent)
-    copied = classes.where("copies > 1").select("print1", "print2", "class")
     return (
-        sets.join(copied, ["print1", "print2"], "left")
-        .withColumn("class", F.coalesce("class", "id"))
+        placed.withColumn("class", F.coalesce("class", "id"))
         .join(joined, F.col("class") == F.col("node"), "left")
         .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "class").alias("component_id"))
     )
