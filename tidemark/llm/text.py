@@ -18,6 +18,9 @@ SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _is_space = np.zeros(256, dtype=bool)
 _is_space[list(SPACES)] = True
 
+_no_letter = np.zeros(256, dtype=bool)
+_no_letter[:128] = [not chr(b).isalpha() for b in range(128)]
+
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 
@@ -96,12 +99,15 @@ class Words:
         return mix64(np.add.reduceat(terms, np.cumsum(size) - size) + size.astype(np.uint64))
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
-    """Find the words of every row; lower turns A-Z into a-z."""
+def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = True, letters: bool = False) -> Words:
+    """Find the words of every row; lower turns A-Z into a-z.
+
+    With letters, every ASCII character that is not a letter parts words too.
+    """
     data, at = text_bytes(column)
     if lower:
         data = _lower[data]
-    solid = ~_is_space[data]
+    solid = ~(_no_letter if letters else _is_space)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     before = np.concatenate(([False], solid[:-1])) if len(solid) else solid
