@@ -58,8 +58,7 @@ def send_keys(block: int, keys: np.ndarray, counts: np.ndarray, n: int) -> pa.Ta
     bucket = bucket_of(keys, n)
     cut = np.flatnonzero(np.diff(bucket, prepend=-1, append=n))
     low = (keys & _LOW).view(np.uint8).reshape(-1, 8)[:, :6]
-    small = np.minimum(counts, 0xFFFF).astype(np.uint16)
-    rows = [(int(bucket[a]), low[a:b].tobytes(), narrow(small[a:b])) for a, b in zip(cut[:-1], cut[1:], strict=True)]
+    rows = [(int(bucket[a]), low[a:b].tobytes(), narrow(counts[a:b])) for a, b in zip(cut[:-1], cut[1:], strict=True)]
     return pa.table(
         {
             "bucket": pa.array([r[0] for r in rows], pa.int32()),
@@ -76,17 +75,14 @@ def bucket_of(keys: np.ndarray, n: int) -> np.ndarray:
 
 
 def narrow(values: np.ndarray) -> bytes:
-    """Counts as bytes: empty where all are 1, one byte each where they fit, else two."""
-    if not len(values) or values.max() == 1:
-        return b""
-    return values.astype(np.uint8).tobytes() if values.max() < 256 else values.astype(np.uint16).tobytes()
+    """Counts as bytes: empty where all are 1, else in the smallest unsigned type that holds them."""
+    most = int(values.max())
+    return b"" if most == 1 else values.astype(np.min_scalar_type(most)).tobytes()
 
 
 def widen(raw: bytes, n: int) -> np.ndarray:
     """The counts that narrow() wrote for n keys."""
-    if not raw:
-        return np.ones(n, np.int64)
-    return np.frombuffer(raw, np.uint8 if len(raw) == n else np.uint16).astype(np.int64)
+    return np.frombuffer(raw, f"u{len(raw) // n}").astype(np.int64) if raw else np.ones(n, np.int64)
 
 
 def add_up(sent: pa.Table) -> pa.Table:
@@ -111,7 +107,7 @@ def add_up(sent: pa.Table) -> pa.Table:
         mine = totals[at : at + n]
         many = np.flatnonzero(mine > 1)
         places.append(np.packbits(mine > 1).tobytes())
-        answers.append(np.minimum(mine[many], 0xFFFFFFFF).astype(np.uint32).tobytes())
+        answers.append(narrow(mine[many]) if len(many) else b"")
         at += n
     return pa.table(
         {
@@ -130,7 +126,7 @@ def totals_of(keys: np.ndarray, answers: pa.Table, n: int) -> np.ndarray:
     for bucket, places, totals in zip(*(answers[c].to_pylist() for c in ("bucket", "places", "totals")), strict=True):
         a, b = edges[bucket], edges[bucket + 1]
         many = np.unpackbits(np.frombuffer(places, np.uint8), count=b - a).astype(bool)
-        out[a:b][many] = np.frombuffer(totals, np.uint32)
+        out[a:b][many] = widen(totals, int(many.sum())) if many.any() else 1
     return out
 
 
