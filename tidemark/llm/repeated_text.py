@@ -36,7 +36,7 @@ _CHUNK = 1 << 20
 _SEGMENTS = "bucket int, block int, sizes binary, counts binary, text binary"
 _REPLY = "block int, bucket int, places binary, totals binary, repeats binary"
 _CLEAN = (
-    "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string, "
+    "n_bytes long, n_removed long, n_spans long, text string, kept_sha256 string, "
     "removed array<struct<start:long,end:long>>"
 )
 
@@ -238,7 +238,7 @@ def _clean(n: int, length: int, crowd: int, carry: list[str]):
             for bucket, a, b in _spans_of(buckets)
         ]
         often = np.concatenate([np.zeros(0, bool), *often])
-        out = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "kept", "kept_sha256", "removed")}
+        out = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "text", "kept_sha256", "removed")}
         for data, at, start, size, which in places:
             each = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             hit = (each + np.repeat(start, size))[often[each + np.repeat(begin[which], size)]]
@@ -250,11 +250,11 @@ def _clean(n: int, length: int, crowd: int, carry: list[str]):
                 out["n_bytes"].append(b - a)
                 out["n_removed"].append(b - a - len(kept))
                 out["n_spans"].append(int(y - x))
-                out["kept"].append(kept)
+                out["text"].append(kept.decode("utf-8", "ignore"))
                 out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
                 out["removed"].append([{"start": s - a, "end": e - a} for s, e in zip(opens[x:y].tolist(), closes[x:y].tolist(), strict=True)])
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string(), span)
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), span)
         cleaned = pa.table({c: pa.array(v, t) for (c, v), t in zip(out.items(), kinds, strict=True)})
         for c in reversed(["id", *carry]):
             cleaned = cleaned.add_column(0, c, docs[c])
@@ -277,8 +277,8 @@ def remove_repeated_text(
     ones too, and are judged on the texts as given; both copies go. Matches
     never cross documents. Returns a row for each input row: its id as doc_id,
     the columns named in carry, n_bytes, n_removed, n_spans (maximal removed
-    runs), kept (the remaining bytes), kept_sha256 and removed (the runs as byte
-    offsets). A null text counts as empty. Null or repeated ids are allowed. An
+    runs), text (what remains, without characters that were cut in two),
+    kept_sha256 (of all remaining bytes) and removed (the runs as byte offsets). A null text counts as empty. Null or repeated ids are allowed. An
     empty table gives an empty result. Other columns are ignored.
     """
     named = {f"carry_{i}": c for i, c in enumerate(carry)}
