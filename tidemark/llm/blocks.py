@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.text import row_chunks
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 _LOW = np.uint64((1 << 48) - 1)
 
 SENT = "bucket int, block int, keys binary, counts binary"

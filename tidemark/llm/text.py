@@ -61,7 +61,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def row_chunks(table: pa.Table, text: str, most_bytes: int = 4 << 20) -> Iterator[pa.Table]:
+def row_chunks(table: pa.Table, text: str, most_bytes: int = 1 << 20) -> Iterator[pa.Table]:
     """Cut a table into runs of rows holding about most_bytes of text, to bound scratch arrays.
 
     A single longer text makes a chunk of its own.

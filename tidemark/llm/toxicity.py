@@ -1,7 +1,7 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that tell toxic examples
-from clean ones. An inverted index holds the examples in blocks, with each
+Examples and texts are TF-IDF vectors over the words that toxic examples use
+clearly more often than clean ones. An inverted index holds the examples in blocks, with each
 word's largest weight in each block. The blocks are searched in order of the
 best cosine they could hold, until none can beat the neighbours found; the
 neighbours are thus exact. They vote with weights that fall with distance, and
@@ -23,10 +23,14 @@ from tidemark.llm.text import split_words
 #: Labelled documents of each class that are learned from; a class with more gives those with the smallest hashes.
 EXAMPLES = 6000
 TERMS = 4096
-#: Standard errors that a word's log odds must differ from 0 to count.
+#: Standard errors that a word's log odds must lie above 0 to count.
 CLEAR = 4.0
+#: Least log odds of a word; common words that differ a little tell nothing.
+TELLING = 1.0
 NEIGHBOURS = 15
 BLOCK = 64
+#: Blocks searched first.
+FIRST = 8
 
 _SCORED = "score double, predicted int, evidence array<struct<doc_id:long,cosine:double,toxic:int>>"
 
@@ -58,10 +62,12 @@ class Examples:
     levels: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
 
     def __post_init__(self) -> None:
-        self.best = np.zeros((len(self.terms), -(-len(self.ids) // BLOCK)), np.float32)
         example = np.repeat(np.arange(len(self.ids)), np.diff(self.start))
+        self.best = np.zeros((len(self.terms), -(-len(self.ids) // BLOCK)))
         np.maximum.at(self.best, (self.term, example // BLOCK), self.value)
-        self.example = example
+        order = np.argsort(self.term, kind="stable")
+        self.holder, self.held = example[order], self.value[order]
+        self.holders = np.searchsorted(self.term[order], np.arange(len(self.terms) + 1))
 
     def vectors(self, text: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
         """(terms, unit weights) of each text."""
@@ -74,22 +80,31 @@ class Examples:
         return [(at[a:b], value[a:b] / max(np.sqrt((value[a:b] ** 2).sum()), 1e-12)) for a, b in zip(cut[:-1], cut[1:], strict=True)]
 
     def nearest(self, term: np.ndarray, value: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the highest positive cosine, nearest first, and their cosines."""
+        """The k examples with the highest positive cosine, nearest first, and their cosines.
+
+        The most promising blocks are searched first. They give a cosine to beat,
+        and only blocks that could beat it are searched then.
+        """
         bound = value @ self.best[term]
-        query = np.zeros(len(self.terms))
-        query[term] = value
+        size = self.holders[term + 1] - self.holders[term]
+        at = np.arange(size.sum()) + np.repeat(self.holders[term] - np.cumsum(size) + size, size)
+        holder, product = self.holder[at], self.held[at] * np.repeat(value, size)
+        first = np.zeros(len(bound), bool)
+        first[np.argpartition(-bound, FIRST)[:FIRST] if len(bound) > FIRST else slice(None)] = True
         found, score = np.zeros(0, np.int64), np.zeros(0)
-        order = np.argsort(-bound, kind="stable")
-        for some in np.split(order, range(4, len(order), 4)):
-            if bound[some[0]] <= 0 or len(score) == k and bound[some[0]] < score[-1] - 1e-6:
-                break
-            for block in some:
-                first, end = block * BLOCK, min(len(self.ids), (block + 1) * BLOCK)
-                a, b = self.start[first], self.start[end]
-                each = np.bincount(self.example[a:b] - first, self.value[a:b] * query[self.term[a:b]], end - first)
-                hit = np.flatnonzero(each > 0)
-                hit = hit[hit + first != but]
-                found, score = np.append(found, hit + first), np.append(score, each[hit])
+        for blocks in (first, ~first):
+            if len(score) == k:
+                blocks &= bound > score[-1] - 1e-9
+            if not blocks.any():
+                continue
+            inside = blocks[holder // BLOCK]
+            each = np.bincount(holder[inside], product[inside], len(self.ids))
+            hit = np.flatnonzero(each > 0)
+            hit = hit[hit != but]
+            found, score = np.append(found, hit), np.append(score, each[hit])
+            if len(score) > 4 * k:
+                near = score >= np.partition(score, -k)[-k]
+                found, score = found[near], score[near]
             top = np.lexsort((found, -score))[:k]
             found, score = found[top], score[top]
         return found, score
@@ -147,8 +162,9 @@ def learn_examples(
     hits = F.sum(F.when(F.col("toxic") == 1, 1).otherwise(0)) + 0.5
     misses = F.sum(F.when(F.col("toxic") == 1, 0).otherwise(1)) + 0.5
     odds = F.log(hits / (bad + 1)) - F.log(misses / (good + 1))
-    clear = F.abs(odds) / F.sqrt(1 / hits + 1 / misses)
-    told = words.groupBy("term").agg(clear.alias("clear")).where(F.col("clear") >= CLEAR)
+    clear = odds / F.sqrt(1 / hits + 1 / misses)
+    told = words.groupBy("term").agg(clear.alias("clear"), odds.alias("odds"))
+    told = told.where((F.col("clear") >= CLEAR) & (F.col("odds") >= TELLING))
     picked = np.sort(np.array([r[0] for r in told.orderBy(F.desc("clear"), "term").limit(terms).collect()], np.int64).view(np.uint64))
 
     def frequency(rows: pa.Table) -> pa.Table:
@@ -199,8 +215,11 @@ def score_toxicity(docs: DataFrame, index: Examples, neighbours: int = NEIGHBOUR
     kept = docs.drop("score", "predicted", "evidence")
     kinds = pa.schema([("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])))])
 
+    known: dict[bytes, tuple[float, list[dict]]] = {}
+
     def score(rows: pa.Table) -> pa.Table:
-        known: dict[bytes, tuple[float, list[dict]]] = {}
+        if len(known) > 20_000:
+            known.clear()
         out = []
         for term, value in index.vectors(rows["text"]):
             key = term.tobytes() + value.tobytes()
