@@ -14,7 +14,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +35,6 @@ _PIECES = (
 _words = re.compile(r"[^ \t\n\r\f\v]+").findall
 
 
-@cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
-    return found
-
-
 class WordIds:
     """Token ids of whole texts for a tokenizer whose tokens never span white space.
 
@@ -53,7 +42,12 @@ class WordIds:
     """
 
     def __init__(self, path: str, most: int = 300_000):
-        self.path, self.most, self.known = path, most, {}
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.most, self.known = most, {}
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [_words(t) for t in texts]
@@ -61,7 +55,7 @@ class WordIds:
         if len(self.known) + len(new) > self.most:
             self.known = {}
             new = list({w for words in split for w in words})
-        coded = _tokenizer(self.path).encode_batch_fast(new, add_special_tokens=False)
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
         end = np.array([END_ID], "<u4").tobytes()
         for words in split:
