@@ -107,7 +107,7 @@ def test_pool_cluster_reconcile(spark):
 
     d1, d2 = dt.date(2023, 4, 1), dt.date(2023, 4, 2)
     daily = spark.createDataFrame(
-        [(1, d1, "A", 10.0, 20.0, 2), (2, d1, "A", 5.0, 10.0, 2), (1, d2, "A", 12.0, 20.0, 2), (3, d1, "B", 0.0, 5.0, 1)],
+        [(1, d1, "A", 10.0, 20.0, 2), (2, d1, "A", 5.0, 10.0, 2), (1, d2, "A", 12.0, 20.0, 2), (3, d1, "B", 0.0, 5.0, 1), (4, d1, "D", 1.0, 5.0, 1)],
         "pool_id long, reading_date date, cluster_name string, used_tb double, usable_tb double, series_rows int",
     )
     ledger = spark.createDataFrame(
@@ -115,7 +115,15 @@ def test_pool_cluster_reconcile(spark):
         "date date, cluster_name string, used_capacity_tb double, usable_capacity_tb double",
     )
     out = {(r["cluster_name"], r["date"]): r for r in pools.pool_cluster_reconcile(daily, ledger).collect()}
-    assert set(out) == {("A", d1), ("A", d2), ("B", d1)}
+    assert {k: r["side"] for k, r in out.items()} == {
+        ("A", d1): "both",
+        ("A", d2): "both",
+        ("B", d1): "both",
+        ("C", d1): "ledger_only",
+        ("D", d1): "measured_only",
+    }
+    assert (out[("A", d2)]["pools_known"], out[("A", d2)]["pools_reporting"]) == (2, 1)
+    assert (out[("C", d1)]["pools_known"], out[("C", d1)]["measured_used_tb"]) == (0, None)
     a1 = out[("A", d1)]
     assert (a1["pools_reporting"], a1["measured_used_tb"], a1["used_gap_tb"]) == (2, 15.0, 1.0)
     assert a1["used_gap_share"] == pytest.approx(1 / 15)

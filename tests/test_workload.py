@@ -1,4 +1,4 @@
-"""Workload features, spike flags, daily rollups and the bounded exact percentile."""
+"""Workload features, spike flags, daily rollups and the exact percentile of large groups."""
 
 import datetime as dt
 import random
@@ -6,9 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.config import PlanSettings
 from tidemark.operators import quality, workload
-from tidemark.operators.grouping import grouped_stats
+from tidemark.operators.grouping import group_percentile
 
 COLS = "vm_id string, trace_type string, sample_time timestamp, memory_capacity_kb double, memory_usage_kb double, disk_read_kbps double, disk_write_kbps double, network_rx_kbps double, network_tx_kbps double"
 
@@ -69,37 +68,33 @@ def test_nulls_never_spike_and_skip_means(spark):
     assert d["avg_disk_write_kbps"] == pytest.approx((6 + 90 + 5) / 3)
 
 
-def test_bounded_percentile_matches_single_buffer(spark):
+def test_group_percentile_matches_spark(spark):
     rng = random.Random(7)
     rows = [("hot", float(rng.randint(0, 500))) for _ in range(3000)]
     rows += [("hot", None)] * 5 + [("cool", float(v)) for v in (1, 2, 3, 5, 8)] + [("empty", None)]
-    rows += [("same", 4.0)] * 50
-    df = spark.createDataFrame(rows, "k string, v double")
+    rows += [("same", 4.0)] * 3000
+    rows += [("mostly null", None)] * 3000 + [("mostly null", rng.random()) for _ in range(62)]
+    rows += [("wide", rng.gauss(0, 1)) for _ in range(60_000)]
+    rows += [("mostly one value", 0.0)] * 5700 + [("mostly one value", rng.random()) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7).cache()
     for p in (0.95, 0.5, 0.0, 1.0):
-        plain = {r["k"]: r["q"] for r in grouped_stats(df, ["k"], [], {"q": ("v", p)}, None).collect()}
-        split = {r["k"]: r["q"] for r in grouped_stats(df, ["k"], [], {"q": ("v", p)}, 100).collect()}
-        assert plain.keys() == split.keys()
-        for k in plain:
-            assert (plain[k] is None and split[k] is None) or plain[k] == pytest.approx(split[k], rel=1e-12), (k, p)
-
-
-def test_daily_rollup_same_on_both_percentile_paths(spark):
-    rng = random.Random(3)
-    rows = [("vm-h", "Rnd", t(1 + i % 3, i % 24), 100.0, float(rng.randint(1, 99)), float(rng.randint(0, 9)), float(rng.randint(0, 50)), 1.0, 1.0) for i in range(600)]
-    s = samples(spark, rows + FEATURE_ROWS)
-    a = {(r["vm_id"], r["date"]): r for r in workload.vm_daily_from_samples(s, PlanSettings(percentile_buffer_limit=None)).collect()}
-    b = {(r["vm_id"], r["date"]): r for r in workload.vm_daily_from_samples(s, PlanSettings(percentile_buffer_limit=50)).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        for c in ("p95_memory_utilization_pct", "p95_disk_total_kbps", "high_disk_spike_count"):
-            assert a[k][c] == pytest.approx(b[k][c]), (k, c)
-
-
-def test_approximate_p95_is_a_member_within_rank_error(spark):
-    rows = [("vm-x", "Rnd", t(12, i % 24), 100.0, float(i % 100), float(i), 0.0, 0.0, 0.0) for i in range(1000)]
-    out = workload.approx_vm_daily_p95(samples(spark, rows)).collect()[0]
-    values = sorted(float(i) for i in range(1000))
-    v = out["approx_p95_disk_total_kbps"]
-    share = sum(1 for x in values if x <= v) / len(values)
-    assert v in values and abs(share - 0.95) <= 0.01 + 1 / len(values)
-    assert out["sample_count"] == 1000
+        plain = {r["k"]: r["q"] for r in df.groupBy("k").agg(F.percentile("v", p).alias("q")).collect()}
+        found = {r["k"]: r["q"] for r in group_percentile(df, ["k"], "v", p, "q").collect()}
+        assert plain.pop("empty") is None
+        assert found == pytest.approx(plain, rel=1e-12), p
+
+
+def test_group_percentile_of_every_small_size(spark):
+    sizes = spark.range(1, 601).select(F.col("id").alias("n"), F.explode(F.sequence(F.lit(1), F.col("id"))).alias("i"))
+    df = sizes.select("n", (F.col("i") * F.col("i")).cast("double").alias("v"))
+    for p in (0.95, 0.05, 0.999):
+        plain = {r["n"]: r["q"] for r in df.groupBy("n").agg(F.percentile("v", p).alias("q")).collect()}
+        found = {r["n"]: r["q"] for r in group_percentile(df, ["n"], "v", p, "q").collect()}
+        assert found == pytest.approx(plain, rel=1e-12), p
+
+
+def test_daily_rollup_reads_the_samples_once(spark, tmp_path, capsys):
+    samples(spark, FEATURE_ROWS).write.parquet(str(tmp_path / "samples"))
+    workload.vm_daily_from_samples(spark.read.parquet(str(tmp_path / "samples"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 2  # the samples and the stored percentile of each VM

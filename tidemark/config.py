@@ -79,9 +79,6 @@ class PlanSettings:
     growth_rows: int = 30
     growth_quantile: float = 0.75
     sample_head_rows: int = 1000
-    # Groups with more values than this take the distributed exact
-    # percentile path instead of the single-buffer aggregate.
-    percentile_buffer_limit: int = 2_000_000
     # Smoothing weights searched by the model fit.
     alpha_grid: tuple = field(default=tuple(round(0.1 * i, 1) for i in range(1, 11)))
     beta_grid: tuple = field(default=tuple(round(0.1 * i, 1) for i in range(0, 11)))

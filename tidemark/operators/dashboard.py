@@ -154,6 +154,25 @@ def inventory_overview(inventory: DataFrame, filtered_risk: DataFrame) -> DataFr
     )
 
 
+def disk_throughput(
+    cluster_daily: DataFrame,
+    datacenter: str | None = None,
+    business_unit: str | None = None,
+    storage_platform: str | None = None,
+) -> DataFrame:
+    """Mean reads plus writes of each cluster and day; an unset label means any."""
+    wanted = {"datacenter": datacenter, "business_unit": business_unit, "storage_platform": storage_platform}
+    for column, label in wanted.items():
+        if label is not None:
+            cluster_daily = cluster_daily.where(F.col(column) == label)
+    return cluster_daily.select("date", "cluster_name", "avg_disk_total_kbps")
+
+
+def selected_model_error(backtest: DataFrame) -> DataFrame:
+    """The winning model of each cluster with its mean absolute percentage error."""
+    return backtest.where("selected_model_flag").select("cluster_name", F.col("model_name").alias("selected_model"), "mape")
+
+
 def model_performance(backtest: DataFrame) -> DataFrame:
     return backtest.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("clusters_scored"),

@@ -1,16 +1,15 @@
-"""Grouped statistics that stay exact and bounded when one group is huge.
+"""Exact percentiles of groups of any size.
 
-Spark's exact ``percentile`` aggregate keeps every distinct value of a group
-in one buffer. That is the fastest plan while groups are of moderate size,
-and it is what ``grouped_stats`` uses whenever no group exceeds
-``buffer_limit`` values. A group above the limit (one VM may carry a third
-of all samples) takes a two-pass exact path instead:
+Spark's ``percentile`` keeps every distinct value of a group in one buffer.
+That suits groups with a natural bound, such as one VM's day. A VM's whole
+history has none, so its percentile is found in two passes that hold no group
+in memory:
 
-1. ``percentile_approx`` (a bounded quantile sketch, merged map-side) brackets
-   the wanted order statistics between two values ``lo`` and ``hi``;
-2. one pass counts the values below ``lo`` and keeps only the values inside
-   the bracket, a small share of the group, which a sort-based window ranks
-   (it spills to disk rather than holding the group in memory).
+1. ``percentile_approx`` (a bounded sketch, merged map-side) gives two values,
+   one just below and one just above the wanted position;
+2. values are counted: those below the first are one row, those above the second
+   another, and each value between them has its own. Running totals over
+   these few rows find the exact neighbours of the position.
 
 The interpolation rule is the usual one: position p * (n - 1) in ascending
 order, interpolating between its neighbours.
@@ -20,96 +19,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative rank accuracy of the bracketing sketch, and the bracket half-width.
-SKETCH_ACCURACY = 10_000
-BRACKET = 0.002
-
+from tidemark.sources.tables import cut_lineage
 
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group (0 for an empty frame)."""
-    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0)
+# The sketch is off by at most 1 / SKETCH_ACCURACY of a group's values; the
+# bracket reaches five times as far to either side of the wanted position.
+SKETCH_ACCURACY = 10_000
+BRACKET = 5 / SKETCH_ACCURACY
 
 
-def grouped_stats(
-    df: DataFrame,
-    keys: Sequence[str],
-    aggs: Sequence[Column],
-    percentiles: dict[str, tuple[str, float]],
-    buffer_limit: int | None,
-    largest: int | None = None,
-) -> DataFrame:
-    """Group by ``keys`` with plain aggregates plus exact percentiles.
+def group_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float, name: str) -> DataFrame:
+    """The exact interpolated percentile of each group, as (keys, name).
 
-    ``percentiles`` maps an output name to (input column, probability).
-    Nulls are skipped; a group without values gets a null percentile.
-    ``largest`` is a known upper bound on group size (for example the size
-    of a coarser grouping), which saves the sizing job.
+    Nulls are skipped; a group without values has no row. The result is written
+    to the checkpoint folder, so later joins know its size and broadcast it
+    only where it is small.
     """
     keys = list(keys)
-    if largest is None and buffer_limit is not None:
-        largest = largest_group(df, keys)
-    if buffer_limit is None or largest <= buffer_limit:
-        exprs = list(aggs) + [F.percentile(F.col(c), p).alias(name) for name, (c, p) in percentiles.items()]
-        return df.groupBy(*keys).agg(*exprs)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > buffer_limit).select(*keys)
-    base = df.groupBy(*keys).agg(*aggs) if aggs else df.select(*keys).distinct()
-    cool_rows = df.join(F.broadcast(hot), keys, "left_anti")
-    hot_rows = df.join(F.broadcast(hot), keys, "left_semi")
-    out = base
-    for name, (c, p) in percentiles.items():
-        cool = cool_rows.groupBy(*keys).agg(F.percentile(F.col(c), p).alias(name))
-        warm = bracketed_percentile(hot_rows, keys, c, p, name)
-        out = out.join(cool.unionByName(warm).repartition(*keys), keys, "left")
-    return out
-
-
-def bracketed_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float, name: str) -> DataFrame:
-    """Exact interpolated percentile per group without a whole-group buffer."""
-    keys = list(keys)
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    lo_p, hi_p = max(0.0, p - BRACKET), min(1.0, p + BRACKET)
-    bounds = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(F.lit(lo_p), F.lit(hi_p)), SKETCH_ACCURACY).alias("_b"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-    )
-    # Widen to the group's ends when the bracket touches them.
-    bounds = bounds.select(
-        *keys,
-        "_n",
-        F.when(F.lit(lo_p) == 0.0, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
-        F.when(F.lit(hi_p) == 1.0, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"),
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null")
+    ends = F.array(F.lit(max(0.0, p - BRACKET)), F.lit(min(1.0, p + BRACKET)))
+    bounds = cut_lineage(
+        values.groupBy(*keys).agg(F.count("*").alias("_n"), F.percentile_approx("_v", ends, SKETCH_ACCURACY).alias("_ends"))
     )
-    pos = F.lit(p) * (F.col("_n") - 1)
-    bounds = bounds.withColumns(
-        {"_r1": F.floor(pos).cast("long") + 1, "_r2": F.ceil(pos).cast("long") + 1, "_frac": pos - F.floor(pos)}
+    v, low, high = F.col("_v"), F.col("_ends")[0], F.col("_ends")[1]
+    zone = F.when(v < low, -1).when(v > high, 1).otherwise(0)
+    counts = (
+        values.join(bounds, keys)
+        .groupBy(*keys, "_n", zone.alias("_zone"), F.when(zone == 0, v).alias("_between"))
+        .agg(F.count("*").alias("_count"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
     )
-    # One row per oversized group (at most rows / buffer limit of them): the
-    # bounds are broadcast so the group's rows are never shuffled by key.
-    tagged = vals.join(F.broadcast(bounds), keys)
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    cand = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).join(F.broadcast(below), keys)
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = cand.withColumn("_rank", F.row_number().over(w) + F.col("_below"))
-    picked = ranked.where(F.col("_rank").isin(F.col("_r1"), F.col("_r2"))).groupBy(*keys).agg(
-        F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_v1"),
-        F.max(F.when(F.col("_rank") == F.col("_r2"), F.col("_v"))).alias("_v2"),
-        F.first("_frac").alias("_frac"),
+    ascending = Window.partitionBy(*keys).orderBy("_zone", "_between").rowsBetween(Window.unboundedPreceding, 0)
+    # The position's neighbours are between the ends, or the nearest value outside them.
+    ranked = counts.withColumns(
+        {
+            "_upto": F.sum("_count").over(ascending),
+            "_nearest": F.when(F.col("_zone") < 0, F.col("_most")).otherwise(F.col("_least")),
+        }
     )
-    checked = picked.select(
-        *keys,
-        F.when(
-            F.col("_v1").isNull() | F.col("_v2").isNull(),
-            F.raise_error(F.lit("percentile bracket missed its order statistic")),
-        )
-        .otherwise(F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1")))
-        .cast("double")
-        .alias(name),
+    position = F.lit(p) * (F.col("_n") - 1)
+
+    def at(place):
+        rank = place.cast("long") + 1
+        return F.max(F.when((rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_count")), F.col("_nearest")))
+
+    found = ranked.groupBy(*keys).agg(
+        at(F.floor(position)).alias("_a"), at(F.ceil(position)).alias("_b"), F.first(position - F.floor(position)).alias("_part")
     )
-    return checked
+    between = F.col("_a") + F.col("_part") * (F.col("_b") - F.col("_a"))
+    return cut_lineage(found.select(*keys, F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(between).alias(name)))

@@ -125,26 +125,35 @@ def pool_crossings(daily: DataFrame, outlook: DataFrame, settings: PlanSettings
 def pool_cluster_reconcile(daily: DataFrame, ledger: DataFrame) -> DataFrame:
     """Measured pool usage summed per cluster and day against the estimated ledger.
 
-    One row per (cluster_name, date) present in both: the number of pools
-    reporting that day, their summed used and usable terabytes, the ledger's
-    used and usable terabytes, and the gap (ledger minus measured) in TB and
-    as a share of measured usage. Days a cluster's pools did not report are
-    left out rather than filled.
+    One row per (cluster_name, date) of either table; side tells which have it
+    ('both', 'measured_only' or 'ledger_only'). pools_known counts the
+    cluster's pools over the whole history and pools_reporting those with a
+    reading that day: where fewer report, the gap holds their missing usage
+    too. The gap is ledger minus measured, in TB and as a share of measured usage.
     """
+    known = daily.groupBy("cluster_name").agg(F.count_distinct("pool_id").alias("pools_known"))
     measured = daily.groupBy("cluster_name", F.col("reading_date").alias("date")).agg(
         F.count(F.lit(1)).alias("pools_reporting"),
         F.sum("used_tb").alias("measured_used_tb"),
         F.sum("usable_tb").alias("measured_usable_tb"),
+        F.lit(True).alias("_measured"),
     )
     led = ledger.select(
-        "cluster_name", "date", F.col("used_capacity_tb").alias("ledger_used_tb"), F.col("usable_capacity_tb").alias("ledger_usable_tb")
+        "cluster_name",
+        "date",
+        F.col("used_capacity_tb").alias("ledger_used_tb"),
+        F.col("usable_capacity_tb").alias("ledger_usable_tb"),
+        F.lit(True).alias("_ledger"),
     )
-    j = measured.join(led, ["cluster_name", "date"])
+    both = measured.join(led, ["cluster_name", "date"], "full").join(known, "cluster_name", "left")
+    side = F.when(F.col("_ledger").isNull(), "measured_only").when(F.col("_measured").isNull(), "ledger_only").otherwise("both")
     gap = F.col("ledger_used_tb") - F.col("measured_used_tb")
-    return j.select(
+    return both.select(
         "cluster_name",
         "date",
-        "pools_reporting",
+        side.alias("side"),
+        F.coalesce("pools_known", F.lit(0)).alias("pools_known"),
+        F.coalesce("pools_reporting", F.lit(0)).alias("pools_reporting"),
         "measured_used_tb",
         "measured_usable_tb",
         "ledger_used_tb",

@@ -1,11 +1,8 @@
 """Workload features, disk-spike flags and VM daily rollups.
 
-Plan shape: the samples are scanned once for the per-VM whole-history p95,
-which is a grouped aggregate (map-side partial counts, one shuffle on
-vm_id). The p95 table has one row per VM, so adaptive execution broadcasts
-it back onto the samples when it is small and falls back to a skew-aware
-sort-merge join when it is not. The daily rollup is a second grouped
-aggregate on (vm_id, trace_type, date).
+Each VM's whole-history p95 is found first and stored, one row per VM. The
+samples are then read once more, joined with it (as a broadcast where it is
+small) and rolled up by (vm_id, trace_type, date).
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SETTINGS, PlanSettings
-from tidemark.operators.grouping import grouped_stats
+from tidemark.operators.grouping import group_percentile
 
 FEATURE_COLUMNS = (
     "memory_utilization_pct",
@@ -55,49 +52,14 @@ def workload_features(samples: DataFrame) -> DataFrame:
     )
 
 
-# The per-VM p95 table (one short row per VM) is broadcast up to this many VMs.
-BROADCAST_MAX_VMS = 1_000_000
+def vm_disk_p95(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Exact whole-history p95 of disk throughput of each VM that has any."""
+    return group_percentile(features, ["vm_id"], "disk_total_kbps", settings.spike_quantile, "vm_p95")
 
 
-def vm_sizes(samples: DataFrame) -> tuple[int, int]:
-    """(samples of the busiest VM, number of VMs), from one narrow aggregation.
-
-    The first bounds every per-VM and per-VM-day group, which picks the
-    exact percentile path; the second bounds the per-VM p95 table, which
-    decides whether it may be broadcast.
-    """
-    row = samples.groupBy("vm_id").count().agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("k")).first()
-    return int(row["m"] or 0), int(row["k"] or 0)
-
-
-def vm_disk_p95(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS, largest: int | None = None) -> DataFrame:
-    """Exact whole-history p95 of disk throughput per VM."""
-    return grouped_stats(
-        features.select("vm_id", "disk_total_kbps"),
-        ["vm_id"],
-        [],
-        {"vm_p95": ("disk_total_kbps", settings.spike_quantile)},
-        settings.percentile_buffer_limit,
-        largest,
-    )
-
-
-def flag_disk_spikes(
-    features: DataFrame,
-    settings: PlanSettings = DEFAULT_SETTINGS,
-    largest: int | None = None,
-    vm_count: int | None = None,
-) -> DataFrame:
-    """Add vm_p95 and is_high_disk_spike (strictly above the VM's p95; null is false).
-
-    With a known VM count within ``BROADCAST_MAX_VMS`` the p95 table is
-    broadcast, so the samples are never shuffled for the join; otherwise
-    adaptive execution chooses, with skew-join splitting for hot VMs.
-    """
-    p95 = vm_disk_p95(features, settings, largest)
-    if vm_count is not None and vm_count <= BROADCAST_MAX_VMS:
-        p95 = F.broadcast(p95)
-    flagged = features.join(p95, "vm_id", "left")
+def flag_disk_spikes(features: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add vm_p95 and is_high_disk_spike (strictly above the VM's p95; null is false)."""
+    flagged = features.join(vm_disk_p95(features, settings), "vm_id", "left")
     return flagged.withColumn(
         "is_high_disk_spike", F.coalesce(F.col("disk_total_kbps") > F.col("vm_p95"), F.lit(False))
     )
@@ -108,45 +70,29 @@ def sample_day(samples: DataFrame, time_col: str = "sample_time") -> DataFrame:
     return samples.withColumn("date", F.to_date(F.col(time_col)))
 
 
-def vm_daily_metrics(flagged: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS, largest: int | None = None) -> DataFrame:
-    """One row per (vm_id, trace_type, date): means, exact daily p95s and spike counts."""
+def vm_daily_metrics(flagged: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per (vm_id, trace_type, date): means, exact daily p95s and spike counts.
+
+    A day of one VM is a small group (86,400 values at one sample a second), so
+    Spark's own exact percentile serves here.
+    """
     keys = ["vm_id", "trace_type", "date"]
-    aggs = [
+    q = settings.daily_quantile
+    return flagged.groupBy(*keys).agg(
         F.avg("memory_utilization_pct").alias("avg_memory_utilization_pct"),
+        F.percentile("memory_utilization_pct", q).alias("p95_memory_utilization_pct"),
         F.avg("disk_read_kbps").alias("avg_disk_read_kbps"),
         F.avg("disk_write_kbps").alias("avg_disk_write_kbps"),
         F.avg("disk_total_kbps").alias("avg_disk_total_kbps"),
+        F.percentile("disk_total_kbps", q).alias("p95_disk_total_kbps"),
         F.avg("network_total_kbps").alias("avg_network_total_kbps"),
-        F.count_if("is_high_disk_spike").alias("high_disk_spike_count"),
-    ]
-    q = settings.daily_quantile
-    daily = grouped_stats(
-        flagged.select(
-            *keys,
-            "memory_utilization_pct",
-            "disk_read_kbps",
-            "disk_write_kbps",
-            "disk_total_kbps",
-            "network_total_kbps",
-            "is_high_disk_spike",
-        ),
-        keys,
-        aggs,
-        {
-            "p95_memory_utilization_pct": ("memory_utilization_pct", q),
-            "p95_disk_total_kbps": ("disk_total_kbps", q),
-        },
-        settings.percentile_buffer_limit,
-        largest,
+        F.count_if("is_high_disk_spike").cast("bigint").alias("high_disk_spike_count"),
     )
-    return daily.select(*keys, *DAILY_METRICS, F.col("high_disk_spike_count").cast("bigint"))
 
 
 def vm_daily_from_samples(samples: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Samples with sample_time to the VM daily table: features, spikes, rollup."""
-    features = workload_features(sample_day(samples))
-    largest, vms = vm_sizes(samples)
-    return vm_daily_metrics(flag_disk_spikes(features, settings, largest, vms), settings, largest)
+    return vm_daily_metrics(flag_disk_spikes(workload_features(sample_day(samples)), settings), settings)
 
 
 def approx_vm_daily_p95(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -89,9 +89,7 @@ def sample_workload_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def disk_spike_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    samples = read_samples(spark, base_dir)
-    largest, vms = workload.vm_sizes(samples)
-    f = workload.flag_disk_spikes(workload.workload_features(samples), DEFAULT_SETTINGS, largest, vms)
+    f = workload.flag_disk_spikes(workload.workload_features(read_samples(spark, base_dir)))
     return f.select("sample_id", "vm_id", "disk_total_kbps", "vm_p95", "is_high_disk_spike")
 
 
@@ -348,9 +346,12 @@ def key_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Published cluster months against their rebuild from the cluster days."""
+    """Cluster months as published and read back, against their rebuild from the cluster days."""
     plan = capacity_plan(spark, base_dir)
-    return quality.monthly_mismatches(plan.cluster_monthly, clusters.cluster_monthly_metrics(plan.cluster_daily))
+    root = f"{scratch_dir(spark)}/published"
+    sinks.publish_run(spark, root, {"cluster_monthly_metrics": (plan.cluster_monthly, [])})
+    published = sinks.read_published(spark, root, "cluster_monthly_metrics")
+    return quality.monthly_mismatches(published, clusters.cluster_monthly_metrics(plan.cluster_daily))
 
 
 # --- dashboard ------------------------------------------------------------------------------
@@ -401,6 +402,23 @@ def write_vs_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.write_vs_utilization(plan.cluster_daily, plan.ledger_daily, plan.risk)
 
 
+def disk_throughput_trend(
+    spark: SparkSession,
+    base_dir: str,
+    datacenter: str | None = None,
+    business_unit: str | None = None,
+    storage_platform: str | None = None,
+) -> DataFrame:
+    """Mean disk throughput by day and cluster, for all clusters or those with the given labels."""
+    days = capacity_plan(spark, base_dir).cluster_daily
+    return dashboard.disk_throughput(days, datacenter, business_unit, storage_platform)
+
+
+def selected_model_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cluster's selected forecasting model and its error in the backtest."""
+    return dashboard.selected_model_error(capacity_plan(spark, base_dir).backtest)
+
+
 def inventory_overview(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     plan = capacity_plan(spark, base_dir)
     return dashboard.inventory_overview(plan.inventory, dashboard.filter_risk(plan.risk, **filters))
