@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
-from tidemark.streaming import jobs
+from tidemark.streaming import flows, jobs
 
 SAMPLE_COLS = (
     "sample_id long, vm_id string, trace_type string, source_month_folder string, sample_time timestamp, "
@@ -35,6 +35,30 @@ def test_late_sample_updates_an_emitted_day(spark):
     assert second[dt.date(2023, 3, 22)]["sample_rows"] == 1
 
 
+def test_very_late_and_future_samples_count(spark):
+    root = tempfile.mkdtemp(prefix="stream-vm-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    future = list(sample(1, 20, 1.0, 20))
+    future[4] = dt.datetime(2031, 1, 1)  # a clock years ahead
+    for rows in ([tuple(future)], [sample(2, 20, 10.0, 20)], [sample(3, 1, 30.0, 31), sample(4, 20, 20.0, 31)]):
+        spark.createDataFrame(rows, SAMPLE_COLS).write.parquet(landing, mode="append")
+        days = {r["date"]: (r["sample_rows"], r["avg_disk_write_kbps"]) for r in jobs.vm_daily_job(spark, landing, out).collect()}
+    assert days == {dt.date(2031, 1, 1): (1, 1.0), dt.date(2023, 3, 1): (1, 30.0), dt.date(2023, 3, 20): (2, 15.0)}
+
+
+def test_trace_ingest_keeps_no_state(spark):
+    root = tempfile.mkdtemp(prefix="stream-lines-")
+    line = ";".join(["1376314846", *["1"] * 10])
+    landed = [(i, "fastStorage/2013-8/7.csv", i + 1, line) for i in range(3)]
+    spark.createDataFrame(landed, "line_id long, file_path string, line_no int, line string").write.parquet(f"{root}/landing")
+    lines = spark.readStream.schema(spark.read.parquet(f"{root}/landing").schema).parquet(f"{root}/landing")
+    query = flows.start_append(flows.ingest_stream(lines), f"{root}/samples", f"{root}/checkpoint")
+    query.processAllAvailable()
+    operators = query.lastProgress["stateOperators"]
+    query.stop()
+    assert operators == [] and spark.read.parquet(f"{root}/samples").count() == 3
+
+
 HISTORY_COLS = "reading_id long, pool_id long, cluster_name string, reading_date date, used_tb double, usable_tb double, recorded_at timestamp"
 
 

@@ -4,8 +4,9 @@
   ingest, appended to a Parquet sink (exactly once through the checkpoint);
 * ingest audit: per-file counts kept in the state store, republished per
   micro-batch;
-* VM daily means: sums and counts per (vm_id, day) in the state store, so a
-  sample arriving days late updates the day it belongs to;
+* VM daily means: each micro-batch publishes its own sums and counts per
+  (vm_id, day), and readers add them up; there is no state, and a sample
+  counts for its day however late it arrives;
 * pool readings: the latest recorded reading per (pool, day), so late
   corrections replace earlier readings;
 * capacity refresh: each micro-batch appends samples and recomputes the
@@ -20,6 +21,8 @@ table; reads are one grouped aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,24 +41,13 @@ def audit_stream(lines: DataFrame) -> DataFrame:
     return ingest.audit_counts(ingest.classify_lines(lines)).withColumnRenamed("file_path", "source_file")
 
 
-def vm_daily_stream(samples: DataFrame, lateness: str | None = "30 days") -> DataFrame:
-    """Running sums and counts per (vm_id, UTC day) from which the daily means follow.
-
-    Days are one-day event-time windows (aligned to UTC midnight). With a
-    watermark of ``lateness`` on ``sample_time``, a day's state is dropped
-    once no sample of it can still arrive, which keeps the state store
-    bounded on an endless stream; samples later than that are not counted.
-    """
-    f = workload.workload_features(samples)
-    if lateness is not None:
-        f = f.withWatermark("sample_time", lateness)
+def vm_daily_sums(samples: DataFrame) -> DataFrame:
+    """Sums and counts per (vm_id, UTC day) from which the daily means follow."""
+    f = workload.workload_features(workload.sample_day(samples))
     sums = []
     for c in ("memory_utilization_pct", "disk_write_kbps", "disk_total_kbps", "network_total_kbps"):
         sums += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
-    out = f.groupBy("vm_id", F.window("sample_time", "1 day").alias("_day")).agg(
-        F.count(F.lit(1)).alias("sample_rows"), *sums
-    )
-    return out.withColumn("date", F.to_date(F.col("_day.start"))).drop("_day")
+    return f.groupBy("vm_id", "date").agg(F.count(F.lit(1)).alias("sample_rows"), *sums)
 
 
 def vm_daily_means(state: DataFrame) -> DataFrame:
@@ -108,6 +100,23 @@ def start_upsert(stream: DataFrame, root: str, keys: list[str], checkpoint: str)
     )
 
 
+def start_sums(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], root: str, checkpoint: str) -> StreamingQuery:
+    """Publish what ``summarize`` makes of each micro-batch, under the batch's id."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sinks.publish_run(batch.sparkSession, f"{root}/{batch_id:012d}", {"sums": (summarize(batch), [])})
+
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
+
+
+def read_sums(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The sums of all micro-batches under ``root``, added up by key."""
+    parts = sinks.read_published_batches(spark, root, "sums")
+    if parts is None:
+        raise FileNotFoundError(f"no sums under {root}")
+    return parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in parts.columns if c not in keys))
+
+
 def drain(query: StreamingQuery) -> None:
     """Process everything available, then stop (used by bounded runs and tests)."""
     try:

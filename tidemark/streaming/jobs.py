@@ -1,7 +1,7 @@
 """Bounded runs of the streaming jobs over a folder where input files land.
 
-Each job reads ``source`` (a folder of Parquet files, processed in arrival
-order, one file per micro-batch), keeps its state and progress in
+Each job reads ``source`` (a folder of Parquet files; a micro-batch takes all
+that have landed), keeps its state and progress in
 checkpoints under ``out_root`` and returns its result table read back.
 Calling a job again with the same ``out_root`` resumes from the
 checkpoint: files already processed are skipped and new ones are picked
@@ -18,13 +18,9 @@ from tidemark.sources.tables import SAMPLE_METRICS, null_nan, read_table, use_ut
 from tidemark.streaming import flows
 
 
-def _stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Stream the Parquet files of ``source``; ``files_per_batch`` None takes all that have landed."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+def _stream(spark: SparkSession, source: str) -> DataFrame:
+    """Stream the Parquet files of ``source``."""
+    return spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
 
 
 def trace_ingest_job(spark: SparkSession, source: str, out_root: str) -> tuple[DataFrame, DataFrame]:
@@ -44,21 +40,15 @@ def trace_ingest_job(spark: SparkSession, source: str, out_root: str) -> tuple[D
     return spark.read.parquet(f"{root}/samples"), flows.read_current(spark, f"{root}/audit", ["source_file"])
 
 
-def vm_daily_job(spark: SparkSession, source: str, out_root: str, lateness: str | None = "30 days") -> DataFrame:
-    """Stream samples (late ones included) into current VM daily means and counts.
-
-    ``lateness`` bounds how late a sample may arrive and still count; it also
-    bounds the state kept for past days.
-    """
+def vm_daily_job(spark: SparkSession, source: str, out_root: str) -> DataFrame:
+    """Stream samples into current VM daily means and counts, however late a sample arrives."""
     use_utc(spark)
     root = out_root.rstrip("/")
     samples = _stream(spark, source)
     samples = samples.withColumns({m: null_nan(F.col(m)) for m in SAMPLE_METRICS})
-    q = flows.start_upsert(
-        flows.vm_daily_stream(samples, lateness), f"{root}/vm_daily", ["vm_id", "date"], f"{root}/_checkpoints/vm_daily"
-    )
+    q = flows.start_sums(samples, flows.vm_daily_sums, f"{root}/vm_daily", f"{root}/_checkpoints/vm_daily")
     flows.drain(q)
-    return flows.vm_daily_means(flows.read_current(spark, f"{root}/vm_daily", ["vm_id", "date"]))
+    return flows.vm_daily_means(flows.read_sums(spark, f"{root}/vm_daily", ["vm_id", "date"]))
 
 
 def pool_readings_job(spark: SparkSession, source: str, out_root: str) -> DataFrame:
@@ -91,9 +81,8 @@ def capacity_refresh_job(spark: SparkSession, source: str, out_root: str, base_d
         samples = samples.withColumns({m: null_nan(F.col(m)) for m in SAMPLE_METRICS})
         return CapacityPlan(samples, vm_clusters, inventory, opening)
 
-    # Every micro-batch recomputes whole history, so it takes all landed files.
     q = (
-        _stream(spark, source, files_per_batch=None)
+        _stream(spark, source)
         .writeStream.foreachBatch(flows.refresh_batch(build, root))
         .option("checkpointLocation", f"{root}/_checkpoints/refresh")
         .start()
