@@ -161,6 +161,27 @@ def test_toxicity_and_language_on_held_out_texts(spark):
     assert [(s.start, s.end, s.lang) for s in spans] == [(0, 4, "aa"), (4, 9, "bb")]
 
 
+def test_rare_insults_and_whole_texts_count(spark):
+    """Made-up words stand for insults; each is in a few toxic examples only."""
+    draw = random.Random(6)
+    stock, insults = [f"word{chr(97 + i)}" for i in range(26)], ["grumblefoo", "snarkbaz", "mudquux"]
+    rows = []
+    for i in range(240):
+        toxic = i % 8 == 0
+        words = [draw.choice(stock) for _ in range(20)] + ([insults[i // 8 % 3]] if toxic else [])
+        rows.append((i, " ".join(words), int(toxic)))
+    both = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = learn_examples(both.select("doc_id", "text"), both.where("doc_id < 160").select("doc_id", "toxic"))
+    scored = {r.doc_id: r for r in score_toxicity(both.select("doc_id", "text"), index).collect()}
+    assert all(scored[i].predicted == toxic for i, _, toxic in rows)
+    vectors = np.zeros((len(index.ids), len(index.terms)))
+    vectors[np.repeat(np.arange(len(index.ids)), np.diff(index.start)), index.term] = index.value
+    assert len(index.terms) == len(stock) + len(insults)
+    for place, i in enumerate(index.ids):
+        best = np.sort(vectors @ vectors[place])[::-1][:15]
+        assert [e.cosine for e in scored[i].evidence] == pytest.approx(best, abs=1e-5)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for job in (remove_repeated_text, jaccard_components, backoff_scores, mix_sources):

@@ -1,15 +1,18 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that toxic examples use
-clearly more often than clean ones. An inverted index holds the examples in blocks, with each
-word's largest weight in each block. The blocks are searched in order of the
-best cosine they could hold, until none can beat the neighbours found; the
+Examples and texts are TF-IDF vectors over all words of the examples. A word
+counts the more, the more surely its use differs between toxic and clean
+examples, so that an insult outweighs the topic of a text. Common words are kept as
+a matrix and the others as an inverted index; the examples lie in blocks, with
+each common word's largest weight in each block. Blocks are searched in order of
+the best cosine they could hold, until none can beat the neighbours found; the
 neighbours are thus exact. They vote with weights that fall with distance, and
 a monotone map fitted on the examples turns votes into probabilities.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,19 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import batched
-from tidemark.llm.text import split_words
+from tidemark.llm.text import row_chunks, split_words, text_bytes
 
 #: Labelled documents of each class that are learned from; a class with more gives those with the smallest hashes.
 EXAMPLES = 6000
-TERMS = 4096
-#: Standard errors that a word's log odds must lie above 0 to count.
-CLEAR = 4.0
-#: Least log odds of a word; common words that differ a little tell nothing.
-TELLING = 1.0
 NEIGHBOURS = 15
 BLOCK = 64
 #: Blocks searched first.
 FIRST = 8
+#: Share of the examples that hold a common word.
+COMMON = 0.04
+#: Texts that are compared together.
+_TOGETHER = 256
 
 _SCORED = "score double, predicted int, evidence array<struct<doc_id:long,cosine:double,toxic:int>>"
 
@@ -45,69 +47,131 @@ def word_counts(text: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return row[head], key[head], np.diff(np.append(head, len(row)))
 
 
+def places(terms: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in the sorted terms, and whether it does."""
+    if not len(terms):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(terms, keys), len(terms) - 1)
+    return at, terms[at] == keys
+
+
+def telling(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """How surely the use of each word differs between the classes: 1 plus the log-likelihood ratio.
+
+    toxic and clean are the numbers of examples that hold the word. Every word
+    counts, and one that only toxic examples hold needs no clean one to stand out.
+    """
+    everyone, holders = all_toxic + all_clean, toxic + clean
+    ratio = np.zeros(len(holders))
+    for seen, among, size in (
+        (toxic, holders, all_toxic),
+        (clean, holders, all_clean),
+        (all_toxic - toxic, everyone - holders, all_toxic),
+        (all_clean - clean, everyone - holders, all_clean),
+    ):
+        some = seen > 0
+        ratio[some] += 2 * seen[some] * np.log(seen[some] * everyone / (among[some] * size))
+    return 1 + np.maximum(ratio, 0)
+
+
 @dataclass
 class Examples:
-    """Labelled examples as unit vectors in an inverted index with block maxima."""
+    """Labelled examples as unit vectors: a matrix of common words with block maxima, an inverted index of the others."""
 
     terms: np.ndarray  # sorted word hashes
-    idf: np.ndarray
-    ids: list[int]
+    power: np.ndarray  # weight of a word that occurs once
+    ids: np.ndarray
     toxic: np.ndarray
     weight: np.ndarray  # labelled documents that each example stands for
     start: np.ndarray  # of each example's entries
     term: np.ndarray
     value: np.ndarray
-    blank: float  # toxic share of the examples without any of the terms
+    blank: float  # toxic share of the examples without words
     steps: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
     levels: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
 
     def __post_init__(self) -> None:
-        example = np.repeat(np.arange(len(self.ids)), np.diff(self.start))
-        self.best = np.zeros((len(self.terms), -(-len(self.ids) // BLOCK)))
-        np.maximum.at(self.best, (self.term, example // BLOCK), self.value)
-        order = np.argsort(self.term, kind="stable")
+        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.start))
+        held_by = np.bincount(self.term, minlength=len(self.terms))
+        often = np.flatnonzero(held_by > COMMON * len(self.ids)).astype(np.int32)
+        self.column = np.full(len(self.terms), -1)
+        self.column[often] = np.arange(len(often))
+        column = self.column[self.term]
+        common = column >= 0
+        blocks = -(-len(self.ids) // BLOCK)
+        self.matrix = np.zeros((blocks * BLOCK, len(often)), np.float32)
+        self.matrix[example[common], column[common]] = self.value[common]
+        self.best = self.matrix.reshape(blocks, BLOCK, len(often)).max(axis=1) if blocks else self.matrix
+        order = np.flatnonzero(~common)
+        order = order[np.argsort(self.term[order], kind="stable")]
         self.holder, self.held = example[order], self.value[order]
         self.holders = np.searchsorted(self.term[order], np.arange(len(self.terms) + 1))
 
+    def __getstate__(self) -> dict:
+        """What scoring needs; the entries by example only serve to fit the map."""
+        return {k: v for k, v in self.__dict__.items() if k not in ("start", "term", "value")}
+
     def vectors(self, text: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
         """(terms, unit weights) of each text."""
         row, key, count = word_counts(text)
-        at = np.minimum(np.searchsorted(self.terms, key), len(self.terms) - 1) if len(self.terms) else np.zeros(len(key), np.int64)
-        known = self.terms[at] == key if len(self.terms) else np.zeros(len(key), bool)
+        at, known = places(self.terms, key)
         row, at, count = row[known], at[known], count[known]
-        value = (1 + np.log(count)) * self.idf[at]
+        value = (1 + np.log(count)) * self.power[at]
         cut = np.searchsorted(row, np.arange(len(text) + 1))
         return [(at[a:b], value[a:b] / max(np.sqrt((value[a:b] ** 2).sum()), 1e-12)) for a, b in zip(cut[:-1], cut[1:], strict=True)]
 
-    def nearest(self, term: np.ndarray, value: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the highest positive cosine, nearest first, and their cosines.
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int, but: int | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the k examples with the highest positive cosine, nearest first, and their cosines.
 
         The most promising blocks are searched first. They give a cosine to beat,
-        and only blocks that could beat it are searched then.
+        and only blocks that could beat it are searched then. With but, the texts are the
+        examples from that place on, and none is its own neighbour.
         """
-        bound = value @ self.best[term]
-        size = self.holders[term + 1] - self.holders[term]
-        at = np.arange(size.sum()) + np.repeat(self.holders[term] - np.cumsum(size) + size, size)
-        holder, product = self.holder[at], self.held[at] * np.repeat(value, size)
-        first = np.zeros(len(bound), bool)
-        first[np.argpartition(-bound, FIRST)[:FIRST] if len(bound) > FIRST else slice(None)] = True
-        found, score = np.zeros(0, np.int64), np.zeros(0)
-        for blocks in (first, ~first):
-            if len(score) == k:
-                blocks &= bound > score[-1] - 1e-9
-            if not blocks.any():
-                continue
-            inside = blocks[holder // BLOCK]
-            each = np.bincount(holder[inside], product[inside], len(self.ids))
-            hit = np.flatnonzero(each > 0)
-            hit = hit[hit != but]
-            found, score = np.append(found, hit), np.append(score, each[hit])
-            if len(score) > 4 * k:
-                near = score >= np.partition(score, -k)[-k]
-                found, score = found[near], score[near]
-            top = np.lexsort((found, -score))[:k]
-            found, score = found[top], score[top]
-        return found, score
+        out = []
+        for a in range(0, len(texts), _TOGETHER):
+            out += self._nearest(texts[a : a + _TOGETHER], k, None if but is None else but + a)
+        return out
+
+    def _nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int, but: int | None) -> list[tuple[np.ndarray, np.ndarray]]:
+        if not len(self.ids):
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
+        cosine = np.zeros((len(texts), len(self.matrix)), np.float32)
+        asked = np.zeros((len(texts), self.matrix.shape[1]), np.float32)
+        for i, (term, value) in enumerate(texts):
+            column = self.column[term]
+            asked[i, column[column >= 0]] = value[column >= 0]
+            size = self.holders[term + 1] - self.holders[term]
+            at = np.arange(size.sum()) + np.repeat(self.holders[term] - np.cumsum(size) + size, size)
+            cosine[i] = np.bincount(self.holder[at], self.held[at] * np.repeat(value, size), len(self.matrix))
+        inside = cosine.reshape(len(texts), -1, BLOCK)
+        bound = inside.max(axis=2) + asked @ self.best.T
+        searched = np.zeros(bound.shape, bool)
+        first = np.argpartition(-bound, FIRST, axis=1)[:, :FIRST] if bound.shape[1] > FIRST else np.arange(bound.shape[1])[None, :]
+        np.put_along_axis(searched, np.broadcast_to(first, (len(texts), first.shape[1])), True, axis=1)
+        self._add_common(inside, asked, searched)
+        if but is not None:
+            cosine[np.arange(len(texts)), but + np.arange(len(texts))] = 0
+        reached = np.where(searched[:, :, None], inside, 0).reshape(cosine.shape)
+        least = np.partition(reached, -k, axis=1)[:, -k] if cosine.shape[1] > k else np.zeros(len(texts))
+        more = ~searched & (bound > least[:, None] - 1e-5)
+        self._add_common(inside, asked, more)
+        if but is not None:
+            cosine[np.arange(len(texts)), but + np.arange(len(texts))] = 0
+        inside[~(searched | more)] = 0
+        cosine = np.round(cosine, 6)  # the order of additions must not order equal examples
+        least = np.partition(cosine, -k, axis=1)[:, -k] if cosine.shape[1] > k else np.zeros(len(texts))
+        out = []
+        for row, low in zip(cosine, least, strict=True):
+            hit = np.flatnonzero((row >= low) & (row > 0))
+            hit = hit[np.lexsort((hit, -row[hit]))[:k]]
+            out.append((hit, row[hit].astype(float)))
+        return out
+
+    def _add_common(self, inside: np.ndarray, asked: np.ndarray, wanted: np.ndarray) -> None:
+        """Add the common words' part of the cosine in the wanted blocks of each text."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            who = np.flatnonzero(wanted[:, block])
+            inside[who, block] += asked[who] @ self.matrix[block * BLOCK : (block + 1) * BLOCK].T
 
     def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
         """Share of the neighbours' votes for toxic; a vote falls with distance."""
@@ -119,7 +183,8 @@ class Examples:
 
     def calibrate(self, k: int) -> None:
         """Fit the monotone map from votes to the toxic share among examples with such votes."""
-        votes = np.array([self.vote(*self.nearest(self.term[a:b], self.value[a:b], k, i)) for i, (a, b) in enumerate(zip(self.start[:-1], self.start[1:], strict=True))])
+        texts = [(self.term[a:b], self.value[a:b]) for a, b in zip(self.start[:-1], self.start[1:], strict=True)]
+        votes = np.array([self.vote(*near) for near in self.nearest(texts, k, but=0)])
         if not len(votes):
             return
         pools: list[list[float]] = []
@@ -132,16 +197,14 @@ class Examples:
         self.levels = np.array([(p[0] + 0.01) / (p[1] + 0.02) for p in pools for _ in range(2)])
 
 
-def learn_examples(
-    docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, terms: int = TERMS, neighbours: int = NEIGHBOURS
-) -> Examples:
+def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, neighbours: int = NEIGHBOURS) -> Examples:
     """Build the index from labelled documents.
 
     docs has doc_id and text, labels doc_id and toxic (0 or 1; null is no
     label). At most ``examples`` documents of each class are learned from.
     Document frequencies count all of docs.
     """
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     share = {t: n for t, n in known.groupBy("toxic").count().collect()}
     some = None
@@ -149,56 +212,64 @@ def learn_examples(
         part = known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
         some = part if some is None else some.unionByName(part)
     if some is None:
-        return Examples(np.zeros(0, np.uint64), np.zeros(0), [], np.zeros(0), np.zeros(0), np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0), 0.0)
+        none = np.zeros(0, np.int64)
+        return Examples(none.view(np.uint64), np.zeros(0), none, np.zeros(0), np.zeros(0), np.zeros(1, np.int64), none, np.zeros(0), 0.0)
 
     def count(rows: pa.Table) -> pa.Table:
         row, key, n = word_counts(rows["text"])
-        return pa.table({"doc_id": rows["doc_id"].combine_chunks().take(pa.array(row)), "toxic": rows["toxic"].combine_chunks().take(pa.array(row)), "term": key.view(np.int64), "n": n})
-
-    chosen = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")  # at most 2 * examples rows
-    words = chosen.mapInArrow(batched(count, "text"), "doc_id long, toxic int, term long, n long")
-    per_class = {t: min(n, examples) for t, n in share.items()}
-    bad, good = per_class.get(1, 0), sum(n for t, n in per_class.items() if t != 1)
-    hits = F.sum(F.when(F.col("toxic") == 1, 1).otherwise(0)) + 0.5
-    misses = F.sum(F.when(F.col("toxic") == 1, 0).otherwise(1)) + 0.5
-    odds = F.log(hits / (bad + 1)) - F.log(misses / (good + 1))
-    clear = odds / F.sqrt(1 / hits + 1 / misses)
-    told = words.groupBy("term").agg(clear.alias("clear"), odds.alias("odds"))
-    told = told.where((F.col("clear") >= CLEAR) & (F.col("odds") >= TELLING))
-    picked = np.sort(np.array([r[0] for r in told.orderBy(F.desc("clear"), "term").limit(terms).collect()], np.int64).view(np.uint64))
-
-    def frequency(rows: pa.Table) -> pa.Table:
-        _, key, _ = word_counts(rows["text"])
-        at = np.searchsorted(picked, key)
-        at = at[at < len(picked)] if not len(picked) else at[picked[np.minimum(at, len(picked) - 1)] == key]
-        held = np.bincount(at, minlength=len(picked))
-        return pa.table({"place": np.append(np.arange(len(picked)), -1), "held": np.append(held, rows.num_rows)})
-
-    counted = docs.select("text").mapInArrow(batched(frequency, "text"), "place long, held long").groupBy("place").sum("held").collect()
-    held = {p: n for p, n in counted}
-    idf = np.log((1 + held.get(-1, 0)) / (1 + np.array([held.get(i, 0) for i in range(len(picked))]))) + 1
-
-    index = Examples(picked, idf, [], np.zeros(0), np.zeros(0), np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0), 0.0)
-
-    def encode(rows: pa.Table) -> pa.Table:
-        both = index.vectors(rows["text"])
-        return pa.table({"doc_id": rows["doc_id"], "toxic": rows["toxic"], "term": [t.tolist() for t, _ in both], "value": [v.tolist() for _, v in both]}, schema=pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32()), ("term", pa.list_(pa.int64())), ("value", pa.list_(pa.float64()))]))
-
-    rows = chosen.mapInArrow(batched(encode, "text"), "doc_id long, toxic int, term array<long>, value array<double>").collect()
-    scale = {t: share[t] / per_class[t] for t in share}
-    blank = [(scale[r.toxic], r.toxic) for r in rows if not r.term]
-    full = sorted((r for r in rows if r.term), key=lambda r: (min(r.term), r.doc_id))  # like examples share blocks
-    lengths = [len(r.term) for r in full]
+        cut = np.searchsorted(row, np.arange(rows.num_rows + 1))
+        each = list(zip(cut[:-1], cut[1:], strict=True))
+        words = pa.array([key[a:b].tobytes() for a, b in each], pa.binary())
+        counts = pa.array([n[a:b].astype(np.int32).tobytes() for a, b in each], pa.binary())
+        return pa.table({"doc_id": rows["doc_id"], "toxic": rows["toxic"], "words": words, "counts": counts})
+
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(some), "doc_id")  # at most 2 * examples ids
+    rows = chosen.mapInArrow(batched(count, "text"), "doc_id long, toxic int, words binary, counts binary").toArrow()
+    ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+    words, cut = text_bytes(rows["words"])
+    size, words = np.diff(cut) // 8, words.view(np.uint64)
+    terms = np.unique(words)
+    term = np.searchsorted(terms, words).astype(np.int32)
+    often = 1 + np.log(text_bytes(rows["counts"])[0].view(np.int32), dtype=np.float32)
+    del rows, words  # the largest tables here
+
+    def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(terms) + 1, np.int64)
+        for batch in batches:
+            for part in row_chunks(pa.Table.from_batches([batch]), "text"):
+                at, there = places(terms, word_counts(part["text"])[1])
+                np.add.at(held, at[there], 1)
+                held[-1] += part.num_rows
+        some = np.flatnonzero(held)
+        yield pa.record_batch({"place": some, "held": held[some]})
+
+    counted = docs.select("text").mapInArrow(frequency, "place long, held long").groupBy("place").agg(F.sum("held").alias("held")).toArrow()
+    held = np.zeros(len(terms) + 1)
+    held[counted["place"].to_numpy()] = counted["held"].to_numpy()
+    bad = np.repeat(toxic == 1, size)
+    hits, misses = (np.bincount(term[of], minlength=len(terms)) for of in (bad, ~bad))
+    power = (np.log((1 + held[-1]) / (1 + held[:-1])) + 1) * telling(hits, misses, int((toxic == 1).sum()), int((toxic != 1).sum()))
+
+    value, heaviest, first = often, np.full(len(ids), -1), np.cumsum(size) - size
+    for i in np.flatnonzero(size):
+        mine = slice(first[i], first[i] + size[i])
+        weighed = often[mine] * power[term[mine]]
+        value[mine] = weighed / np.sqrt((weighed**2).sum())
+        heaviest[i] = term[mine][np.argmax(weighed)]
+    scale = np.array([share[t] / min(share[t], examples) for t in toxic.tolist()])
+    empty = size == 0
+    order = np.lexsort((ids, heaviest))[int(empty.sum()) :]  # like examples share blocks
+    entry = [slice(first[i], first[i] + size[i]) for i in order]
     index = Examples(
-        picked,
-        idf,
-        [r.doc_id for r in full],
-        np.array([r.toxic for r in full], float),
-        np.array([scale[r.toxic] for r in full], float),
-        np.concatenate(([0], np.cumsum(lengths))).astype(np.int64),
-        np.array([t for r in full for t in r.term], np.int64),
-        np.array([v for r in full for v in r.value], float),
-        (sum(w * t for w, t in blank) + 0.01) / (sum(w for w, _ in blank) + 1),
+        terms,
+        power,
+        ids[order],
+        toxic[order].astype(float),
+        scale[order],
+        np.concatenate(([0], np.cumsum(size[order]))),
+        np.concatenate([term[:0], *(term[e] for e in entry)]),
+        np.concatenate([value[:0], *(value[e] for e in entry)]),
+        float(((scale * toxic)[empty].sum() + 0.01) / (scale[empty].sum() + 1)),
     )
     index.calibrate(neighbours)
     return index
@@ -208,26 +279,18 @@ def score_toxicity(docs: DataFrame, index: Examples, neighbours: int = NEIGHBOUR
     """docs with score (0 to 1), predicted (1 from a score of 0.5) and evidence.
 
     evidence lists the nearest examples with cosine and label, nearest first. A
-    text without any telling word, or a null or empty one, has no neighbours and
-    gets the toxic share of such examples. Existing columns of these names are
+    text without any word of the examples, or a null or empty one, has no neighbours and
+    gets the toxic share of examples without words. Existing columns of these names are
     replaced; all others stay. An empty table gives an empty result.
     """
     kept = docs.drop("score", "predicted", "evidence")
     kinds = pa.schema([("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])))])
 
-    known: dict[bytes, tuple[float, list[dict]]] = {}
-
     def score(rows: pa.Table) -> pa.Table:
-        if len(known) > 20_000:
-            known.clear()
         out = []
-        for term, value in index.vectors(rows["text"]):
-            key = term.tobytes() + value.tobytes()
-            if key not in known:
-                found, cosine = index.nearest(term, value, neighbours) if len(term) else (np.zeros(0, np.int64), np.zeros(0))
-                share = float(np.interp(index.vote(found, cosine), index.steps, index.levels)) if len(found) else index.blank
-                known[key] = share, [{"doc_id": index.ids[i], "cosine": min(float(c), 1.0), "toxic": int(index.toxic[i])} for i, c in zip(found, cosine, strict=True)]
-            out.append(known[key])
+        for found, cosine in index.nearest(index.vectors(rows["text"]), neighbours):
+            share = float(np.interp(index.vote(found, cosine), index.steps, index.levels)) if len(found) else index.blank
+            out.append((share, [{"doc_id": int(index.ids[i]), "cosine": min(float(c), 1.0), "toxic": int(index.toxic[i])} for i, c in zip(found, cosine, strict=True)]))
         scores = [s for s, _ in out]
         added = pa.table({"score": scores, "predicted": [int(s >= 0.5) for s in scores], "evidence": [e for _, e in out]}, schema=kinds)
         for name in kinds.names:
