@@ -26,10 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return score_toxicity(docs, index).where("predicted = 0").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """docs with row_key, a number of each row's own; stored, so that it stays the same."""
+    return cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = jaccard_components(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: that with the smallest id, one without an id only if none has any."""
+    rows = numbered(docs)
+    groups = jaccard_components(rows, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(least.alias("least"))
+    return rows.join(kept.select("least.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,10 +49,10 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mix_sources(docs).where("doc_id is not null").select("doc_id", "copies")
-    times = F.sequence(F.lit(1).cast("long"), F.coalesce("copies", F.lit(1)))
-    taken = docs.join(copies, "doc_id", "left").where("copies > 0 or copies is null")
-    return taken.withColumn("copy", F.explode(times)).select(*docs.columns)
+    rows = numbered(docs)
+    copies = mix_sources(rows, key="row_key").where("copies > 0").select(F.col("key").alias("row_key"), "copies")
+    times = F.sequence(F.lit(1).cast("long"), F.col("copies"))
+    return rows.join(copies, "row_key").withColumn("copy", F.explode(times)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

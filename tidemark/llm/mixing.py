@@ -86,7 +86,7 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
 def _size(rows: pa.Table) -> pa.Table:
     words = np.diff(split_words(rows["text"], lower=False).first)
-    return pa.table({"doc_id": rows["doc_id"], "source": rows["source"], "size": words})
+    return pa.table({"doc_id": rows["doc_id"], "key": rows["key"], "source": rows["source"], "size": words})
 
 
 def mix_sources(
@@ -97,6 +97,7 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     most: int = MOST_REPEATS,
     seed: int = SEED,
+    key: str | None = None,
 ) -> DataFrame:
     """Say how often each document is taken so that sources meet their target weights.
 
@@ -105,15 +106,17 @@ def mix_sources(
     source's words and budget), copies (how often it is taken) and taken
     (copies * size). Documents without words are taken as often as their source
     is repeated in full. Null sources form a source of their own.
-    Rows that repeat an id are separate documents. An empty table gives an empty
+    Rows that repeat an id are separate documents; to tell them apart, name a column
+    of whole numbers as key, and the result has it as key. An empty table gives an empty
     result, and other columns are ignored. Equal inputs and seeds give equal mixes.
     """
     named = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"),
         F.col(source).cast("string").alias("source"),
         F.col(text).cast("string").alias("text"),
+        (F.col(key) if key else F.lit(None)).cast("long").alias("key"),
     )
-    sized = cut_lineage(named.mapInArrow(batched(_size, "text"), "doc_id long, source string, size long"))
+    sized = cut_lineage(named.mapInArrow(batched(_size, "text"), "doc_id long, key long, source string, size long"))
     by_length = cut_lineage(sized.groupBy("source", "size").agg(F.count("*").alias("docs")))
     found = by_length.groupBy("source").agg(F.sum(F.col("size") * F.col("docs"))).collect()
     sizes = {name: words for name, words in found}
@@ -149,11 +152,11 @@ def mix_sources(
     earlier = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = in_part.select("source", "size", "part", F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("before"))
     ranked = drawn.repartition("source", "size", "part").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("order", "doc_id"))
+        "rank", F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("order", "doc_id", "key"))
     )
     chosen = F.when(F.col("before") + F.col("rank") <= F.col("more"), 1).otherwise(0)
     return (
         with_source(ranked, before, "size", "part")
         .withColumn("copies", F.col("passes") + chosen)
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), *(["key"] if key else []))
     )
