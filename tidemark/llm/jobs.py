@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_pairs import encode_texts
 from tidemark.llm.jaccard_join import jaccard_components
 from tidemark.llm.language_id import identify_languages, learn_languages
 from tidemark.llm.language_model import backoff_scores
@@ -30,10 +31,18 @@ def _held_out() -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack_documents(read_table(spark, base_dir, "documents"), tokenizer).drop("ids")
+    return pack_documents(read_table(spark, base_dir, "documents"), _tokenizer(), with_ids=False)
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text that they spell."""
+    return encode_texts(read_table(spark, base_dir, "documents"), _tokenizer(), ("ids_sha256", "decoded_sha256"))
 
 
 def corpus_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,8 @@ emptiest sequence, so a batch leaves less than one sequence of padding.
 from __future__ import annotations
 
 import heapq
-import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_pairs import Encoder, Pieces
+from tidemark.llm.words import kept_in_worker
+
 SEQUENCE = 2048
 END_ID = 1
 #: Tokens dealt out together; bounds memory and the padding share.
@@ -27,39 +29,15 @@ BATCH_TOKENS = 1 << 20
 #: Attention costs n * n / (6 * width) as much as the n tokens themselves in a layer of this width.
 MODEL_WIDTH = 4096
 
+_end = array("I", [END_ID]).tobytes()
+
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-    "sequence_id long, offset long, ids array<int>"
+    "sequence_id long, offset long"
 )
 
-_words = re.compile(r"[^ \t\n\r\f\v]+").findall
-
-
-class WordIds:
-    """Token ids of whole texts for a tokenizer whose tokens never span white space.
-
-    Each different word is encoded once and remembered, up to a number of words.
-    """
-
-    def __init__(self, path: str, most: int = 300_000):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.most, self.known = most, {}
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [_words(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > self.most:
-            self.known = {}
-            new = list({w for words in split for w in words})
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
-        end = np.array([END_ID], "<u4").tobytes()
-        for words in split:
-            yield np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4")
+def _encoder(path: str) -> Encoder:
+    return Encoder(Pieces(path), lambda ids: array("I", ids).tobytes(), b"".join)
 
 
 def deal(sizes: list[int], room: int = SEQUENCE, width: int = MODEL_WIDTH) -> list[tuple[int, int, int, int, int]]:
@@ -88,9 +66,10 @@ def deal(sizes: list[int], room: int = SEQUENCE, width: int = MODEL_WIDTH) -> li
     return pieces
 
 
-def _pack(path: str, room: int, batch_tokens: int):
+def _pack(path: str, room: int, batch_tokens: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, names, ids, held, sequence, first = WordIds(path), [], [], 0, 0, 0
+        encode = kept_in_worker(("packing", path), lambda: _encoder(path)).text
+        names, ids, held, sequence, first = [], [], 0, 0, 0
 
         def flush() -> pa.RecordBatch:
             nonlocal names, ids, held, sequence
@@ -106,11 +85,12 @@ def _pack(path: str, room: int, batch_tokens: int):
                     "doc_tokens": np.array([len(x) for x in ids], np.int64)[doc],
                     "sequence_id": to + first + sequence,
                     "offset": offset,
-                    "ids": pa.ListArray.from_arrays(
-                        np.concatenate(([0], np.cumsum(size))).astype(np.int32), np.concatenate(cut).astype(np.int32)
-                    ),
                 }
             )
+            if with_ids:
+                edges = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(edges, np.concatenate(cut).astype(np.int32))
+                out = out.append_column("ids", lists)
             sequence += int(to.max()) + 1
             names, ids, held = [], [], 0
             return out
@@ -119,7 +99,8 @@ def _pack(path: str, room: int, batch_tokens: int):
             first = batch["part"][0].as_py() << 33 if batch.num_rows else 0
             for a in range(0, batch.num_rows, 256):
                 rows = batch.slice(a, 256)
-                for name, coded in zip(rows["doc_id"].to_pylist(), words.encode([t or "" for t in rows["text"].to_pylist()]), strict=True):
+                for name, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
+                    coded = np.frombuffer(encode(text) + _end, "<u4")
                     names.append(name)
                     ids.append(coded)
                     held += len(coded)
@@ -138,6 +119,7 @@ def pack_documents(
     text: str = "text",
     room: int = SEQUENCE,
     batch_tokens: int = BATCH_TOKENS,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Tokenize documents and pack them into sequences of at most room tokens.
 
@@ -145,7 +127,7 @@ def pack_documents(
     space, readable on every executor. Each document is followed by the end id 1; a null or empty text is
     that id alone. Returns one row for each piece: doc_id, start (its document's
     tokens before it), length, ids_crc32 (of the ids as little-endian unsigned
-    32-bit numbers), doc_tokens, sequence_id, offset in the sequence and ids. Rows
+    32-bit numbers), doc_tokens, sequence_id, offset in the sequence and, unless with_ids is off, ids. Rows
     with null or repeated ids are packed like others. An empty table gives no
     piece. Other columns are ignored. Each partition packs its own sequences, so
     nothing is shuffled and a lost task is repeated alone.
@@ -155,4 +137,5 @@ def pack_documents(
         F.col(text).cast("string").alias("text"),
         F.spark_partition_id().cast("long").alias("part"),
     )
-    return plain.mapInArrow(_pack(tokenizer, room, batch_tokens), _PIECES)
+    kinds = _PIECES + ", ids array<int>" * with_ids
+    return plain.mapInArrow(_pack(tokenizer, room, batch_tokens, with_ids), kinds)
