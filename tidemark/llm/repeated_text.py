@@ -43,14 +43,20 @@ _CLEAN = (
 
 @dataclass
 class Windows:
-    """Anchors of a chunk's windows: hash at each byte, and the runs of windows with one anchor."""
+    """A chunk's sampled strings, and its windows in runs that share an anchor."""
 
     data: np.ndarray
     at: np.ndarray
-    gram: np.ndarray
-    sampled: np.ndarray
+    sampled: np.ndarray  # where sampled strings begin, and their hashes
+    sampled_gram: np.ndarray
     start: np.ndarray  # windows that lie inside a row
-    anchor: np.ndarray  # position of each window's anchor
+    size: np.ndarray  # windows of each run, and the hash of its anchor
+    anchor_gram: np.ndarray
+
+    @property
+    def grams(self) -> np.ndarray:
+        """Hashes to count: the sample, and anchors outside it."""
+        return np.concatenate((self.sampled_gram, self.anchor_gram[self.anchor_gram >= _SAMPLE]))
 
 
 def _windows(rows: pa.Table, length: int) -> Windows:
@@ -69,7 +75,7 @@ def _windows(rows: pa.Table, length: int) -> Windows:
     sampled = np.flatnonzero(whole & (gram < _SAMPLE))
     start = np.flatnonzero(place + length <= edge)
     if not len(start):
-        return Windows(data, at, gram, sampled, start, start)
+        return Windows(data, at, sampled, gram[sampled], start, start, gram[start])
     least = np.empty(n, np.int64)
     span, piece = length - GRAM + 1, 1 << 23
     for a in range(0, n, piece):  # positions take 24 bits, whatever the length of a text
@@ -83,22 +89,19 @@ def _windows(rows: pa.Table, length: int) -> Windows:
             value[: -(span - step)] = np.minimum(value[: -(span - step)], value[span - step :])
         keep = min(piece, n - a)
         least[a : a + keep] = (value[:keep] & np.uint64((1 << 24) - 1)).astype(np.int64) + a
-    return Windows(data, at, gram, sampled, start, least[start])
+    anchor = least[start]
+    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    size = np.diff(np.append(first, len(start)))
+    return Windows(data, at, sampled, gram[sampled], start.astype(np.int32 if n < 1 << 31 else np.int64), size, gram[anchor[first]])
 
 
-def _anchor_positions(w: Windows) -> np.ndarray:
-    """Anchors outside the sample; those count only as anchors."""
-    runs = w.anchor[np.concatenate(([True], w.anchor[1:] != w.anchor[:-1]))] if len(w.anchor) else w.anchor
-    return runs[w.gram[runs] >= _SAMPLE]
+def _counted(windows: list[Windows]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(w.grams for w in windows)]), return_counts=True)
 
 
 def _block_grams(length: int):
     def run(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        found = []
-        for rows in row_chunks(table, "text", _CHUNK):
-            w = _windows(rows, length)
-            found.append(w.gram[np.concatenate((w.sampled, _anchor_positions(w)))])
-        return np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
+        return _counted([_windows(rows, length) for rows in row_chunks(table, "text", _CHUNK)])
 
     return run
 
@@ -111,24 +114,25 @@ def _segments(docs: pa.Table, answers: pa.Table, n: int, length: int, crowd: int
     bytes, row offsets, where its runs start, their windows and which string
     each is. The strings do not depend on the order in which the rows arrive.
     """
-    keys, _ = _block_grams(length)(docs)
+    chunks = [_windows(rows, length) for rows in row_chunks(docs, "text", _CHUNK)]
+    keys, _ = _counted(chunks)
     totals = B.totals_of(keys, answers, n)
     number: dict[bytes, int] = {}
     buckets, counts, places = [], [], []
-    for rows in row_chunks(docs, "text", _CHUNK):
-        w = _windows(rows, length)
+    for w in chunks:
         once = np.zeros(len(w.data) + 1, np.int64)
-        alone = w.sampled[totals[np.searchsorted(keys, w.gram[w.sampled])] == 1]
+        alone = w.sampled[totals[np.searchsorted(keys, w.sampled_gram)] == 1]
         np.add.at(once, np.maximum(alone - (length - GRAM), 0), 1)
         np.add.at(once, alone + 1, -1)
-        held = totals[np.searchsorted(keys, w.gram[w.anchor])]
+        held = np.repeat(totals[np.searchsorted(keys, w.anchor_gram)], w.size)
+        run = np.repeat(np.arange(len(w.size)), w.size)
         maybe = (np.cumsum(once)[w.start] == 0) & (held > 1)
-        start, anchor, held = w.start[maybe], w.anchor[maybe], held[maybe]
+        start, run, held = w.start[maybe], run[maybe], held[maybe]
         fresh = np.ones(len(start), bool)
-        fresh[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1) | (held[1:] > crowd)
+        fresh[1:] = (run[1:] != run[:-1]) | (start[1:] != start[:-1] + 1) | (held[1:] > crowd)
         first = np.flatnonzero(fresh)
         size = np.diff(np.append(first, len(start)))
-        begin, owner = start[first], B.bucket_of(mix64(w.gram[anchor[first]]), n)
+        begin, owner = start[first], B.bucket_of(mix64(w.anchor_gram[run[first]]), n)
         raw, which = w.data.tobytes(), np.empty(len(first), np.int64)
         for i, (s, z, bucket, many) in enumerate(
             zip(begin.tolist(), size.tolist(), owner.tolist(), held[first].tolist(), strict=True)
