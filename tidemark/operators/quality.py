@@ -1,19 +1,20 @@
 """Data-quality gates, key coverage and table reconciliation.
 
 Every gate returns a report with one row per check: (check, violations,
-passed). Each check is a single aggregate over the table it inspects, so a
-report costs a few small jobs and never moves rows to the driver. ``enforce``
+passed). All checks of a table are counted in one aggregate, so a gate reads
+each table that it inspects once and never moves rows to the driver. ``enforce``
 raises from a report, which is how a run stops at the first failing gate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import BUSINESS_UNITS, DATACENTERS, DEFAULT_SETTINGS, INVENTORY_RANGES, RISK_ACTIONS, RISK_LEVELS, TRACE_TYPES, PlanSettings
 from tidemark.operators.capacity import INVENTORY_NUMBERS, trace_type_of_cluster
 from tidemark.operators.clusters import cluster_monthly_metrics
+from tidemark.operators.ingest import sample_files
 
 TIERS = ("Low", "Watchlist", "Medium", "High")
 
@@ -22,17 +23,19 @@ class GateFailed(RuntimeError):
     """A data-quality gate found violations."""
 
 
-def check(name: str, one_row: DataFrame, col: str = "v") -> DataFrame:
-    """Wrap a one-row aggregate into a report row."""
-    return one_row.select(F.lit(name).alias("check"), F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias("violations"))
+def checks(table: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """One report row for each named aggregate of a table, all counted in one pass."""
+    one = table.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()])
+    return one.unpivot([], list(counts), "check", "violations")
 
 
 def report(parts: list[DataFrame], always_pass: tuple = ()) -> DataFrame:
+    """Report rows of several tables; violations of a check that several tables have are added up."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    passed = (F.col("violations") == 0) | F.col("check").isin(*always_pass) if always_pass else F.col("violations") == 0
-    return out.withColumn("passed", passed)
+    out = out.groupBy("check").agg(F.sum("violations").alias("violations"))
+    return out.withColumn("passed", (F.col("violations") == 0) | F.col("check").isin(*always_pass))
 
 
 def enforce(rep: DataFrame, stage: str) -> None:
@@ -47,9 +50,19 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def _dup_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+def _repeated(*keys: str) -> Column:
     """Rows minus distinct keys."""
-    return df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("v"))
+    return F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))
+
+
+def _none(count: Column) -> Column:
+    """1 where nothing was counted."""
+    return F.when(F.coalesce(count, F.lit(0)) == 0, 1)
+
+
+def _is_not(condition: Column) -> Column:
+    """False and null both count as not."""
+    return ~F.coalesce(condition, F.lit(False))
 
 
 # --- ingest -------------------------------------------------------------------------------
@@ -58,107 +71,85 @@ def _dup_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def gate_profile(profile: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Trace files exist and every sampled file has expected-width header and data rows."""
     sampled = F.col("sampled_line_count") > 0
-    bad_width = sampled & ~F.col("all_expected_width")
-    return report(
-        [
-            check("no_trace_files", profile.agg(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("v"))),
-            check("sampled_not_expected_width", profile.agg(F.count_if(bad_width).alias("v"))),
-            check(
-                "data_width_not_expected",
-                profile.agg(F.count_if(sampled & (F.col("data_field_count") != settings.expected_fields)).alias("v")),
-            ),
-        ]
-    )
+    counts = {
+        "no_trace_files": _none(F.count(F.lit(1))),
+        "sampled_not_expected_width": F.count_if(sampled & ~F.col("all_expected_width")),
+        "data_width_not_expected": F.count_if(sampled & (F.col("data_field_count") != settings.expected_fields)),
+    }
+    return report([checks(profile, counts)])
 
 
 def gate_ingest(samples: DataFrame, audit: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
-    per_file = samples.groupBy("source_file").agg(F.count_distinct("vm_id").alias("n"))
-    per_vm = samples.groupBy("vm_id").agg(F.count_distinct("source_file").alias("n"))
-    totals = audit.agg(F.sum("failed_rows").alias("f"), F.sum("data_rows_seen").alias("s"))
-    rate_bad = F.when(
-        F.coalesce(F.col("s"), F.lit(0)) == 0, 1
-    ).when(F.col("f") / F.col("s") > settings.max_failed_rate, 1).otherwise(0)
-    return report(
-        [
-            check("not_empty", samples.agg(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("v"))),
-            check(
-                "unknown_trace_type",
-                samples.agg(F.count_if((F.col("trace_type") == "Unknown") | _blank(F.col("trace_type"))).alias("v")),
-            ),
-            check(
-                "unknown_month_folder",
-                samples.agg(
-                    F.count_if((F.col("source_month_folder") == "Unknown") | _blank(F.col("source_month_folder"))).alias("v")
-                ),
-            ),
-            check("null_datetime", samples.agg(F.count_if(F.col("datetime").isNull()).alias("v"))),
-            check("vm_per_file", per_file.agg(F.count_if(F.col("n") > 1).alias("v"))),
-            check("vm_id_collision", per_vm.agg(F.count_if(F.col("n") > 1).alias("v"))),
-            check("failed_rate", totals.select(rate_bad.alias("v"))),
-        ]
-    )
+    """Samples exist, with known identities and times, one VM a file, and few lines failed."""
+    return gate_sample_files(sample_files(samples), audit, settings)
+
+
+def gate_sample_files(files: DataFrame, audit: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """gate_ingest from the summary of samples that sample_files gives."""
+
+    def unknown(c: str) -> Column:
+        return F.sum(F.when((F.col(c) == "Unknown") | _blank(F.col(c)), F.col("samples")))
+
+    def several(key: str, other: str) -> Column:
+        count = F.size(F.collect_set(other).over(Window.partitionBy(key)))
+        return F.when(count > 1, F.col(key))
+
+    files = files.withColumns({"_vms": several("source_file", "vm_id"), "_files": several("vm_id", "source_file")})
+    counts = {
+        "not_empty": _none(F.sum("samples")),
+        "unknown_trace_type": unknown("trace_type"),
+        "unknown_month_folder": unknown("source_month_folder"),
+        "null_datetime": F.sum("untimed"),
+        "vm_per_file": F.count_distinct("_vms"),
+        "vm_id_collision": F.count_distinct("_files"),
+    }
+    failed, seen = F.sum("failed_rows"), F.coalesce(F.sum("data_rows_seen"), F.lit(0))
+    rate = F.when((seen == 0) | (failed / F.nullif(seen, F.lit(0)) > settings.max_failed_rate), 1)
+    return report([checks(files, counts), checks(audit, {"failed_rate": rate})])
 
 
 # --- workload -----------------------------------------------------------------------------
 
 
 def gate_features(features: DataFrame, daily: DataFrame) -> DataFrame:
-    neg = F.when(F.col("disk_read_kbps") < 0, 1).otherwise(0) + F.when(F.col("disk_write_kbps") < 0, 1).otherwise(0)
-    mem = F.col("memory_utilization_pct")
-    return report(
-        [
-            check("empty_keys", features.agg(F.count_if(_blank(F.col("vm_id")) | _blank(F.col("trace_type"))).alias("v"))),
-            check("negative_disk_cells", features.agg(F.sum(neg).alias("v"))),
-            check("duplicate_vm_days", _dup_keys(daily, ["vm_id", "date"])),
-            check(
-                "no_spike",
-                daily.agg(F.when(F.coalesce(F.sum("high_disk_spike_count"), F.lit(0)) == 0, 1).otherwise(0).alias("v")),
-            ),
-            check("memory_pct_outside_0_100", features.agg(F.count_if((mem < 0) | (mem > 100)).alias("v"))),
-        ],
-        always_pass=("memory_pct_outside_0_100",),
-    )
+    """Samples have keys and no negative disk rates; VM days are unique and hold a spike."""
+    negative = [F.when(F.col(c) < 0, 1).otherwise(0) for c in ("disk_read_kbps", "disk_write_kbps")]
+    memory = F.col("memory_utilization_pct")
+    of_samples = {
+        "empty_keys": F.count_if(_blank(F.col("vm_id")) | _blank(F.col("trace_type"))),
+        "negative_disk_cells": F.sum(negative[0] + negative[1]),
+        "memory_pct_outside_0_100": F.count_if((memory < 0) | (memory > 100)),
+    }
+    of_days = {"duplicate_vm_days": _repeated("vm_id", "date"), "no_spike": _none(F.sum("high_disk_spike_count"))}
+    return report([checks(features, of_samples), checks(daily, of_days)], always_pass=("memory_pct_outside_0_100",))
 
 
 # --- topology -----------------------------------------------------------------------------
 
 
 def gate_mapping(vm_clusters: DataFrame, samples: DataFrame) -> DataFrame:
-    sample_vms = samples.select("vm_id", "trace_type").distinct()
-    repeated = vm_clusters.groupBy("vm_id").count().agg(F.count_if(F.col("count") > 1).alias("v"))
-    missing = sample_vms.select("vm_id").distinct().join(vm_clusters.select("vm_id"), "vm_id", "left_anti")
-    m_types = vm_clusters.select("vm_id", F.col("trace_type").alias("_mt")).distinct()
-    changed = sample_vms.join(m_types, "vm_id").where(F.col("_mt") != F.col("trace_type")).select("vm_id").distinct()
-    labels = [F.col(c) for c in ("cluster_name", "datacenter", "business_unit", "storage_platform")]
-    empty = F.lit(False)
-    for c in labels:
-        empty = empty | _blank(c)
-    not_allowed = ~F.coalesce(F.col("datacenter").isin(*DATACENTERS), F.lit(False)) | ~F.coalesce(
-        F.col("business_unit").isin(*BUSINESS_UNITS), F.lit(False)
-    )
-    return report(
-        [
-            check("repeated_vm", repeated),
-            check("missing_vm", missing.agg(F.count(F.lit(1)).alias("v"))),
-            check("trace_type_changed", changed.agg(F.count(F.lit(1)).alias("v"))),
-            check("unknown_trace_type", vm_clusters.agg(F.count_if(~F.col("trace_type").isin(*TRACE_TYPES)).alias("v"))),
-            check("empty_label", vm_clusters.agg(F.count_if(empty).alias("v"))),
-            check("label_not_allowed", vm_clusters.agg(F.count_if(not_allowed).alias("v"))),
-        ]
-    )
+    """The mapping names every VM of the samples once, with its trace type and allowed labels."""
+    labels = [_blank(F.col(c)) for c in ("cluster_name", "datacenter", "business_unit", "storage_platform")]
+    allowed = F.col("datacenter").isin(*DATACENTERS) & F.col("business_unit").isin(*BUSINESS_UNITS)
+    of_rows = {
+        "unknown_trace_type": F.count_if(~F.col("trace_type").isin(*TRACE_TYPES)),
+        "empty_label": F.count_if(labels[0] | labels[1] | labels[2] | labels[3]),
+        "label_not_allowed": F.count_if(_is_not(allowed)),
+    }
+    mapped = vm_clusters.groupBy("vm_id").agg(F.count(F.lit(1)).alias("rows"), F.collect_set("trace_type").alias("mapped_types"))
+    seen = samples.groupBy("vm_id").agg(F.collect_set("trace_type").alias("types"))
+    both = seen.join(mapped, "vm_id", "left")
+    changed = F.exists("mapped_types", lambda m: F.exists("types", lambda t: t != m))
+    of_vms = {"missing_vm": F.count_if(F.col("rows").isNull()), "trace_type_changed": F.count_if(changed)}
+    return report([checks(vm_clusters, of_rows), checks(mapped, {"repeated_vm": F.count_if(F.col("rows") > 1)}), checks(both, of_vms)])
 
 
 def gate_assignment(mapping: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """A dealt mapping: each VM once, known types, sizes within one of each other."""
     sizes = mapping.groupBy("trace_type", "cluster_name").count()
     spread = sizes.groupBy("trace_type").agg((F.max("count") - F.min("count")).alias("d"))
-    return report(
-        [
-            check("repeated_vm", _dup_keys(mapping, ["vm_id"])),
-            check("unknown_trace_type", mapping.agg(F.count_if(~F.col("trace_type").isin(*TRACE_TYPES)).alias("v"))),
-            check("unbalanced_trace_types", spread.agg(F.count_if(F.col("d") > 1).alias("v"))),
-        ]
-    )
+    of_rows = {"repeated_vm": _repeated("vm_id"), "unknown_trace_type": F.count_if(~F.col("trace_type").isin(*TRACE_TYPES))}
+    return report([checks(mapping, of_rows), checks(spread, {"unbalanced_trace_types": F.count_if(F.col("d") > 1)})])
 
 
 # --- clusters -----------------------------------------------------------------------------
@@ -196,20 +187,24 @@ def monthly_mismatches(published: DataFrame, rebuilt: DataFrame, tol: float = 1e
 def gate_cluster_metrics(
     vm_clusters: DataFrame, unmapped: DataFrame, daily: DataFrame, monthly: DataFrame
 ) -> DataFrame:
-    repeated = vm_clusters.groupBy("vm_id").count().agg(F.count_if(F.col("count") > 1).alias("v"))
-    empty = daily.select("cluster_name").unionByName(monthly.select("cluster_name"))
-    counts = daily.select("vm_count").unionByName(monthly.select("vm_count"))
-    mism = monthly_mismatches(monthly, cluster_monthly_metrics(daily))
+    """Cluster days and months have unique keys and VMs; monthly, as written, equals its rebuild from daily."""
+    repeated = vm_clusters.groupBy("vm_id").count()
+    both = {
+        "empty_cluster_name": F.count_if(_blank(F.col("cluster_name"))),
+        "nonpositive_vm_count": F.count_if(F.col("vm_count") <= 0),
+    }
+    of_months = {
+        "monthly_duplicate_keys": _repeated("month", "cluster_name"),
+        "month_not_first": F.count_if(F.dayofmonth("month") != 1),
+    }
+    differing = monthly_mismatches(monthly, cluster_monthly_metrics(daily))
     return report(
         [
-            check("mapping_repeated_vm", repeated),
-            check("unmapped_vm_days", unmapped.agg(F.count(F.lit(1)).alias("v"))),
-            check("daily_duplicate_keys", _dup_keys(daily, ["date", "cluster_name"])),
-            check("monthly_duplicate_keys", _dup_keys(monthly, ["month", "cluster_name"])),
-            check("empty_cluster_name", empty.agg(F.count_if(_blank(F.col("cluster_name"))).alias("v"))),
-            check("month_not_first", monthly.agg(F.count_if(F.dayofmonth("month") != 1).alias("v"))),
-            check("nonpositive_vm_count", counts.agg(F.count_if(F.col("vm_count") <= 0).alias("v"))),
-            check("monthly_mismatch", mism.agg(F.count(F.lit(1)).alias("v"))),
+            checks(repeated, {"mapping_repeated_vm": F.count_if(F.col("count") > 1)}),
+            checks(unmapped, {"unmapped_vm_days": F.count(F.lit(1))}),
+            checks(daily, {"daily_duplicate_keys": _repeated("date", "cluster_name"), **both}),
+            checks(monthly, of_months | both),
+            checks(differing, {"monthly_mismatch": F.count(F.lit(1))}),
         ]
     )
 
@@ -235,48 +230,40 @@ def _out_of_range(settings_ranges: dict) -> Column:
 
 
 def gate_inventory(inventory: DataFrame) -> DataFrame:
-    nums = [F.col(c) for c in INVENTORY_NUMBERS]
-    negative = F.lit(False)
-    missing = F.lit(False)
-    for c in nums:
+    """One row a cluster, usable below raw, nothing negative or missing, simulated rows within their ranges."""
+    negative, missing = F.lit(False), F.lit(False)
+    for c in map(F.col, INVENTORY_NUMBERS):
         negative = negative | F.coalesce(c < 0, F.lit(False))
         missing = missing | c.isNull()
-    repeated = inventory.groupBy("cluster_name").count().agg(F.count_if(F.col("count") > 1).alias("v"))
     simulated = F.col("inventory_type") == "Simulated"
-    return report(
-        [
-            check("repeated_cluster", repeated),
-            check(
-                "usable_not_below_raw",
-                inventory.agg(F.count_if(F.col("usable_capacity_tb") >= F.col("raw_capacity_tb")).alias("v")),
-            ),
-            check("negative_value", inventory.agg(F.count_if(negative).alias("v"))),
-            check("missing_value", inventory.agg(F.count_if(missing).alias("v"))),
-            check("out_of_range", inventory.agg(F.count_if(simulated & _out_of_range(INVENTORY_RANGES)).alias("v"))),
-        ]
-    )
+    counts = {
+        "usable_not_below_raw": F.count_if(F.col("usable_capacity_tb") >= F.col("raw_capacity_tb")),
+        "negative_value": F.count_if(negative),
+        "missing_value": F.count_if(missing),
+        "out_of_range": F.count_if(simulated & _out_of_range(INVENTORY_RANGES)),
+    }
+    repeated = inventory.groupBy("cluster_name").count()
+    return report([checks(inventory, counts), checks(repeated, {"repeated_cluster": F.count_if(F.col("count") > 1)})])
 
 
 def gate_capacity(daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    opening = daily.groupBy("cluster_name").agg(
-        F.max("starting_used_tb").alias("s"), F.max("usable_capacity_tb").alias("u")
+    """Ledger keys are unique, openings plausible, tiers known, and utilization moves."""
+    utilization = F.col("capacity_utilization_pct")
+    opening = F.max("starting_used_tb") / F.nullif(F.max("usable_capacity_tb"), F.lit(0.0)) * 100.0
+    per_cluster = daily.groupBy("cluster_name").agg(
+        opening.alias("opening"), (F.min(utilization) != F.max(utilization)).alias("moves")
     )
-    pct = F.when(F.col("u") != 0, F.col("s") / F.col("u") * 100.0)
-    change = daily.groupBy("cluster_name").agg(
-        (F.min("capacity_utilization_pct") != F.max("capacity_utilization_pct")).alias("c")
-    )
-    tiers = daily.select("starting_utilization_tier").unionByName(monthly.select("starting_utilization_tier"))
+    tier = {"unknown_tier": F.count_if(_is_not(F.col("starting_utilization_tier").isin(*TIERS)))}
+    of_days = {"daily_duplicate_keys": _repeated("date", "cluster_name"), "negative_used": F.count_if(F.col("used_capacity_tb") < 0)}
+    of_clusters = {
+        "opening_outside_35_88": F.count_if(_is_not(F.col("opening").between(35, 88))),
+        "no_change": _none(F.count_if("moves")),
+    }
     return report(
         [
-            check("daily_duplicate_keys", _dup_keys(daily, ["date", "cluster_name"])),
-            check("monthly_duplicate_keys", _dup_keys(monthly, ["month", "cluster_name"])),
-            check("opening_outside_35_88", opening.agg(F.count_if(~F.coalesce(pct.between(35, 88), F.lit(False))).alias("v"))),
-            check(
-                "unknown_tier",
-                tiers.agg(F.count_if(~F.coalesce(F.col("starting_utilization_tier").isin(*TIERS), F.lit(False))).alias("v")),
-            ),
-            check("negative_used", daily.agg(F.count_if(F.col("used_capacity_tb") < 0).alias("v"))),
-            check("no_change", change.agg(F.when(F.count_if(F.col("c")) == 0, 1).otherwise(0).alias("v"))),
+            checks(daily, of_days | tier),
+            checks(monthly, {"monthly_duplicate_keys": _repeated("month", "cluster_name")} | tier),
+            checks(per_cluster, of_clusters),
         ]
     )
 
@@ -285,52 +272,35 @@ def gate_capacity(daily: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def gate_forecast(ledger_clusters: DataFrame, backtest: DataFrame, forecast: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
-    cl = ledger_clusters.select("cluster_name").distinct()
-    f = forecast.groupBy("cluster_name").agg(F.count(F.lit(1)).alias("rows"))
-    b = backtest.groupBy("cluster_name").agg(F.count(F.lit(1)).alias("rows"), F.count_if("selected_model_flag").alias("sel"))
-    fj = cl.join(f, "cluster_name", "left")
-    bj = cl.join(b, "cluster_name", "left")
-    t = sorted(settings.thresholds)
+    """Every cluster has a whole forecast, a backtest and one selected model; breach flags are nested."""
     nested = F.lit(False)
+    t = sorted(settings.thresholds)
     for lo, hi in zip(t, t[1:]):
         nested = nested | (F.col(f"breach_{hi}_flag") & ~F.col(f"breach_{lo}_flag"))
-    return report(
-        [
-            check("forecast_rows_not_180", fj.agg(F.count_if(F.coalesce(F.col("rows"), F.lit(0)) != settings.horizon).alias("v"))),
-            check("no_backtest_row", bj.agg(F.count_if(F.col("rows").isNull()).alias("v"))),
-            check("selected_not_one", bj.agg(F.count_if(F.coalesce(F.col("sel"), F.lit(0)) != 1).alias("v"))),
-            check("breach_not_nested", forecast.agg(F.count_if(nested).alias("v"))),
-        ]
-    )
-
-
-RISK_REQUIRED = (
-    "cluster_name", "datacenter", "business_unit", "storage_platform", "current_used_tb", "usable_capacity_tb",
-    "current_utilization_pct", "forecast_30d_utilization_pct", "forecast_90d_utilization_pct",
-    "forecast_180d_utilization_pct", "days_until_80_pct", "days_until_85_pct", "days_until_90_pct",
-    "months_until_80_pct", "months_until_85_pct", "months_until_90_pct", "monthly_growth_tb", "risk_level",
-    "recommended_action",
-)
-
-
-def gate_risk(risk: DataFrame, ledger_clusters: DataFrame) -> DataFrame:
-    spark = risk.sparkSession
-    cl = ledger_clusters.select("cluster_name").distinct()
-    per = cl.join(risk.groupBy("cluster_name").count(), "cluster_name", "left")
-    absent = sum(1 for c in RISK_REQUIRED if c not in risk.columns)
+    steps = forecast.groupBy("cluster_name").agg(F.count(F.lit(1)).alias("steps"), F.count_if(nested).alias("not_nested"))
+    models = backtest.groupBy("cluster_name").agg(F.count_if("selected_model_flag").alias("selected"))
+    known = ledger_clusters.select("cluster_name").distinct().withColumn("known", F.lit(True))
+    each = known.join(steps, "cluster_name", "full").join(models, "cluster_name", "left")
+    counts = {
+        "forecast_rows_not_180": F.count_if(F.col("known") & _is_not(F.col("steps") == settings.horizon)),
+        "no_backtest_row": F.count_if(F.col("known") & F.col("selected").isNull()),
+        "selected_not_one": F.count_if(F.col("known") & _is_not(F.col("selected") == 1)),
+        "breach_not_nested": F.sum("not_nested"),
+    }
+    return report([checks(each, counts)])
+
+
+def gate_risk(risk: DataFrame, ledger_clusters: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
+    """One risk row a cluster with the required columns, a known level and the action that goes with it."""
+    per = ledger_clusters.select("cluster_name").distinct().join(risk.groupBy("cluster_name").count(), "cluster_name", "left")
     expected = F.create_map(*[x for k, v in RISK_ACTIONS.items() for x in (F.lit(k), F.lit(v))])[F.col("risk_level")]
-    return report(
-        [
-            check("cluster_rows_not_one", per.agg(F.count_if(F.coalesce(F.col("count"), F.lit(0)) != 1).alias("v"))),
-            check("missing_columns", spark.range(1).select(F.lit(absent).alias("v"))),
-            check("unknown_level", risk.agg(F.count_if(~F.coalesce(F.col("risk_level").isin(*RISK_LEVELS), F.lit(False))).alias("v"))),
-            check("missing_action", risk.agg(F.count_if(_blank(F.col("recommended_action"))).alias("v"))),
-            check(
-                "action_mismatch",
-                risk.agg(F.count_if(~F.coalesce(F.col("recommended_action") == expected, F.lit(False))).alias("v")),
-            ),
-        ]
-    )
+    counts = {
+        "missing_columns": F.lit(len(set(required) - set(risk.columns))),
+        "unknown_level": F.count_if(_is_not(F.col("risk_level").isin(*RISK_LEVELS))),
+        "missing_action": F.count_if(_blank(F.col("recommended_action"))),
+        "action_mismatch": F.count_if(_is_not(F.col("recommended_action") == expected)),
+    }
+    return report([checks(risk, counts), checks(per, {"cluster_rows_not_one": F.count_if(_is_not(F.col("count") == 1))})])
 
 
 # --- coverage --------------------------------------------------------------------------------

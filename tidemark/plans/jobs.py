@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SETTINGS
 from tidemark.operators import clusters, dashboard, forecasting, ingest, pools, quality, topology, workload
-from tidemark.plans.capacity_plan import CapacityPlan
+from tidemark.plans.capacity_plan import RISK_COLUMNS, CapacityPlan
 from tidemark.sources import sinks
 from tidemark.sources.tables import cut_lineage, read_capacity_history, read_samples, read_table, scratch_dir, use_utc
 
@@ -68,6 +68,15 @@ def ingest_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_audit(_lines(spark, base_dir), _files(spark, base_dir))
 
 
+def ingest_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row on an ingest run: what was read, what failed, what was found and whether it passed its gate."""
+    use_utc(spark)
+    lines, files = _lines(spark, base_dir), _files(spark, base_dir)
+    audit = cut_lineage(ingest.ingest_audit(lines, files))
+    found = cut_lineage(ingest.sample_files(ingest.ingest_trace_lines(lines)))
+    return ingest.run_summary(found, audit, quality.gate_sample_files(found, audit))
+
+
 def ingest_sample_head(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return ingest.sample_head(_lines(spark, base_dir), DEFAULT_SETTINGS.sample_head_rows)
@@ -98,6 +107,22 @@ def vm_daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return workload.vm_daily_from_samples(read_samples(spark, base_dir))
 
 
+def publish_vm_daily(spark: SparkSession, samples: DataFrame, root: str) -> DataFrame:
+    """Publish the VM daily table of a delivery of samples if its gate passes; return the published table.
+
+    A delivery that fails raises ``GateFailed`` with every failed check, and the last
+    good table stays published.
+    """
+    use_utc(spark)
+    features = workload.workload_features(samples)
+
+    def gate(written: dict[str, DataFrame]) -> None:
+        quality.enforce(quality.gate_features(features, written["vm_daily_metrics"]), "features")
+
+    sinks.publish_run(spark, root, {"vm_daily_metrics": (workload.vm_daily_from_samples(samples), [])}, gate)
+    return sinks.read_published(spark, root, "vm_daily_metrics")
+
+
 def approx_vm_daily_p95(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return workload.approx_vm_daily_p95(read_samples(spark, base_dir))
@@ -163,20 +188,7 @@ def capacity_ledger_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capacity_ledger_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = capacity_plan(spark, base_dir).ledger_monthly
-    return m.select(
-        "month",
-        "cluster_name",
-        "usable_capacity_tb",
-        "raw_capacity_tb",
-        "monthly_write_tb_estimate",
-        "monthly_net_new_storage_tb",
-        "starting_used_tb",
-        "starting_utilization_tier",
-        "used_capacity_tb",
-        "free_capacity_tb",
-        "capacity_utilization_pct",
-    )
+    return capacity_ledger_monthly_table(capacity_plan(spark, base_dir))
 
 
 def capacity_ledger_scaled_by_vms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,7 +327,8 @@ def gate_mapping_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def gate_cluster_metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     plan = capacity_plan(spark, base_dir)
     unmapped = topology.unmapped_vm_days(plan.vm_daily, plan.vm_clusters)
-    return quality.gate_cluster_metrics(plan.vm_clusters, unmapped, plan.cluster_daily, plan.cluster_monthly)
+    monthly = cut_lineage(plan.cluster_monthly)  # the table as written
+    return quality.gate_cluster_metrics(plan.vm_clusters, unmapped, plan.cluster_daily, monthly)
 
 
 def gate_inventory_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -334,7 +347,7 @@ def gate_forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gate_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     plan = capacity_plan(spark, base_dir)
-    return quality.gate_risk(plan.risk, plan.ledger_daily)
+    return quality.gate_risk(plan.risk, plan.ledger_daily, RISK_COLUMNS)
 
 
 def key_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,16 +506,15 @@ def samples_by_month_partition(spark: SparkSession, base_dir: str, out_dir: str
 def publish_ingest(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, stop_part_way: bool = False) -> str:
     """Ingest trace lines and publish samples (by month) and the audit as one version.
 
-    With ``stop_part_way`` the sample write fails once part of its tasks
-    have written, which is how a stopped run is exercised; such a run never
-    becomes visible.
+    With ``stop_part_way`` the sample write fails after its first row, which is how a
+    stopped run is exercised; such a run never becomes visible.
     """
     use_utc(spark)
     samples = ingest.ingest_trace_lines(lines)
     if stop_part_way:
         samples = samples.withColumn(
             "month",
-            F.when(F.spark_partition_id() > 0, F.raise_error(F.lit("ingest stopped part way"))).otherwise(F.col("month")),
+            F.when(F.monotonically_increasing_id() > 0, F.raise_error(F.lit("ingest stopped part way"))).otherwise(F.col("month")),
         )
     audit = ingest.ingest_audit(lines, files)
     return sinks.publish_run(spark, root, {"vm_samples": (samples, ["month"]), "ingest_audit": (audit, [])})
@@ -511,7 +523,7 @@ def publish_ingest(spark: SparkSession, lines: DataFrame, files: DataFrame, root
 def ingest_rerun_after_stop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run an ingest that stops part way, run it again, and read the published samples back."""
     root = f"{(out_dir or scratch_dir(spark)).rstrip('/')}/ingest"
-    lines = _lines(spark, base_dir).repartition(4)
+    lines = _lines(spark, base_dir)
     files = _files(spark, base_dir)
     try:
         publish_ingest(spark, lines, files, root, stop_part_way=True)

@@ -2,8 +2,9 @@
 
 ``read_trace_lines`` returns one row per physical line, (line_id, file_path,
 line_no, line), with ``file_path`` relative to the root, exactly the shape
-of a stored line table. Files are read whole (``wholetext``) so that line
-numbers are exact; each trace file holds one VM, so a task holds one file.
+of a stored line table. Large files are read in ranges by several tasks. A range
+doesn't know how many lines stand before it, so the lines are stored once with their
+range, counted, and numbered from the counts of the ranges before.
 ``list_trace_files`` returns the listing (file_path, size_bytes,
 modified_at) from file metadata only, without reading contents.
 
@@ -14,9 +15,11 @@ the metadata listing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import cut_lineage
+
 
 def relative_path(spark: SparkSession, root: str, path_col: F.Column) -> F.Column:
     """Path of a file relative to ``root``, from the source's URI column."""
@@ -31,23 +34,28 @@ def relative_path(spark: SparkSession, root: str, path_col: F.Column) -> F.Colum
 def read_trace_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """Every line of every matching file below ``root``, with exact line numbers.
 
-    A trailing newline does not make an extra empty line; a file's other
-    empty lines are kept (they are blank lines of the trace). ``line_id`` is
-    a 64-bit hash of (file_path, line_no), stable across reruns.
+    Only a newline ends a line; carriage returns stay. A trailing newline does not
+    make an extra empty line; other empty lines are kept. ``line_id`` is a 64-bit
+    hash of (file_path, line_no), stable across reruns and however files are split.
     """
-    raw = (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-        .select(F.col("value"), F.col("_metadata.file_path").alias("_uri"))
+    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+    lines = cut_lineage(
+        text.select(
+            relative_path(spark, root, F.col("_metadata.file_path")).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
     )
-    files = raw.select(relative_path(spark, root, F.col("_uri")).alias("file_path"), F.split("value", "\n", -1).alias("_parts"))
-    # Drop the empty piece after a final newline.
-    files = files.withColumn(
-        "_parts",
-        F.when(F.element_at("_parts", -1) == "", F.slice("_parts", 1, F.size("_parts") - 1)).otherwise(F.col("_parts")),
+    before = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = lines.groupBy("file_path", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    # Stored, so that Spark knows its size (one row a range) when it plans the join.
+    offsets = cut_lineage(ranges.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
+    numbered = lines.join(offsets, ["file_path", "start"])
+    line_no = (F.col("place") - F.col("first") + F.col("before") + 1).cast("long")
+    return numbered.withColumn("line_no", line_no).select(
+        F.xxhash64("file_path", "line_no").alias("line_id"), "file_path", "line_no", "line"
     )
-    lines = files.select("file_path", F.posexplode("_parts").alias("_pos", "line"))
-    lines = lines.withColumn("line_no", (F.col("_pos") + 1).cast("long"))
-    return lines.select(F.xxhash64("file_path", "line_no").alias("line_id"), "file_path", "line_no", "line")
 
 
 def list_trace_files(spark: SparkSession, root: str) -> DataFrame:
