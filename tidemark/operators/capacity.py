@@ -9,6 +9,8 @@ a running balance with a window per cluster, whose rows are calendar days.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,6 +227,36 @@ def trailing_growth(ledger: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS
     )
 
 
+def expansion_plan(latest: DataFrame, forecast: DataFrame, inventory: DataFrame, limit_pct: float = 80.0) -> DataFrame:
+    """Terabytes that each cluster must gain, and by which day, to stay within a utilization limit.
+
+    latest, forecast and inventory are the plan's tables; each cluster of the forecast has a row.
+    """
+    over = F.col("forecast_utilization_pct") > limit_pct
+    ahead = forecast.groupBy("cluster_name").agg(
+        F.max("forecast_used_tb").alias("_peak"), F.min(F.when(over, F.col("forecast_date"))).alias("_first")
+    )
+    capacity = inventory.select("cluster_name", "usable_capacity_tb", "raw_capacity_tb")
+    rows = ahead.join(latest.drop("usable_capacity_tb"), "cluster_name", "left").join(capacity, "cluster_name", "left")
+    usable, raw = F.col("usable_capacity_tb"), F.col("raw_capacity_tb")
+    peak = F.greatest("current_used_tb", "_peak")
+    needed_by = F.when(F.col("current_utilization_pct") > limit_pct, F.col("last_date")).otherwise(F.col("_first"))
+    # A utilization above the limit by rounding alone still needs a positive amount.
+    least = F.when(F.col("needed_by").isNotNull(), sys.float_info.min).otherwise(0.0)
+    gap = F.col("peak_used_tb") * 100.0 / limit_pct - usable
+    needed = F.when((usable > 0) & F.col("needed_by").isNull(), 0.0).when(gap.isNotNull(), F.greatest(gap, least))
+    rows = rows.withColumns({"peak_used_tb": peak, "needed_by": needed_by}).withColumn("needed_usable_tb", needed)
+    return rows.select(
+        "cluster_name",
+        "usable_capacity_tb",
+        "raw_capacity_tb",
+        "peak_used_tb",
+        "needed_usable_tb",
+        F.when(usable != 0, F.col("needed_usable_tb") * raw / usable).alias("needed_raw_tb"),
+        "needed_by",
+    )
+
+
 def fleet_growth_quantile(growth: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row: the fleet's interpolated growth quantile and the cluster count."""
     return growth.agg(

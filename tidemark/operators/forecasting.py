@@ -27,12 +27,12 @@ SMOOTHING_MODELS = ("exp_smoothing", "holt_linear")
 def number_rows(series: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add position (1-based, date order), n and n_train = max(1, floor(0.8 n))."""
     w = Window.partitionBy("key").orderBy("t")
-    share = int(round(settings.train_share * 10))
+    share = round(settings.train_share * 1000)
     out = series.withColumns(
         {"position": F.row_number().over(w), "n": F.count(F.lit(1)).over(Window.partitionBy("key"))}
     )
-    # Integer arithmetic: floor(0.8 n) computed as (8 n) div 10.
-    return out.withColumn("n_train", F.greatest(F.lit(1), F.expr(f"(n * {share}) div 10")).cast("int"))
+    # Integer arithmetic: floor(0.8 n) computed as (800 n) div 1000.
+    return out.withColumn("n_train", F.greatest(F.lit(1), F.expr(f"(n * {share}) div 1000")).cast("int"))
 
 
 def holdout_split(numbered: DataFrame) -> DataFrame:
@@ -133,6 +133,54 @@ def backtest(series: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS, model
     return select_best(error_metrics(scored))
 
 
+def fits_at_origins(series: DataFrame, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every model fitted at the last row of each month, on the rows up to it: (key, model_name, origin, level, trend).
+
+    Months that end before a series has ``min_history`` rows are no origins.
+    """
+    past = Window.partitionBy("key").orderBy("t")
+    rows = series.withColumns(
+        {
+            "_month": F.trunc("t", "month"),
+            "_next": F.lead(F.trunc("t", "month")).over(past),
+            "_n": F.row_number().over(past),
+            "_mean": F.avg("y").over(past.rowsBetween(1 - settings.average_window, 0)),
+        }
+    )
+    ends_month = F.col("_next").isNull() | (F.col("_next") != F.col("_month"))
+    rows = rows.withColumn("is_origin", ends_month & (F.col("_n") >= settings.min_history))
+    levels = {"naive": F.col("y"), "moving_average_7d": F.col("_mean")}
+    flat = F.explode(F.array(*(F.struct(F.lit(m).alias("model_name"), level.alias("level")) for m, level in levels.items())))
+    simple = rows.where("is_origin").select("key", F.col("t").alias("origin"), flat.alias("_fit"))
+    simple = simple.select("key", "_fit.model_name", "origin", "_fit.level", F.lit(0.0).alias("trend"))
+    kinds = dict(series.dtypes)
+    schema = f"key {kinds['key']}, model_name string, origin {kinds['t']}, level double, trend double"
+    smooth = rows.select("key", "t", "y", "is_origin").groupBy("key").applyInPandas(smoothing.fit_origins, schema)
+    return simple.unionByName(smooth)
+
+
+def horizon_accuracy(series: DataFrame, horizons: tuple[int, ...], settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Errors of forecasts made at past origins, by how many days ahead they looked.
+
+    A forecast counts where the series has a row on the day that it is for.
+    """
+    ahead = F.explode(F.array(*map(F.lit, horizons)))
+    made = fits_at_origins(series, settings).withColumn("horizon_days", ahead)
+    made = made.select(
+        "key",
+        "model_name",
+        "horizon_days",
+        F.date_add("origin", F.col("horizon_days")).alias("t"),
+        floor_at_zero(F.col("level") + F.col("horizon_days") * F.col("trend")).alias("forecast"),
+    )
+    error = F.abs(F.col("y") - F.col("forecast"))
+    return made.join(series, ["key", "t"]).groupBy("key", "model_name", "horizon_days").agg(
+        F.count(F.lit(1)).alias("origins_scored"),
+        F.avg(error).alias("mae"),
+        (F.avg(F.when(F.col("y") != 0, error / F.abs("y"))) * 100.0).alias("mape"),
+    )
+
+
 def project(levels: DataFrame, horizon: int) -> DataFrame:
     """Explode fitted levels into ``horizon`` daily steps after each series' last day."""
     steps = levels.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))

@@ -23,12 +23,21 @@ COARSE_BETA = np.round(np.arange(0, 11) * 0.1, 10)
 
 def _affine_sums(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, trend: bool):
     """Normal-equation sums of the errors as affine functions of (l0, b0)."""
+    return next(_affine_pass(y, alpha, beta, trend, [len(y)]))[0]
+
+
+def _affine_pass(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, trend: bool, ends: list[int]):
+    """One pass over y that yields, after each number of observations in ends (rising):
+
+    the normal-equation sums, and level and trend as affine functions of 1, l0 and b0.
+    """
     g = alpha.shape[0]
     lc, ll, lb = np.zeros(g), np.ones(g), np.zeros(g)
     bc, bl, bb = np.zeros(g), np.zeros(g), np.ones(g) if trend else np.zeros(g)
     s = np.zeros((g, 6))  # A11, A12, A22, c1, c2, c0
     ab = alpha * beta
-    for yt in y:
+    marks = set(ends)
+    for n, yt in enumerate(y, 1):
         ec = yt - (lc + bc)
         el = -(ll + bl)
         eb = -(lb + bb)
@@ -42,7 +51,8 @@ def _affine_sums(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray, trend: bool
         if trend:
             bc, bl, bb = bc + ab * ec, bl + ab * el, bb + ab * eb
         lc, ll, lb = nlc, nll, nlb
-    return s
+        if n in marks:
+            yield s.copy(), np.stack([lc, ll, lb], -1), np.stack([bc, bl, bb], -1)
 
 
 def _solve_initial(s: np.ndarray, trend: bool) -> np.ndarray:
@@ -77,6 +87,56 @@ def _evaluate(y, alpha, beta, trend):
     return x, sse
 
 
+def _grid(alphas: np.ndarray, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    a, b = np.meshgrid(alphas, betas, indexing="ij")
+    return a.ravel(), b.ravel()
+
+
+def _coarse_grid(trend: bool) -> tuple[np.ndarray, np.ndarray]:
+    return _grid(COARSE_ALPHA, COARSE_BETA if trend else np.zeros(1))
+
+
+def _fine_grid(alpha: float, beta: float, trend: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs around a coarse one."""
+    near = [np.unique(np.clip(np.round(c + np.arange(-9, 10) * 0.01, 10), 0.0, 1.0)) for c in (alpha, beta)]
+    return _grid(near[0], near[1] if trend else np.zeros(1))
+
+
+def _best_at(state, trend: bool) -> tuple[float, int, float, float]:
+    """(squared errors, pair, final level, final trend) of the best weight pair at one mark of a pass."""
+    s, level, slope = state
+    start = _solve_initial(s, trend)
+    l0, b0 = start.T
+    sse = s[:, 0] * l0**2 + 2 * s[:, 1] * l0 * b0 + s[:, 2] * b0**2 + 2 * (s[:, 3] * l0 + s[:, 4] * b0) + s[:, 5]
+    sse = np.where(np.isfinite(sse), sse, np.inf)
+    pair = int(np.argmin(sse))
+    whole = np.array([1.0, l0[pair], b0[pair]])
+    return float(sse[pair]), pair, float(level[pair] @ whole), float(slope[pair] @ whole)
+
+
+def fit_prefixes(y: np.ndarray, ends: list[int], trend: bool) -> list[tuple[float, float] | None]:
+    """Final (level, trend) of the fit of each prefix y[:end], as fit_series finds it.
+
+    A pass over the series keeps its state at every end, so no prefix is fitted from
+    the start: one pass serves the coarse grid, and one each different fine grid.
+    """
+    y = np.asarray(y, dtype=float)
+    good = [end for end in ends if end >= (3 if trend else 2) and np.all(np.isfinite(y[:end]))]
+    if not good:
+        return [None] * len(ends)
+    z = y - y[0]
+    ga, gb = _coarse_grid(trend)
+    best = {end: _best_at(state, trend) for end, state in zip(good, _affine_pass(z, ga, gb, trend, good))}
+    for centre in {pair for _, pair, _, _ in best.values()}:
+        near = [end for end in good if best[end][1] == centre]
+        ra, rb = _fine_grid(ga[centre], gb[centre], trend)
+        for end, state in zip(near, _affine_pass(z[: near[-1]], ra, rb, trend, near)):
+            sse, _, *fit = _best_at(state, trend)
+            if sse < best[end][0]:
+                best[end] = (sse, centre, *fit)
+    return [(best[end][2] + y[0], best[end][3]) if end in best else None for end in ends]
+
+
 def fit_series(y: np.ndarray, trend: bool):
     """Fit one series; return (alpha, beta, l0, b0, final_level, final_trend, sse) or None.
 
@@ -89,16 +149,10 @@ def fit_series(y: np.ndarray, trend: bool):
         return None
     shift = y[0]
     z = y - shift
-    betas = COARSE_BETA if trend else np.zeros(1)
-    ga, gb = np.meshgrid(COARSE_ALPHA, betas, indexing="ij")
-    ga, gb = ga.ravel(), gb.ravel()
+    ga, gb = _coarse_grid(trend)
     x, sse = _evaluate(z, ga, gb, trend)
     best = int(np.argmin(sse))
-    a0, b0_ = ga[best], gb[best]
-    fa = np.clip(np.round(a0 + np.arange(-9, 10) * 0.01, 10), 0.0, 1.0)
-    fb = np.clip(np.round(b0_ + np.arange(-9, 10) * 0.01, 10), 0.0, 1.0) if trend else np.zeros(1)
-    ra, rb = np.meshgrid(np.unique(fa), np.unique(fb), indexing="ij")
-    ra, rb = ra.ravel(), rb.ravel()
+    ra, rb = _fine_grid(ga[best], gb[best], trend)
     rx, rsse = _evaluate(z, ra, rb, trend)
     fine = int(np.argmin(rsse))
     if rsse[fine] < sse[best]:
@@ -113,6 +167,24 @@ def fit_series(y: np.ndarray, trend: bool):
     return float(alpha), float(beta) if trend else 0.0, l0, b0, float(level[0]), float(slope[0]), float(sse_final[0])
 
 
+def fit_origins(pdf):
+    """Grouped-map body: one series in, its fit of every smoothing model at each origin out.
+
+    Input columns: key, t, y, is_origin.
+    """
+    import pandas as pd
+
+    pdf = pdf.sort_values("t")
+    y, days = pdf["y"].to_numpy(dtype=float), pdf["t"].tolist()
+    ends = [i + 1 for i, origin in enumerate(pdf["is_origin"]) if origin]
+    rows = []
+    for model in ("exp_smoothing", "holt_linear"):
+        for end, fit in zip(ends, fit_prefixes(y, ends, model == "holt_linear")):
+            if fit:
+                rows.append((pdf["key"].iloc[0], model, days[end - 1], *fit))
+    return pd.DataFrame(rows, columns=["key", "model_name", "origin", "level", "trend"])
+
+
 def fit_frame(pdf):
     """Grouped-map body: one series of one model in, at most one fitted row out.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SETTINGS
-from tidemark.operators import clusters, dashboard, forecasting, ingest, pools, quality, topology, workload
+from tidemark.operators import capacity, clusters, dashboard, forecasting, growth, ingest, pools, quality, topology, workload
 from tidemark.plans.capacity_plan import RISK_COLUMNS, CapacityPlan
 from tidemark.sources import sinks
 from tidemark.sources.tables import cut_lineage, read_capacity_history, read_samples, read_table, scratch_dir, use_utc
@@ -550,3 +550,29 @@ def pool_cluster_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measured pool usage per cluster and day against the write-rate ledger."""
     plan = capacity_plan(spark, base_dir)
     return pools.pool_cluster_reconcile(_pool_daily(spark, base_dir), plan.ledger_daily)
+
+
+# --- growth and planning ----------------------------------------------------------------------
+
+
+def cluster_growth_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cluster's growth over its newest 30 days by VM and by pool."""
+    plan = capacity_plan(spark, base_dir)
+    return growth.growth_attribution(plan.joined, plan.cluster_daily, cut_lineage(_pool_daily(spark, base_dir)))
+
+
+def retention_factor_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of what each cluster writes stays stored, against the factor that the ledger assumes."""
+    return growth.retention_calibration(capacity_plan(spark, base_dir).joined, cut_lineage(_pool_daily(spark, base_dir)))
+
+
+def capacity_expansion_plan(spark: SparkSession, base_dir: str, limit_pct: float = 80.0) -> DataFrame:
+    """Terabytes that each cluster must gain, and by when, to stay within a utilization limit."""
+    plan = capacity_plan(spark, base_dir)
+    return capacity.expansion_plan(plan.latest, plan.forecast, plan.inventory, limit_pct)
+
+
+def pool_forecast_horizon_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far off each model's past forecasts of every pool were, 30, 90 and 180 days ahead."""
+    series = cut_lineage(pools.as_series(_pool_daily(spark, base_dir)))
+    return forecasting.horizon_accuracy(series, DEFAULT_SETTINGS.snapshot_steps).withColumnRenamed("key", "pool_id")
