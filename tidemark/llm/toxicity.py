@@ -55,6 +55,16 @@ def places(terms: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, terms[at] == keys
 
 
+def term_counts(text: pa.ChunkedArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, place in terms, count) of the different known words of each row, sorted by row and place."""
+    words = split_words(text, letters=True)
+    at, known = places(terms, words.hashes())
+    found = words.row[known] * max(len(terms), 1) + at[known]
+    found.sort()
+    head = np.flatnonzero(np.diff(found, prepend=-1))
+    return *np.divmod(found[head], max(len(terms), 1)), np.diff(np.append(head, len(found)))
+
+
 def telling(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
     """How surely the use of each word differs between the classes: 1 plus the log-likelihood ratio.
 
@@ -113,9 +123,7 @@ class Examples:
 
     def vectors(self, text: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
         """(terms, unit weights) of each text."""
-        row, key, count = word_counts(text)
-        at, known = places(self.terms, key)
-        row, at, count = row[known], at[known], count[known]
+        row, at, count = term_counts(text, self.terms)
         value = (1 + np.log(count)) * self.power[at]
         cut = np.searchsorted(row, np.arange(len(text) + 1))
         return [(at[a:b], value[a:b] / max(np.sqrt((value[a:b] ** 2).sum()), 1e-12)) for a, b in zip(cut[:-1], cut[1:], strict=True)]
@@ -151,20 +159,20 @@ class Examples:
         self._add_common(inside, asked, searched)
         if but is not None:
             cosine[np.arange(len(texts)), but + np.arange(len(texts))] = 0
-        reached = np.where(searched[:, :, None], inside, 0).reshape(cosine.shape)
-        least = np.partition(reached, -k, axis=1)[:, -k] if cosine.shape[1] > k else np.zeros(len(texts))
+        reached = np.take_along_axis(inside, np.broadcast_to(first, (len(texts), first.shape[1]))[:, :, None], axis=1).reshape(len(texts), -1)
+        least = np.partition(reached, -k, axis=1)[:, -k] if reached.shape[1] > k else np.zeros(len(texts))
         more = ~searched & (bound > least[:, None] - 1e-5)
         self._add_common(inside, asked, more)
         if but is not None:
             cosine[np.arange(len(texts)), but + np.arange(len(texts))] = 0
         inside[~(searched | more)] = 0
-        cosine = np.round(cosine, 6)  # the order of additions must not order equal examples
-        least = np.partition(cosine, -k, axis=1)[:, -k] if cosine.shape[1] > k else np.zeros(len(texts))
         out = []
         for row, low in zip(cosine, least, strict=True):
-            hit = np.flatnonzero((row >= low) & (row > 0))
-            hit = hit[np.lexsort((hit, -row[hit]))[:k]]
-            out.append((hit, row[hit].astype(float)))
+            hit = np.flatnonzero(row > max(low - 1e-5, 0))
+            near = np.round(row[hit], 6)  # the order of additions must not order equal examples
+            best = np.lexsort((hit, -near))[:k]
+            best = best[near[best] > 0]
+            out.append((hit[best], near[best].astype(float)))
         return out
 
     def _add_common(self, inside: np.ndarray, asked: np.ndarray, wanted: np.ndarray) -> None:
@@ -237,8 +245,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
         held = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for part in row_chunks(pa.Table.from_batches([batch]), "text"):
-                at, there = places(terms, word_counts(part["text"])[1])
-                np.add.at(held, at[there], 1)
+                held[:-1] += np.bincount(term_counts(part["text"], terms)[1], minlength=len(terms))
                 held[-1] += part.num_rows
         some = np.flatnonzero(held)
         yield pa.record_batch({"place": some, "held": held[some]})
