@@ -40,6 +40,27 @@ def test_similar_vectors(vectors):
     assert got == {i: (len(links.get(i, ())), component[i], component[i] == i) for i, _, _ in rows}
 
 
+def test_similar_vectors_in_a_crowd(spark):
+    """Pairs just above the threshold among thousands of vectors just below it, one vector of another width, and repeated ids."""
+    random = np.random.default_rng(8)
+    centre = random.normal(size=64)
+    centre /= np.linalg.norm(centre)
+    x = centre + random.normal(size=(6000, 64)) * np.sqrt(1 / 0.95 - 1) / 8
+    x[1:400:2] = x[:400:2] + random.normal(size=(200, 64)) * 0.195 / 8
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    assert near.any(axis=1).sum() > 200
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)] + [(6000, [1.0] * 80, 1), (6001, [1.0] * 80, 1)]
+    rows += [(6002, [1.0, 2.0], 1)] * 3
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = similar_vectors(table).collect()
+    assert len(found) == len(rows)
+    got = {r.vec_id: r.n_links for r in found}
+    assert [got[i] for i in range(6000)] == near.sum(axis=1).tolist()
+    assert got[6000] == got[6001] == 1 and got[6002] == 2
+
+
 def test_nearest_vectors(vectors):
     rows, table = vectors
     x = np.array([v for _, v, _ in rows[:300]])

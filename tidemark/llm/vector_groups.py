@@ -2,8 +2,10 @@
 
 Each pass gives every vector a code of concatenated random hashes and sorts the
 vectors of a label by it, so that near vectors tend to stand close together.
-Each is compared with its neighbours in a bounded window, and the links of all
-passes are joined. Then every group so found counts its links in full.
+Each is compared with its neighbours in a bounded window, and the pairs of all
+passes are joined. In a crowd of like vectors a window holds only a part of those that
+are near enough. So the windows join what is roughly alike, and every neighbourhood so
+found is then compared in full, chunk by chunk, for links that reach the threshold.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from tidemark.llm.vectors import matrix, unit_rows, usable_vectors
 from tidemark.sources.tables import cut_lineage
 
 COSINE = 0.98
+#: Neighbours in a window belong to one neighbourhood from this cosine on.
+ALIKE = 0.9
 PASSES = 12
 WINDOW = 48
 BITS = 60
-#: Members of a group whose links are counted together.
+#: Members of a neighbourhood that are compared together.
 _CHUNK = 1024
 
 
@@ -45,6 +49,19 @@ def _codes(passes: int, seed: int):
     return run
 
 
+def _leaders(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first place that each of n places is joined with by the pairs (a, b)."""
+    first = np.arange(n)
+    while True:
+        after = first.copy()
+        np.minimum.at(after, b, first[a])
+        np.minimum.at(after, a, first[b])
+        after = after[after]
+        if (after == first).all():
+            return first
+        first = after
+
+
 def _links(window: int, cosine: float):
     """Links between sorted neighbours: each vector to the first one that it is joined with in its run."""
 
@@ -54,34 +71,26 @@ def _links(window: int, cosine: float):
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table])
             held = table.slice(max(0, table.num_rows - window))
-            if table.num_rows < 2:
-                continue
-            width = max(len(r) for r in table["raw"].to_pylist()) // 8
-            x, ids = unit_rows(matrix(table["raw"], width)), table["vec_id"].to_numpy()
-            turn, label = table["turn"].to_numpy(), table["label"].to_numpy()
-            pairs = []
-            for step in range(1, min(window, len(x) - 1) + 1):
-                near = np.einsum("ij,ij->i", x[:-step], x[step:]) >= cosine
-                near &= (turn[:-step] == turn[step:]) & (label[:-step] == label[step:])
-                at = np.flatnonzero(near)
-                pairs.append(np.stack((at, at + step)))
-            a, b = np.concatenate(pairs, axis=1)
-            first = np.arange(len(x))
-            while True:
-                after = first.copy()
-                np.minimum.at(after, b, first[a])
-                np.minimum.at(after, a, first[b])
-                if (after == first).all():
-                    break
-                first = after
-            led = np.flatnonzero(first != np.arange(len(x)))
-            yield pa.record_batch({"a": ids[led], "b": ids[first[led]]})
+            sizes = np.array([len(r) // 8 for r in table["raw"].to_pylist()], np.int64)
+            for width in np.unique(sizes):
+                rows = table.filter(pa.array(sizes == width))
+                x, ids = unit_rows(matrix(rows["raw"], int(width))), rows["vec_id"].to_numpy()
+                turn, label = rows["turn"].to_numpy(), rows["label"].to_numpy()
+                pairs = [np.zeros((2, 0), np.int64)]
+                for step in range(1, min(window, len(x) - 1) + 1):
+                    near = np.einsum("ij,ij->i", x[:-step], x[step:]) >= cosine
+                    near &= (turn[:-step] == turn[step:]) & (label[:-step] == label[step:])
+                    at = np.flatnonzero(near)
+                    pairs.append(np.stack((at, at + step)))
+                first = _leaders(len(x), *np.concatenate(pairs, axis=1))
+                led = np.flatnonzero(first != np.arange(len(x)))
+                yield pa.record_batch({"a": ids[led], "b": ids[first[led]]})
 
     return run
 
 
-def _count(cosine: float):
-    """For each member of one chunk, how many vectors of another chunk it links with."""
+def _compare(cosine: float):
+    """For each member of one chunk, how many vectors of another chunk it links with, and one that it is joined with."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +100,12 @@ def _count(cosine: float):
                 x = unit_rows(matrix(pa.array(row["raws"], pa.binary()), width))
                 y = unit_rows(matrix(pa.array(row["other_raws"], pa.binary()), width))
                 near = (x @ y.T >= cosine) & (ids[:, None] != other[None, :])
-                yield pa.record_batch({"vec_id": ids, "links": near @ np.array(row["other_copies"], np.int64)})
+                if near.any():
+                    both = np.concatenate((ids, other))
+                    a, b = np.nonzero(near)
+                    first = both[_leaders(len(both), a, b + len(ids))]
+                    links = np.concatenate((near @ np.array(row["other_copies"], np.int64), np.zeros(len(other), np.int64)))
+                    yield pa.record_batch({"vec_id": both, "links": links, "joined": first})
 
     return run
 
@@ -112,12 +126,13 @@ def similar_vectors(
     directly), component_id (smallest vec_id reachable) and kept (whether that is
     its own). Vectors that are null, zero or hold null or non-finite numbers, and
     vectors without a label, link with nothing; a row without an id has no
-    component. Ids must be unique. An empty table gives an empty result, and
-    other columns are ignored. A link is missed only if its two vectors
-    stand further apart than the window in every pass and nothing joins them.
+    component. Rows that repeat an id share the most links and the smallest component
+    of any of them. Vectors of different widths never link. An empty table gives an empty
+    result, and other columns are ignored. A link is missed only if no chain of window
+    neighbours that are roughly alike joins its two vectors in any pass.
     """
     named = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).alias("embedding"), F.col(label).cast("string").alias("name"))
-    labelled = named.where("name is not null").withColumn("label", F.xxhash64("name"))
+    labelled = named.where("name is not null").withColumn("label", F.xxhash64("name", F.size("embedding")))
     good = cut_lineage(usable_vectors(labelled, "vec_id", "embedding", "label"))
     classes = cut_lineage(
         good.groupBy("label", "print").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("raw").alias("raw"))
@@ -126,13 +141,13 @@ def similar_vectors(
         _codes(passes, seed), "turn int, code long, vec_id long, label long, raw binary"
     )
     ordered = ["turn", "label", "code", "vec_id"]
-    links = cut_lineage(
-        coded.repartitionByRange(*ordered).sortWithinPartitions(*ordered).mapInArrow(_links(window, cosine), "a long, b long").distinct()
+    alike = cut_lineage(
+        coded.repartitionByRange(*ordered).sortWithinPartitions(*ordered).mapInArrow(_links(window, min(ALIKE, cosine)), "a long, b long").distinct()
     )
-    groups = cut_lineage(connected_components(links))
+    near = cut_lineage(connected_components(alike))
 
-    members = classes.join(groups, F.col("vec_id") == F.col("node"))
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks"))
+    members = classes.join(near, F.col("vec_id") == F.col("node"))
+    sizes = near.groupBy("component").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks"))
     packed = cut_lineage(
         members.join(sizes, "component")
         .groupBy("component", F.pmod(F.xxhash64("vec_id"), "chunks").alias("chunk"))
@@ -140,7 +155,10 @@ def similar_vectors(
         .select("component", F.col("m.vec_id").alias("ids"), F.col("m.raw").alias("raws"), F.col("m.copies").alias("copies"))
     )
     others = packed.select("component", *(F.col(c).alias(f"other_{c}") for c in ("ids", "raws", "copies")))
-    counted = packed.join(others, "component").mapInArrow(_count(cosine), "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
+    compared = cut_lineage(packed.join(others, "component").mapInArrow(_compare(cosine), "vec_id long, links long, joined long"))
+    counted = compared.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    links = compared.where("vec_id <> joined").select(F.col("vec_id").alias("a"), F.col("joined").alias("b")).distinct()
+    groups = cut_lineage(connected_components(links))
 
     told = (
         classes.select("label", "print", "copies", F.col("vec_id").alias("class"))
@@ -153,6 +171,7 @@ def similar_vectors(
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "class").alias("component"),
     )
+    linked = linked.groupBy("member").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
     component = F.coalesce("component", "vec_id")
     return named.join(linked, F.col("vec_id") == F.col("member"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
