@@ -82,6 +82,23 @@ def test_nearest_vectors(vectors):
     assert similar_vectors(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+def test_recall_with_unequal_lengths(spark, spread):
+    random = np.random.default_rng(4)
+    x = random.normal(size=(20_000, 32))
+    x *= np.exp(spread * random.normal(size=(20_000, 1))) / np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(table, table.where("vec_id % 200 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q, near in found.items():
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(near & set(np.argsort(-score)[:20].tolist()))
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_packing_round_trip(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

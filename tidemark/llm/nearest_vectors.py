@@ -4,8 +4,9 @@ One more coordinate gives all vectors the same length, which turns the largest
 inner product into the smallest distance. A table hashes a vector to the cells
 that its projections on random normal directions fall in. A query visits its own bucket and
 then buckets with some cells moved by one, in order of how likely they hold near
-vectors, until a share of the likelihood is covered. All tables' candidates are
-merged and ranked by their exact inner products.
+vectors, until a share of the likelihood is covered. How far off near vectors lie is
+estimated for each query on a sample, so short and long vectors are found alike. All
+tables' candidates are merged and ranked by their exact inner products.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ HASHES = 4
 CELL = 1.2
 #: Likelihood of holding a near vector that the visited buckets of a table cover.
 COVER = 0.7
-#: Distance, in lengths of the longest vector, at which the likelihood is estimated.
-NEAR = 1.15
+#: Vectors with the smallest hashes, on which the distance of a query's last neighbour is estimated.
+SAMPLE = 4096
+#: Distances are taken to be this much longer than estimated.
+MARGIN = 1.05
 #: Vectors of a bucket that are searched together.
 _CHUNK = 4096
 
@@ -52,13 +55,14 @@ class Table:
             x = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
         return (np.column_stack((x, rest)) @ self.direction + self.offset) / CELL
 
-    def probes(self, x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(query, bucket cells) by falling likelihood that a near vector fell there, until COVER is reached."""
+    def probes(self, x: np.ndarray, near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(query, bucket cells) by falling likelihood that a vector so near fell there, until COVER is reached."""
         place = self.places(x, True)
         cell = np.floor(place)
         step = np.arange(-2, 3)
-        edge = (cell[:, :, None] + step - place[:, :, None]) * CELL / NEAR
-        chance = _normal(edge + CELL / NEAR) - _normal(edge)
+        cells = CELL / near[:, None, None]
+        edge = (cell[:, :, None] + step - place[:, :, None]) * cells
+        chance = _normal(edge + cells) - _normal(edge)
         moves = np.array(list(product(range(len(step)), repeat=HASHES)))
         likely = np.prod([chance[:, h, moves[:, h]] for h in range(HASHES)], axis=0)
         order = np.argsort(-likely, axis=1, kind="stable")
@@ -77,16 +81,32 @@ def _bucket(cells: np.ndarray) -> np.ndarray:
     return ((cells + (1 << 11)) @ (1 << 12 * np.arange(HASHES))).astype(np.int64)
 
 
-def _hashed(longest: float, seed: int, query: bool):
+def near_distances(x: np.ndarray, sample: list[bytes], share: float, k: int, longest: float) -> np.ndarray:
+    """Distance of each query's k-th neighbour, in lengths of the longest vector, estimated on a share of all vectors."""
+    like = [s for s in sample if len(s) == 8 * x.shape[1]]
+    if not like:
+        return np.full(len(x), np.sqrt(2))
+    rank = min(len(like), max(1, round(k * share)))
+    unit = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+    rows = np.frombuffer(b"".join(like)).reshape(len(like), -1) / longest
+    products = unit @ rows.T
+    products[products >= np.linalg.norm(rows, axis=1) * (1 - 1e-12)] = -1  # the query itself
+    return MARGIN * np.sqrt(np.maximum(2 - 2 * np.partition(products, -rank, axis=1)[:, -rank], 0.01))
+
+
+def _hashed(longest: float, seed: int, near=None):
+    """Vectors with their bucket in every table; with near, which gives their near distances, the buckets to visit."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(r) // 8 for r in batch["raw"].to_pylist()], np.int64)
             for width in np.unique(sizes):
                 rows = batch.filter(pa.array(sizes == width))
                 x = matrix(rows["raw"], int(width))
+                distance = near(x) if near else None
                 for number in range(TABLES):
                     table = Table(number, int(width), longest, seed)
-                    who, cells = table.probes(x) if query else (np.arange(len(x)), np.floor(table.places(x, False)).astype(np.int64))
+                    who, cells = table.probes(x, distance) if near else (np.arange(len(x)), np.floor(table.places(x, False)).astype(np.int64))
                     picked = rows.take(pa.array(who))
                     part = pa.array(np.full(len(who), number * 100_000 + width), pa.int64())
                     yield pa.record_batch({"part": part, "bucket": pa.array(_bucket(cells)), "vec_id": picked["vec_id"], "raw": picked["raw"]})
@@ -157,10 +177,13 @@ def nearest_vectors(
         for batch in batches:
             yield pa.record_batch({"size": [float(np.linalg.norm(np.frombuffer(r))) for r in batch["raw"].to_pylist()]})
 
-    most = rows.select("raw").mapInArrow(longest, "size double").agg(F.max("size")).first()[0] or 1.0
+    most, n = rows.select("raw").mapInArrow(longest, "size double").agg(F.max("size"), F.count("*")).first()
+    most = most or 1.0
+    sample = [r["raw"] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("raw").collect()]
+    share = len(sample) / max(n, 1)
     schema = "part long, bucket long, vec_id long, raw binary"
-    index = rows.mapInArrow(_hashed(most, seed, False), schema)
-    probes = asked.mapInArrow(_hashed(most, seed, True), schema)
+    index = rows.mapInArrow(_hashed(most, seed), schema)
+    probes = asked.mapInArrow(_hashed(most, seed, lambda x: near_distances(x, sample, share, k, most)), schema)
     sizes = cut_lineage(index.groupBy("part", "bucket").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks")))
     key = ["part", "bucket", "chunk"]
     parts = sizes.select(F.col("part").alias("part"), F.col("bucket").alias("bucket"), F.col("chunks").alias("parts"))
