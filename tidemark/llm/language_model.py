@@ -16,81 +16,70 @@ from pyspark.sql import functions as F
 from tidemark.llm import blocks as B
 from tidemark.llm.text import ngram_hashes, row_chunks, split_words
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 
 
-def _grams(rows: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _grams(docs: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length up to order: hashes of the n-grams, and the bounds of each row."""
-    words = split_words(rows["text"])
-    each = words.hashes()
-    return [ngram_hashes(each, words.first, n) for n in range(1, order + 1)]
+    each, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for rows in row_chunks(docs, "text"):
+        words = split_words(rows["text"])
+        each.append(words.hashes())
+        sizes.append(np.diff(words.first))
+    hashes, first = np.concatenate(each), np.cumsum(np.concatenate(sizes))
+    return [ngram_hashes(hashes, first, n) for n in range(1, order + 1)]
 
 
 def _count(order: int):
-    def run(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for rows in row_chunks(table, "text"):
-            for grams, _ in _grams(rows, order):
-                some, many = np.unique(grams, return_counts=True)
-                keys.append(some)
-                counts.append(many)
-        found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+    def run(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.concatenate([g for g, _ in _grams(docs, order)]), return_counts=True)
 
     return run
 
 
-def _elsewhere(grams: np.ndarray, bounds: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in all other documents."""
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((grams, row))
-    fresh = np.ones(len(grams), bool)
-    fresh[1:] = (grams[order][1:] != grams[order][:-1]) | (row[order][1:] != row[order][:-1])
-    group = np.cumsum(fresh) - 1
-    own = np.empty(len(grams), np.int64)
-    own[order] = np.bincount(group)[group] if len(group) else 0
-    return totals[np.searchsorted(keys, grams)] - own
+def _elsewhere(grams: list[tuple[np.ndarray, np.ndarray]], answers: pa.Table, n: int) -> list[np.ndarray]:
+    """For each length: how often each n-gram occurs in all other documents."""
+    keys, at, counts = np.unique(np.concatenate([g for g, _ in grams]), return_inverse=True, return_counts=True)
+    totals = np.maximum(B.totals_of(keys, answers, n), counts)
+    row = np.concatenate([np.repeat(np.arange(len(b) - 1), np.diff(b)) for _, b in grams])
+    own = np.ones(len(at), np.int64)
+    again = np.flatnonzero(counts[at] > 1)
+    _, pair, many = np.unique(at[again] * len(grams[0][1]) + row[again], return_inverse=True, return_counts=True)
+    own[again] = many[pair]
+    return np.split(totals[at] - own, np.cumsum([len(g) for g, _ in grams])[:-1])
 
 
 def _score(n: int, order: int, backoff: float, words: int):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts = _count(order)(docs)
-        totals = np.maximum(B.totals_of(keys, answers, n), counts)
-        parts = []
-        for rows in row_chunks(docs, "text"):
-            grams = _grams(rows, order)
-            held = [_elsewhere(g, b, keys, totals) for g, b in grams]
-            first = grams[0][1]
-            size = np.diff(first)
-            place = np.arange(first[-1]) - np.repeat(first[:-1], size)
-            rest = np.repeat(np.maximum(words - size, 1), size)
-            best = np.log(np.maximum(held[0], backoff) / rest)
-            seen = np.where(held[0] > 0, 1, 0)
-            for k in range(2, order + 1):
-                best = best + np.log(backoff)
-                bounds = grams[k - 1][1]
-                ends = np.flatnonzero(place >= k - 1)  # last word of each k-gram, in order
-                before = held[k - 2][np.arange(bounds[-1]) + np.repeat(grams[k - 2][1][:-1] - bounds[:-1], np.diff(bounds))]
-                known = held[k - 1] > 0
-                best[ends[known]] = np.log(held[k - 1][known] / before[known])
-                best[place < k - 1] -= np.log(backoff)  # too early in the text for a longer context
-                seen[ends[known]] = k
-            run_of = np.concatenate(([0.0], np.cumsum(best)))
-            full = np.concatenate(([0], np.cumsum(seen == order)))
-            total = run_of[first[1:]] - run_of[first[:-1]]
-            parts.append(
-                pa.table(
-                    {
-                        "doc_id": rows["id"],
-                        "n_words": size,
-                        "log_score": total,
-                        "per_word": pa.array(total / np.maximum(size, 1), mask=size == 0),
-                        "n_full_context": full[first[1:]] - full[first[:-1]],
-                    }
-                )
-            )
-        return pa.concat_tables(parts)
+        grams = _grams(docs, order)
+        held = _elsewhere(grams, answers, n)
+        first = grams[0][1]
+        size = np.diff(first)
+        place = np.arange(first[-1]) - np.repeat(first[:-1], size)
+        rest = np.repeat(np.maximum(words - size, 1), size)
+        best = np.log(np.maximum(held[0], backoff) / rest)
+        seen = np.where(held[0] > 0, 1, 0)
+        for k in range(2, order + 1):
+            ends = np.flatnonzero(place >= k - 1)  # last word of each k-gram, in order
+            best[ends] += np.log(backoff)
+            bounds, shorter = grams[k - 1][1], grams[k - 2][1]
+            before = held[k - 2][np.arange(bounds[-1]) + np.repeat(shorter[:-1] - bounds[:-1], np.diff(bounds))]
+            known = held[k - 1] > 0
+            best[ends[known]] = np.log(held[k - 1][known] / before[known])
+            seen[ends[known]] = k
+        run_of = np.concatenate(([0.0], np.cumsum(best)))
+        full = np.concatenate(([0], np.cumsum(seen == order)))
+        total = run_of[first[1:]] - run_of[first[:-1]]
+        return pa.table(
+            {
+                "doc_id": docs["id"],
+                "n_words": size,
+                "log_score": total,
+                "per_word": pa.array(total / np.maximum(size, 1), mask=size == 0),
+                "n_full_context": full[first[1:]] - full[first[:-1]],
+            }
+        )
 
     return run
 
@@ -111,7 +100,7 @@ def backoff_scores(
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     n = B.block_count(plain, "text")
-    parts = B.in_blocks(plain, "id", "text", n)
+    parts = plain.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int"))
 
     def count(rows: pa.Table) -> pa.Table:
         return pa.table({"words": [len(split_words(rows["text"]).start)]})
