@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tidemark.llm import blocks
 from tidemark.llm.bwt import repeated_starts
 from tidemark.llm.jaccard_join import jaccard_components
 from tidemark.llm.language_id import identify_languages, learn_languages
@@ -97,6 +98,13 @@ def test_jaccard_components(docs, texts):
     assert got == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("keys", [[0], [5], [0, 1], [3, 4, 1 << 20, (1 << 48) - 1], range(7, 90_000, 11)])
+def test_keys_survive_their_way(keys):
+    held = np.array(keys, np.uint64)
+    assert blocks.from_low_bits(blocks.low_bits(held)).tolist() == list(keys)
+    assert blocks.from_steps(blocks.steps(held << np.uint64(16))).tolist() == list(keys)
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_backoff_scores(docs, texts, order):
     split = {i: plain_words(t) for i, t in texts.items()}

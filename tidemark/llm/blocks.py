@@ -50,15 +50,40 @@ def in_blocks(docs: DataFrame, doc_id: str, text: str, n: int, *more: str) -> Da
     )
 
 
-def send_keys(block: int, keys: np.ndarray, counts: np.ndarray, n: int) -> pa.Table:
-    """Rows for the buckets from a block's distinct keys, which must be sorted by (bucket, key).
+def low_bits(keys: np.ndarray) -> bytes:
+    """The low 48 bits of each key; the bucket tells the rest."""
+    return (keys & _LOW).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
-    The top bits choose the bucket and the low 48 bits travel.
-    """
+
+def from_low_bits(raw: bytes) -> np.ndarray:
+    return _widened(raw, 6)
+
+
+def steps(keys: np.ndarray) -> bytes:
+    """The top 48 bits of sorted keys, each as its distance from the one before: about four bytes a key in a full block."""
+    top = keys >> np.uint64(16)
+    step = np.diff(top)
+    width = max(1, -(-int(step.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + top[:1].tobytes() + step.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def from_steps(raw: bytes) -> np.ndarray:
+    return np.cumsum(np.concatenate((np.frombuffer(raw, np.uint64, 1, 1), _widened(raw[9:], raw[0]))), dtype=np.uint64)
+
+
+def _widened(raw: bytes, width: int) -> np.ndarray:
+    wide = np.zeros((len(raw) // width, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(raw, np.uint8).reshape(-1, width)
+    return wide.view(np.uint64).ravel()
+
+
+def send_keys(
+    block: int, keys: np.ndarray, counts: np.ndarray, n: int, pack: Callable[[np.ndarray], bytes] = low_bits
+) -> pa.Table:
+    """Rows for the buckets from a block's distinct keys, which must be sorted by (bucket, key)."""
     bucket = bucket_of(keys, n)
     cut = np.flatnonzero(np.diff(bucket, prepend=-1, append=n))
-    low = (keys & _LOW).view(np.uint8).reshape(-1, 8)[:, :6]
-    rows = [(int(bucket[a]), low[a:b].tobytes(), narrow(counts[a:b])) for a, b in zip(cut[:-1], cut[1:], strict=True)]
+    rows = [(int(bucket[a]), pack(keys[a:b]), narrow(counts[a:b])) for a, b in zip(cut[:-1], cut[1:], strict=True)]
     return pa.table(
         {
             "bucket": pa.array([r[0] for r in rows], pa.int32()),
@@ -87,13 +112,12 @@ def widen(raw: bytes, n: int) -> np.ndarray:
 
 def add_up(sent: pa.Table) -> pa.Table:
     """Totals of one bucket's keys, told to each block for its keys that are counted more than once."""
-    sizes, parts = [], []
-    for raw in sent["keys"].to_pylist():
-        low = np.frombuffer(raw, np.uint8).reshape(-1, 6)
-        wide = np.zeros((len(low), 8), np.uint8)
-        wide[:, :6] = low
-        parts.append(wide.view(np.uint64).ravel())
-        sizes.append(len(low))
+    return _add_up(sent, from_low_bits)
+
+
+def _add_up(sent: pa.Table, unpack: Callable[[bytes], np.ndarray]) -> pa.Table:
+    parts = [unpack(raw) for raw in sent["keys"].to_pylist()]
+    sizes = [len(part) for part in parts]
     keys = np.concatenate(parts)
     counts = np.concatenate([widen(c, n) for c, n in zip(sent["counts"].to_pylist(), sizes, strict=True)])
     order = np.argsort(keys, kind="stable")
@@ -131,20 +155,22 @@ def totals_of(keys: np.ndarray, answers: pa.Table, n: int) -> np.ndarray:
 
 
 def corpus_totals(
-    blocks: DataFrame, n: int, block_keys: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    blocks: DataFrame, n: int, block_keys: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], short: bool = False
 ) -> DataFrame:
     """Answers for every block: which of its keys occur more than once in the corpus, and how often.
 
     block_keys gets a block's table (block, id, text) and returns its sorted
-    distinct 64-bit keys with their counts in the block.
+    distinct 64-bit keys with their counts in the block. With short, only the
+    top 48 bits of a key may be set, and keys take a third less room on their way.
     """
+    pack, unpack = (steps, from_steps) if short else (low_bits, from_low_bits)
 
     def send(table: pa.Table) -> pa.Table:
         keys, counts = block_keys(table)
-        return send_keys(table["block"][0].as_py(), keys, counts, n)
+        return send_keys(table["block"][0].as_py(), keys, counts, n, pack)
 
     sent = blocks.groupBy("block").applyInArrow(send, SENT)
-    return sent.groupBy("bucket").applyInArrow(add_up, ANSWERED)
+    return sent.groupBy("bucket").applyInArrow(lambda rows: _add_up(rows, unpack), ANSWERED)
 
 
 def batched(work: Callable[[pa.Table], pa.Table], text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

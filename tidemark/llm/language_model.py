@@ -18,6 +18,7 @@ from tidemark.llm.text import ngram_hashes, row_chunks, split_words
 
 ORDER = 3
 BACKOFF = 0.4
+_TOP = ~np.uint64(0xFFFF)  # n-grams are told apart by 48 bits of their hash
 
 
 def _grams(docs: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -28,7 +29,8 @@ def _grams(docs: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
         each.append(words.hashes())
         sizes.append(np.diff(words.first))
     hashes, first = np.concatenate(each), np.cumsum(np.concatenate(sizes))
-    return [ngram_hashes(hashes, first, n) for n in range(1, order + 1)]
+    grams = [ngram_hashes(hashes, first, n) for n in range(1, order + 1)]
+    return [(found & _TOP, bounds) for found, bounds in grams]
 
 
 def _count(order: int):
@@ -106,7 +108,7 @@ def backoff_scores(
         return pa.table({"words": [len(split_words(rows["text"]).start)]})
 
     words = plain.select("text").mapInArrow(B.batched(count, "text"), "words long").agg(F.sum("words")).first()[0] or 0
-    answers = B.corpus_totals(parts, n, _count(order))
+    answers = B.corpus_totals(parts, n, _count(order), short=True)
     return (
         parts.groupBy("block")
         .cogroup(answers.groupBy("block"))
