@@ -9,11 +9,14 @@ directory and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SETTINGS
-from tidemark.operators import capacity, clusters, dashboard, forecasting, growth, ingest, pools, quality, topology, workload
+from tidemark.operators import capacity, clusters, dashboard, forecasting, growth, ingest, pools, quality, restatement, topology, workload
 from tidemark.plans.capacity_plan import RISK_COLUMNS, CapacityPlan
 from tidemark.sources import sinks
 from tidemark.sources.tables import cut_lineage, read_capacity_history, read_samples, read_table, scratch_dir, use_utc
@@ -576,3 +579,39 @@ def pool_forecast_horizon_accuracy(spark: SparkSession, base_dir: str) -> DataFr
     """How far off each model's past forecasts of every pool were, 30, 90 and 180 days ahead."""
     series = cut_lineage(pools.as_series(_pool_daily(spark, base_dir)))
     return forecasting.horizon_accuracy(series, DEFAULT_SETTINGS.snapshot_steps).withColumnRenamed("key", "pool_id")
+
+
+def restated_history_days(spark: SparkSession, base_dir: str, known_at: dt.datetime | None = None) -> DataFrame:
+    """Days of each history table that rows arriving after known_at changed, so that reports on them can be refreshed.
+
+    known_at is seven days before the latest sample's arrival unless given. Rows
+    without an arrival time count as known.
+    """
+    use_utc(spark)
+    samples, mapping = read_samples(spark, base_dir), read_table(spark, base_dir, "vm_clusters")
+    history = read_capacity_history(spark, base_dir)
+    if known_at is None:
+        known_at = samples.agg(F.max("received_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
+
+    def known(rows: DataFrame, arrived: str) -> DataFrame:
+        return rows.where(F.coalesce(F.col(arrived) <= F.lit(known_at), F.lit(True)))
+
+    before = CapacityPlan(known(samples, "received_at"), known(mapping, "updated_at"), None, None)
+    now = CapacityPlan(samples, mapping, None, None)
+    labels = topology.LABELS
+    tables = {
+        "vm_daily_features": (before.vm_daily, now.vm_daily, ["vm_id", "trace_type", "date"], ()),
+        "cluster_daily_metrics": (before.cluster_daily, now.cluster_daily, ["date", "cluster_name"], labels),
+        "cluster_monthly_metrics": (before.cluster_monthly, now.cluster_monthly, ["month", "cluster_name"], labels),
+        "pool_daily_series": (
+            pools.pool_daily_series(known(history, "recorded_at")),
+            pools.pool_daily_series(history),
+            ["pool_id", "reading_date"],
+            ("series_rows",),
+        ),
+    }
+    found = []
+    for name, (old, new, keys, ignore) in tables.items():
+        day = next(k for k in keys if k in ("date", "month", "reading_date"))
+        found.append(restatement.restated_days(old, new, keys, day, ignore).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)
