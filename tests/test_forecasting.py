@@ -48,7 +48,7 @@ def test_short_series_do_not_fit():
     assert smoothing.fit_series(np.array([1.0, 2.0]), trend=True) is None
 
 
-@pytest.mark.parametrize("model,least", [("holt_linear", 3)])
+@pytest.mark.parametrize("model,least", [("holt_linear", 3), ("exp_smoothing", 2)])
 def test_series_too_short_for_a_model_get_no_row(spark, model, least):
     both = series(spark, [1.0] * (least - 1), "short").union(series(spark, [1.0] * least, "long"))
     requests = spark.createDataFrame([("short", model), ("long", model)], "key string, model_name string")
