@@ -1,10 +1,10 @@
-"""Repeated strings of a given length, from a Burrows-Wheeler transform.
+"""Repeated strings of a given length, from a sorted array of suffixes.
 
-The suffixes of the given strings are sorted as far as the wanted length. Then
-intervals of suffixes with a common prefix grow from the empty string by one
-character to the left at a time, breadth first. That derives the common prefix
-of neighbouring suffixes by increasing length, and it stops at the wanted one:
-neighbours not told apart by then share at least that many bytes.
+Suffixes are sorted by their first 8 bytes, then by twice as many, and so on up to
+the wanted length: the order by the first h bytes, looked up at a place and
+h bytes later, gives the order by 2h bytes. Suffixes that are still level at the
+wanted length share that many bytes. Those that are told apart from all others,
+or end too early, are left out of later rounds.
 """
 
 from __future__ import annotations
@@ -12,122 +12,53 @@ from __future__ import annotations
 import numpy as np
 
 
-def _sorted_suffixes(text: np.ndarray, left: np.ndarray, depth: int) -> np.ndarray:
-    """Suffix positions ordered by their first depth symbols, or up to the end mark 0.
+def _heads(ranked: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted values differs from the one before."""
+    return np.concatenate(([True], ranked[1:] != ranked[:-1]))
 
-    left is the distance of each position to its end mark. End marks differ and
-    rise with their position.
+
+def _level_suffixes(text: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """Where suffixes start that share their first length bytes with another one.
+
+    left is the distance of each position to the end of its string.
     """
-    n = len(text)
-    padded = np.concatenate((text, np.zeros(8, np.uint8)))
-    key = np.zeros(n, np.uint64)
-    ended = np.zeros(n, bool)
-    for k in range(8):
-        here = padded[k : k + n]
-        ended |= here == 0
-        key = (key << np.uint64(8)) | np.where(ended, 0, here).astype(np.uint64)
-    order = np.argsort(key, kind="stable")
-    ranked = key[order]
-    head = np.ones(n, bool)
-    head[1:] = (ranked[1:] != ranked[:-1]) | (left[order[1:]] < 8)
-    rank = np.empty(n, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(head, np.arange(n), 0))
-    step = 8
-    while step < depth:
-        alone = head & np.append(head[1:], True)
-        slots = np.flatnonzero(~alone)
-        if not len(slots):
+    known = min(8, length)
+    key = np.zeros(max(0, len(text) - known + 1), np.uint64)
+    for k in range(known):
+        key = (key << np.uint64(8)) | text[k : k + len(key)]
+    live = np.flatnonzero(left >= known).astype(np.int32)
+    key = key[live]
+    rank = np.zeros(len(text), np.int32)  # of a suffix: how many come before it and those level with it
+    base = np.zeros(len(live), np.int32)
+    while len(live):
+        by = np.argsort(key)
+        live, key, base = live[by], key[by], base[by]
+        place = np.arange(len(live), dtype=np.int32)
+        head, group = _heads(key), _heads(base)
+        first = np.maximum.accumulate(np.where(head, place, 0))
+        rank[live] = base + first - np.maximum.accumulate(np.where(group, place, 0))
+        live = live[~(head & np.append(head[1:], True))]
+        if known == length:
             break
-        some = np.sort(order[slots])
-        pair = (rank[some] << 32) | rank[some + step]
-        by = np.argsort(pair, kind="stable")
-        some, pair = some[by], pair[by]
-        order[slots] = some
-        fresh = np.ones(len(some), bool)
-        fresh[1:] = (pair[1:] != pair[:-1]) | (left[some[1:]] < 2 * step)
-        head[slots] = fresh
-        rank[some] = slots[np.maximum.accumulate(np.where(fresh, np.arange(len(some)), 0))]
-        step *= 2
-    return order
+        more = min(known, length - known)
+        known += more
+        live = np.sort(live[left[live] >= known])
+        base = rank[live]
+        key = (base.astype(np.uint64) << np.uint64(32)) | rank[live + more].astype(np.uint64)
+    return live
 
 
 def repeated_starts(strings: list[bytes], weights: np.ndarray, length: int) -> list[np.ndarray]:
     """For each string, whether each of its length-byte substrings occurs more than once.
 
-    weights says how often each string counts; a substring's occurrences are
-    the sum over all places where it starts. Strings shorter than length have no
-    such substring.
+    weights says how often each string counts, once at least; a substring's
+    occurrences are the sum over all places where it starts. Strings shorter than
+    length have no such substring.
     """
     sizes = np.array([len(s) for s in strings], np.int64)
-    if not len(sizes) or sizes.max() < length:
-        return [np.zeros(0, bool) for _ in strings]
-    raw = np.frombuffer(b"\0".join([*strings, b""]), np.uint8)
-    ends = np.cumsum(sizes + 1) - 1
-    inside = np.ones(len(raw), bool)
-    inside[ends] = False
-    symbol = np.zeros(256, np.uint8)
-    used = np.unique(raw[inside])
-    symbol[used] = np.arange(1, len(used) + 1)
-    text = np.where(inside, symbol[raw], 0).astype(np.uint8)
-    n = len(text)
-    owner = np.repeat(np.arange(len(sizes)), sizes + 1)
-    left = ends[owner] - np.arange(n)
-
-    order = _sorted_suffixes(text, left, length)
-    last = text[order - 1]
-    last[order == 0] = 0
-    by_last = np.argsort(last, kind="stable")
-    to = np.empty(n, np.int64)
-    to[by_last] = np.arange(n)
-
-    turn = np.flatnonzero(np.concatenate(([True], last[1:] != last[:-1])))
-    run = np.zeros(n, np.int64)
-    run[turn] = 1
-    run = np.cumsum(run) - 1
-    turn = np.append(turn, n)
-    ranked = last[by_last]
-    after = np.full(n, n)
-    before = np.full(n, -1)
-    same = ranked[1:] == ranked[:-1]
-    after[by_last[:-1][same]] = by_last[1:][same]
-    before[by_last[1:][same]] = by_last[:-1][same]
-
-    apart = np.zeros(n + 1, bool)
-    marks = len(sizes)
-    starts = np.searchsorted(text[order], np.arange(1, len(used) + 2))
-    low = np.concatenate((np.arange(marks), starts[:-1]))
-    high = np.concatenate((np.arange(marks) + 1, starts[1:]))
-    apart[0] = True
-    apart[high] = True
-    for _ in range(1, length):
-        single = high - low == 1
-        row = low[single]
-        row = row[last[row] > 0]
-        lows, highs = [to[row]], [to[row] + 1]
-        wide_low, wide_high = low[~single], high[~single]
-        if len(wide_low):
-            first, final = run[wide_low], run[wide_high - 1]
-            many = final - first + 1
-            which = np.repeat(np.arange(len(many)), many)
-            each = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + first[which]
-            a = np.maximum(turn[each], wide_low[which])
-            b = np.minimum(turn[each + 1], wide_high[which]) - 1
-            char = last[a].astype(np.int64)
-            opens = (before[a] < wide_low[which]) & (char > 0)
-            closes = (after[b] >= wide_high[which]) & (char > 0)
-            group = which * 256 + char
-            lows.append(to[a[opens]][np.argsort(group[opens], kind="stable")])
-            highs.append(to[b[closes]][np.argsort(group[closes], kind="stable")] + 1)
-        low, high = np.concatenate(lows), np.concatenate(highs)
-        fresh = ~apart[high]
-        low, high = low[fresh], high[fresh]
-        apart[high] = True
-        if not len(low):
-            break
-
-    heads = np.flatnonzero(apart[:n])
-    total = np.add.reduceat(np.asarray(weights, np.int64)[owner[order]], heads)
-    often = np.empty(n, bool)
-    often[order] = np.repeat(total > 1, np.diff(np.append(heads, n)))
-    begin = ends - sizes
-    return [often[s : s + max(0, z - length + 1)] for s, z in zip(begin, sizes, strict=True)]
+    ends = np.cumsum(sizes)
+    text = np.frombuffer(b"".join(strings), np.uint8)
+    left = (np.repeat(ends, sizes) - np.arange(len(text))).astype(np.int32)
+    often = np.repeat(np.asarray(weights) > 1, sizes)
+    often[_level_suffixes(text, left, length)] = True
+    return [often[s : s + max(0, z - length + 1)] for s, z in zip(ends - sizes, sizes, strict=True)]

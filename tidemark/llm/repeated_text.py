@@ -31,7 +31,7 @@ CROWD = 50_000
 
 _PLACE = np.uint64(24)
 _SAMPLE = np.uint64((1 << 64) // 32)
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 
 _SEGMENTS = "bucket int, block int, sizes binary, counts binary, text binary"
 _REPLY = "block int, bucket int, places binary, totals binary, repeats binary"
