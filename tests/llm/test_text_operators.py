@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import blocks
@@ -17,7 +18,7 @@ from tidemark.llm.jaccard_join import jaccard_components
 from tidemark.llm.language_id import identify_languages, learn_languages
 from tidemark.llm.language_model import backoff_scores
 from tidemark.llm.mixing import fit_lengths, mix_sources, targets
-from tidemark.llm.repeated_text import remove_repeated_text
+from tidemark.llm.repeated_text import _block_grams, remove_repeated_text
 from tidemark.llm.toxicity import learn_examples, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, block int"
@@ -65,6 +66,14 @@ def test_bwt_finds_repeated_substrings():
         assert [x.tolist() for x in repeated_starts(strings, weights, length)] == want
 
 
+def test_counted_strings_spread_over_all_buckets():
+    draw = random.Random(2)
+    text = ["".join(draw.choices("abcdefgh ", k=5_000)) for _ in range(40)]
+    keys, _ = _block_grams(200)(pa.table({"text": text}))
+    held = np.bincount(blocks.bucket_of(keys, 16), minlength=16)
+    assert held.max() < 2 * held.mean()
+
+
 @pytest.mark.parametrize("crowd", [50_000, 1])
 def test_repeated_text_is_removed_exactly(docs, texts, crowd):
     raw = {i: (t or "").encode() for i, t in texts.items()}

@@ -50,13 +50,14 @@ class Windows:
     sampled: np.ndarray  # where sampled strings begin, and their hashes
     sampled_gram: np.ndarray
     start: np.ndarray  # windows that lie inside a row
-    size: np.ndarray  # windows of each run, and the hash of its anchor
+    size: np.ndarray  # windows of each run, the hash of its anchor and whether that is outside the sample
     anchor_gram: np.ndarray
+    outside: np.ndarray
 
     @property
     def grams(self) -> np.ndarray:
         """Hashes to count: the sample, and anchors outside it."""
-        return np.concatenate((self.sampled_gram, self.anchor_gram[self.anchor_gram >= _SAMPLE]))
+        return np.concatenate((self.sampled_gram, self.anchor_gram[self.outside]))
 
 
 def _windows(rows: pa.Table, length: int) -> Windows:
@@ -75,7 +76,7 @@ def _windows(rows: pa.Table, length: int) -> Windows:
     sampled = np.flatnonzero(whole & (gram < _SAMPLE))
     start = np.flatnonzero(place + length <= edge)
     if not len(start):
-        return Windows(data, at, sampled, gram[sampled], start, start, gram[start])
+        return Windows(data, at, sampled, mix64(gram[sampled]), start, start, gram[start], start > 0)
     least = np.empty(n, np.int64)
     span, piece = length - GRAM + 1, 1 << 23
     for a in range(0, n, piece):  # positions take 24 bits, whatever the length of a text
@@ -92,7 +93,10 @@ def _windows(rows: pa.Table, length: int) -> Windows:
     anchor = least[start]
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     size = np.diff(np.append(first, len(start)))
-    return Windows(data, at, sampled, gram[sampled], start.astype(np.int32 if n < 1 << 31 else np.int64), size, gram[anchor[first]])
+    start = start.astype(np.int32 if n < 1 << 31 else np.int64)
+    held = gram[anchor[first]]
+    # The sample and the anchors have small hashes; scrambled again, they spread over all buckets.
+    return Windows(data, at, sampled, mix64(gram[sampled]), start, size, mix64(held), held >= _SAMPLE)
 
 
 def _counted(windows: list[Windows]) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +136,7 @@ def _segments(docs: pa.Table, answers: pa.Table, n: int, length: int, crowd: int
         fresh[1:] = (run[1:] != run[:-1]) | (start[1:] != start[:-1] + 1) | (held[1:] > crowd)
         first = np.flatnonzero(fresh)
         size = np.diff(np.append(first, len(start)))
-        begin, owner = start[first], B.bucket_of(mix64(w.anchor_gram[run[first]]), n)
+        begin, owner = start[first], B.bucket_of(w.anchor_gram[run[first]], n)
         raw, which = w.data.tobytes(), np.empty(len(first), np.int64)
         for i, (s, z, bucket, many) in enumerate(
             zip(begin.tolist(), size.tolist(), owner.tolist(), held[first].tolist(), strict=True)
