@@ -6,11 +6,13 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tidemark.llm import blocks
 from tidemark.llm.bwt import repeated_starts
@@ -19,6 +21,7 @@ from tidemark.llm.language_id import identify_languages, learn_languages
 from tidemark.llm.language_model import backoff_scores
 from tidemark.llm.mixing import fit_lengths, mix_sources, targets
 from tidemark.llm.repeated_text import _block_grams, remove_repeated_text
+from tidemark.llm.text import split_words
 from tidemark.llm.toxicity import learn_examples, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, block int"
@@ -199,6 +202,29 @@ def test_rare_insults_and_whole_texts_count(spark):
         assert [e.cosine for e in scored[i].evidence] == pytest.approx(best, abs=1e-5)
 
 
+def test_workers_get_the_examples_apart_from_the_function(docs, monkeypatch):
+    """A worker keeps the bytes of each function it gets, so examples inside would take their memory twice."""
+    index = learn_examples(docs, docs.selectExpr("doc_id", "doc_id % 2 as toxic"))
+    index.best = np.zeros(1 << 20)
+    sent = []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, work, schema: sent.append(work))
+    score_toxicity(docs, index)
+    assert len(cloudpickle.dumps(sent[0])) < 1 << 20
+
+
+def test_hashing_words_takes_little_memory():
+    words = [f"w{i % 5000}" for i in range(180_000)] + ["x" * 200_000, "w7"]
+    found = split_words(pa.array([" ".join(words)]))
+    tracemalloc.start()
+    hashes = found.hashes()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    alone = split_words(pa.array(["w7", "x" * 200_000])).hashes()
+    assert hashes[7] == hashes[5007] == hashes[-1] == alone[0] and hashes[-2] == alone[1]
+    assert len(set(hashes.tolist())) == len(set(words))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for job in (remove_repeated_text, jaccard_components, backoff_scores, mix_sources):

@@ -42,6 +42,8 @@ def multipliers(n: int, salt: int = 1) -> np.ndarray:
 
 
 _byte_value = multipliers(256, 77)
+#: Bytes of words that are hashed at once.
+_HASHED_TOGETHER = 1 << 17
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,14 +91,20 @@ class Words:
 
     def hashes(self, salt: int = 1) -> np.ndarray:
         """A 64-bit hash of each word's bytes; it depends on nothing but the word."""
-        if not len(self.start):
-            return np.zeros(0, np.uint64)
         size = self.end - self.start
-        inside = np.repeat(np.cumsum(size) - size, size)
-        place = np.arange(len(inside)) - inside
-        where = place + np.repeat(self.start, size)
-        terms = _byte_value[self.data[where]] * multipliers(int(size.max()), salt)[place]
-        return mix64(np.add.reduceat(terms, np.cumsum(size) - size) + size.astype(np.uint64))
+        until = np.cumsum(size)
+        by = multipliers(int(size.max(initial=0)), salt)
+        each = np.zeros(len(size), np.uint64)
+        a = 0
+        while a < len(size):  # a run of words at a time, as scratch arrays take many bytes for each byte of text
+            b = max(a + 1, int(np.searchsorted(until, until[a] - size[a] + _HASHED_TOGETHER, side="right")))
+            some = size[a:b]
+            first = np.cumsum(some) - some
+            place = np.arange(some.sum()) - np.repeat(first, some)
+            terms = _byte_value[self.data[place + np.repeat(self.start[a:b], some)]] * by[place]
+            each[a:b] = np.add.reduceat(terms, first)
+            a = b
+        return mix64(each + size.astype(np.uint64))
 
 
 def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = True, letters: bool = False) -> Words:

@@ -293,7 +293,12 @@ def score_toxicity(docs: DataFrame, index: Examples, neighbours: int = NEIGHBOUR
     kept = docs.drop("score", "predicted", "evidence")
     kinds = pa.schema([("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])))])
 
+    # A broadcast of plain arrays is read once by a worker, which keeps one copy. An index inside the function is kept twice, as bytes too.
+    shared = docs.sparkSession.sparkContext.broadcast(index.__getstate__())
+
     def score(rows: pa.Table) -> pa.Table:
+        index = Examples.__new__(Examples)
+        index.__dict__ = shared.value
         out = []
         for found, cosine in index.nearest(index.vectors(rows["text"]), neighbours):
             share = float(np.interp(index.vote(found, cosine), index.steps, index.levels)) if len(found) else index.blank
