@@ -19,6 +19,9 @@ from tidemark.llm.repeated_text import remove_repeated_text
 from tidemark.llm.toxicity import learn_examples, score_toxicity
 from tidemark.sources.tables import cut_lineage, read_table
 
+#: Words that a worker remembers while it packs; few, as executors still hold memory from the stages before.
+PACKING_WORDS = 100_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out the documents that their nearest labelled examples call toxic."""
@@ -57,7 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every training sequence, piece by piece."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), words=PACKING_WORDS)
 
 
 STAGES = [

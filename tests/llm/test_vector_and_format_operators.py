@@ -6,12 +6,14 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm.nearest_vectors import nearest_vectors
-from tidemark.llm.packing import deal, pack_documents
+from tidemark.llm.packing import _pack, deal, pack_documents
 from tidemark.llm.preferences import format_preferences
 from tidemark.llm.vector_groups import similar_vectors
+from tidemark.llm.words import kept_in_worker
 
 ODD = [None, [0.0] * 8, [float("nan")] + [1.0] * 7, [None] + [1.0] * 7, [float("inf")] * 8]
 
@@ -120,6 +122,18 @@ def test_packing_round_trip(spark):
     assert max(filled.values()) <= 2048 and len(filled) <= sum(map(len, whole.values())) / 2048 + 2
 
 
+def test_packing_with_a_small_memory_for_words():
+    pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [" ".join(f"w{i * k}x, the" for i in range(500)) for k in range(1, 9)]
+    docs = pa.record_batch({"doc_id": [*range(8)], "text": texts, "part": [0] * 8})
+    small, large = ([b.to_pydict() for b in _pack(path, 2048, 4000, True, words)(iter([docs]))] for words in (50, 100_000))
+    assert small == large and len(small) > 1
+    list(_pack(path, 2048, 4000, True, 50)(iter([docs])))
+    held = kept_in_worker(("packing", path, 50), dict).words
+    assert 0 < len(held) + len(held.older) <= 100
+
+
 def test_longest_pieces_go_to_the_cheapest_sequence():
     assert deal([6, 5, 3, 2], room=8) == [(0, 0, 6, 0, 0), (1, 0, 5, 1, 0), (2, 0, 3, 1, 5), (3, 0, 2, 0, 6)]
 

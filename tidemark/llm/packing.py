@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.byte_pairs import Encoder, Pieces
+from tidemark.llm.byte_pairs import WORDS, Encoder, Pieces
 from tidemark.llm.words import kept_in_worker
 
 SEQUENCE = 2048
@@ -36,8 +36,8 @@ _PIECES = (
     "sequence_id long, offset long"
 )
 
-def _encoder(path: str) -> Encoder:
-    return Encoder(Pieces(path), lambda ids: array("I", ids).tobytes(), b"".join)
+def _encoder(path: str, words: int) -> Encoder:
+    return Encoder(Pieces(path), lambda ids: array("I", ids).tobytes(), b"".join, words)
 
 
 def deal(sizes: list[int], room: int = SEQUENCE, width: int = MODEL_WIDTH) -> list[tuple[int, int, int, int, int]]:
@@ -66,9 +66,11 @@ def deal(sizes: list[int], room: int = SEQUENCE, width: int = MODEL_WIDTH) -> li
     return pieces
 
 
-def _pack(path: str, room: int, batch_tokens: int, with_ids: bool):
+def _pack(path: str, room: int, batch_tokens: int, with_ids: bool, words: int = WORDS):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = kept_in_worker(("packing", path), lambda: _encoder(path)).text
+        encode = kept_in_worker(("packing", path, words), lambda: _encoder(path, words)).text
+        release = pa.default_memory_pool().release_unused  # else a worker keeps the room of all batches before
+        release()
         names, ids, held, sequence, first = [], [], 0, 0, 0
 
         def flush() -> pa.RecordBatch:
@@ -106,6 +108,7 @@ def _pack(path: str, room: int, batch_tokens: int, with_ids: bool):
                     held += len(coded)
                     if held >= batch_tokens:
                         yield flush()
+                        release()
         if ids:
             yield flush()
 
@@ -120,6 +123,7 @@ def pack_documents(
     room: int = SEQUENCE,
     batch_tokens: int = BATCH_TOKENS,
     with_ids: bool = True,
+    words: int = WORDS,
 ) -> DataFrame:
     """Tokenize documents and pack them into sequences of at most room tokens.
 
@@ -130,7 +134,8 @@ def pack_documents(
     32-bit numbers), doc_tokens, sequence_id, offset in the sequence and, unless with_ids is off, ids. Rows
     with null or repeated ids are packed like others. An empty table gives no
     piece. Other columns are ignored. Each partition packs its own sequences, so
-    nothing is shuffled and a lost task is repeated alone.
+    nothing is shuffled and a lost task is repeated alone. A worker remembers the
+    ids of at most 2 * words words; fewer take less memory and more time, and change no result.
     """
     plain = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"),
@@ -138,4 +143,4 @@ def pack_documents(
         F.spark_partition_id().cast("long").alias("part"),
     )
     kinds = _PIECES + ", ids array<int>" * with_ids
-    return plain.mapInArrow(_pack(tokenizer, room, batch_tokens, with_ids), kinds)
+    return plain.mapInArrow(_pack(tokenizer, room, batch_tokens, with_ids, words), kinds)
